@@ -41,6 +41,8 @@ def resample(stored: DataFrame, widths: Sequence[int] = RESAMPLE_WIDTHS) -> Data
     """Bars of each width in minutes, counted from midnight, all from one pass over the table."""
     bars = (
         unique_bars(stored, *PRICE_SUMMARY, *TOTALS)
+        # With each ticker-day together, bars are shuffled once rather than once per width.
+        .repartition(*TICKER_DAY)
         .withColumn("at", minute_of_day())
         .withColumn("width", F.explode(F.lit(list(widths))))
     )

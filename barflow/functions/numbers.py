@@ -4,13 +4,18 @@ Spark's own casts are too forgiving for a price feed: they accept ``1d``, ``0x1p
 full-width digits. Text therefore counts as a number only if it matches the patterns below.
 """
 
+import re
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_DECIMAL = r"[0-9]*(?:\.[0-9]*)?(?:[eE][+-]?[0-9]+)?"
 _INFINITY = r"(?i:inf(?:inity)?)"
-_NUMBER = rf"^ *+[+-]?+(?:{_DECIMAL}|{_INFINITY}) *+\z"
-_NON_ZERO = rf"^ *+[+-]?+(?:(?=[0.]*+[1-9]){_DECIMAL}|{_INFINITY}) *+\z"
+# Nearly all values look like this, so it is tried first.
+_PLAIN = r"[1-9][0-9]*(?:\.[0-9]*)?"
+_NUMBER = rf"^(?:{_PLAIN}| *[+-]?(?:(?=\.?[0-9]){_DECIMAL}|{_INFINITY}) *)\z"
+_NON_ZERO = rf"^(?:{_PLAIN}| *[+-]?(?:(?=[0.]*[1-9]){_DECIMAL}|{_INFINITY}) *)\z"
 
 # Anything smaller rounds to zero in every decimal type.
 _NEGLIGIBLE = 1e-40
@@ -40,6 +45,18 @@ def to_decimal(number: Column, decimal_type: str) -> Column:
     return F.when(negligible, "0").otherwise(number).try_cast(decimal_type)
 
 
+def may_overflow(decimal_types: Mapping[str, str]) -> Column:
+    """A quick test that is true at least where one of these text columns exceeds its type.
+
+    That takes an exponent, an infinity, or as many whole digits as the type has room for.
+    """
+    suspect = F.concat_ws("", *decimal_types).rlike("[eEiI]")
+    for name, decimal_type in decimal_types.items():
+        precision, scale = map(int, re.findall(r"\d+", decimal_type))
+        suspect |= F.octet_length(F.substring_index(name, ".", 1)) >= precision - scale
+    return suspect
+
+
 def number_kind(text: Column) -> Column:
     """The position in ``NUMBER_KINDS`` of what text holds."""
     kind = NUMBER_KINDS.index
@@ -58,7 +75,8 @@ def number_kind(text: Column) -> Column:
 
 def shortest_spelling(number: Column) -> Column:
     """The shortest decimal text that reads back as the same double."""
-    spelling = F.when(number.isNull() | (F.abs(number) < _PADDED_FROM), number.cast("string"))
+    is_short = number.isNull() | number.isNaN() | (F.abs(number) < _PADDED_FROM)
+    spelling = F.when(is_short, number.cast("string"))
     for decimals in (14, 15):
         attempt = F.format_string(f"%.{decimals}e", number)
         spelling = spelling.when(attempt.try_cast("double") == number, attempt)
@@ -72,4 +90,4 @@ def positive(name: str) -> Column:
 
 def ticks(price: Column) -> Column:
     """A stored price in thousandths. As a double this is exact, and so are its sums."""
-    return (price * 1000).cast("bigint").cast("double")
+    return F.rint(price.cast("double") * 1000)

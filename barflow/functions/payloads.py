@@ -5,6 +5,8 @@ page``. Each body is therefore parsed inside an envelope that ends with a seal:
 in second place only if the body was exactly one well-formed value.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,14 +17,15 @@ _STRICT = {
 }
 _SEAL_TEXT = "barflow: end of body"
 _SEAL = f'[{{"date":"{_SEAL_TEXT}"}}]'
-_SPACE = r"[ \t\r\n]*+"
+_SPACE = r"[ \t\r\n]*"
 _NO_CONTENT = rf"^{_SPACE}(?:\[{_SPACE}\]|\{{{_SPACE}\}}|null){_SPACE}\z"
-_STRING_CONTENT = r'"((?:[^"\\]++|\\.)*+")'
-_STRING_MARK = "s"
-_MISSING_MARK = "?"
+_STRING = r'"[^"\\]*(?:"|(?:\\.[^"\\]*)++")'
+# Each of these matches the text from the previous match up to and including the next such value.
+_NEXT_STRING_VALUE = rf'\G([^"]*(?:{_STRING}{_SPACE}:[^"]*)*+){_STRING}'
+_NEXT_NUMBER = rf'\G([^"0-9-]*(?:{_STRING}[^"0-9-]*)*+)[0-9-][0-9.eE+-]*'
 
 
-def parse_envelope(body: Column, fields: list[str]) -> Column:
+def parse_envelope(body: Column, fields: Sequence[str]) -> Column:
     """Parse a body as an array of records with these text fields, which must include ``date``.
 
     Field names are case-sensitive; others are skipped. Unpack with :func:`records_in`.
@@ -61,49 +64,39 @@ def measure_text(value: Column) -> Column:
     return F.when(overflowed, F.translate(value, '"', "")).otherwise(value)
 
 
-def marked_records(body: Column) -> Column:
-    """The records of a usable body as maps, for :func:`marked_fields`.
+def record_shapes(body: Column) -> Column:
+    """The records of a usable body as JSON texts with every string blanked and every number 0.
 
-    The parser gives every value as text, which hides the difference between 1 and "1". So every
-    JSON string, names included, first gets a mark in front.
+    What is left is the names and the types, in which most records agree.
     """
-    marked = F.regexp_replace(body, _STRING_CONTENT, f'"{_STRING_MARK}$1')
-    return F.from_json(marked, "array<map<string,string>>")
+    without_strings = F.regexp_replace(body, _NEXT_STRING_VALUE, '$1""')
+    return F.from_json(F.regexp_replace(without_strings, _NEXT_NUMBER, "$1 0"), "array<string>")
 
 
-def marked_fields(record: Column, expected: list[str]) -> Column:
-    """The (key, value) entries of a marked record, and one for each expected field that it lacks.
+def shape_fields(shape: Column, expected: Sequence[str]) -> Column:
+    """A map from each top-level name in a record shape, and each expected one, to its JSON type.
 
-    A name that is repeated in the record counts once, with its last value.
+    An expected name that is absent has the type ``missing``. A repeated name has that of its last
+    value.
     """
-    entries, names = F.map_entries(record), F.map_keys(record)
-    count = F.size(names)
-    last_ones = F.filter(
-        entries, lambda entry, i: ~F.array_contains(F.slice(names, i + 2, count), entry["key"])
-    )
-    present = F.when(F.size(F.array_distinct(names)) == count, entries).otherwise(last_ones)
-    absent = F.transform(
-        F.array_except(F.lit([_STRING_MARK + field for field in expected]), names),
-        lambda name: F.struct(name.alias("key"), F.lit(_MISSING_MARK).alias("value")),
-    )
-    return F.concat(present, absent)
+    sent = F.map_entries(F.from_json(shape, "map<string,string>"))
+    absent = F.map_from_arrays(F.lit(list(expected)), F.lit(["missing"] * len(expected)))
 
+    def with_field(types: Column, field: Column) -> Column:
+        others = F.map_filter(types, lambda name, _: name != field["key"])
+        return F.map_concat(others, F.create_map(field["key"], _json_type(field["value"])))
 
-def unmarked(name: Column) -> Column:
-    """A field name of a marked record as the service sent it."""
-    return F.substr(name, F.lit(len(_STRING_MARK) + 1))
+    return F.aggregate(sent, absent, with_field)
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a marked field's value, told by its first character, or ``missing``."""
+def _json_type(value: Column) -> Column:
     return (
         F.when(value.isNull(), "null")
-        .when(value == _MISSING_MARK, "missing")
-        .when(value.startswith(_STRING_MARK), "string")
+        .when(value == "", "string")
+        .when(value == "0", "number")
         .when(value.startswith("["), "array")
         .when(value.startswith("{"), "object")
-        .when(value.isin("true", "false"), "boolean")
-        .otherwise("number")
+        .otherwise("boolean")
     )
 
 

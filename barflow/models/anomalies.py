@@ -32,6 +32,7 @@ MIN_REACH = {
 }
 
 _USUAL_RANGE = [0.05, 0.5, 0.95]
+_PARTS = ["median", "below", "above"]
 _ACCURACY = 1000
 # The typical ticker's profile counts as much as this many bars of a ticker's own.
 _PRIOR_BARS = 20
@@ -46,41 +47,26 @@ def score_batch(
     null only if no feature can be computed, or there is no history at all.
     """
     anchors = materialize(_previous_day_prices(history, batch))
-    described = _with_features(unique_bars(history, *MEASURES), anchors)
-    profiles = materialize(learn_profiles(described))
-    typical = _typical_profile(profiles)
-
-    scores = [
-        F.struct(_score(name, typical[name]).alias("score"), F.lit(name).alias("feature"))
-        for name in MIN_REACH
-    ]
-    judged = lookup(_with_features(batch, anchors), profiles, ["ticker"]).withColumns(
-        {"worst": F.greatest(*scores), "broken_rules": F.concat_ws(",", broken_rules())}
+    own = materialize(_ticker_profiles(_with_features(unique_bars(history, *MEASURES), anchors)))
+    typical = _typical_profile(own)
+    profiles = own.withColumn("profile", F.zip_with("profile", typical, _blend))
+
+    scores = F.transform(F.coalesce("profile", typical), _distance)
+    scored = lookup(_with_features(batch, anchors), profiles, ["ticker"]).withColumns(
+        {"scores": scores, "broken_rules": F.concat_ws(",", broken_rules())}
     )
-    score = F.col("worst.score")
-    return judged.select(
+    score = F.array_max("scores")
+    return scored.select(
         *KEY,
         "close_price",
         "volume",
-        score,
-        F.when(score.isNotNull(), F.col("worst.feature")).alias("feature"),
+        score.alias("score"),
+        F.lit(list(MIN_REACH))[F.array_position("scores", score) - 1].alias("feature"),
         F.nullif("broken_rules", F.lit("")).alias("broken_rules"),
         ((F.zeroifnull(score) > threshold) | (F.col("broken_rules") != "")).alias("suspicious"),
     )
 
 
-def learn_profiles(described: DataFrame) -> DataFrame:
-    """Per ticker, a ``profile`` with the number of ``bars`` and the ``quantiles`` of each feature."""
-    summaries = (
-        F.struct(
-            F.count(f"features.{name}").alias("bars"),
-            F.percentile_approx(f"features.{name}", _USUAL_RANGE, _ACCURACY).alias("quantiles"),
-        ).alias(name)
-        for name in MIN_REACH
-    )
-    return described.groupBy("ticker").agg(F.struct(*summaries).alias("profile"))
-
-
 def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged row with a score for how unlike its ticker's stored bars it is."""
     batch = read_dataset(spark, data_dir, "staged_bars")
@@ -105,31 +91,52 @@ def _with_features(bars: DataFrame, anchors: DataFrame) -> DataFrame:
         "volume": value["volume"],
         "trade_size": value["volume"] / value["numberoftrades"],
     }
-    features = F.struct(*(F.log(ratio).alias(name) for name, ratio in ratios.items()))
+    features = F.array(*(F.log(ratios[name]) for name in MIN_REACH))
     return lookup(bars, anchors, TICKER_DAY).withColumn("features", features)
 
 
-def _shape(name: str) -> list[Column]:
-    """A feature's median in a ticker's profile, and its usual reach below and above."""
-    lower, median, upper = (F.col(f"profile.{name}.quantiles")[place] for place in range(3))
-    return [median, median - lower, upper - median]
+def _ticker_profiles(described: DataFrame) -> DataFrame:
+    """Per ticker, a ``profile`` with each feature's usual range and the ``bars`` that showed it."""
 
+    def usual(feature: Column) -> Column:
+        quantiles = F.percentile_approx(feature, _USUAL_RANGE, _ACCURACY)
+        return F.struct(
+            F.count(feature).alias("bars"),
+            quantiles[1].alias("median"),
+            (quantiles[1] - quantiles[0]).alias("below"),
+            (quantiles[2] - quantiles[1]).alias("above"),
+        )
+
+    profile = F.array(*(usual(F.col("features")[place]) for place in range(len(MIN_REACH))))
+    return described.groupBy("ticker").agg(profile.alias("profile"))
 
-def _typical_profile(profiles: DataFrame) -> dict[str, list[float | None]]:
-    """Per feature, the median over all tickers of each part of its shape."""
-    medians = (
-        F.array(*(F.percentile_approx(part, 0.5, _ACCURACY) for part in _shape(name))).alias(name)
-        for name in MIN_REACH
-    )
-    return profiles.agg(*medians).collect()[0].asDict()
 
+def _typical_profile(profiles: DataFrame) -> Column:
+    """A constant profile that holds the medians over all tickers."""
 
-def _score(name: str, typical: list[float | None]) -> Column:
-    bars = F.zeroifnull(f"profile.{name}.bars")
-    median, below, above = (
-        (bars * F.zeroifnull(own) + _PRIOR_BARS * F.lit(prior)) / (bars + _PRIOR_BARS)
-        for own, prior in zip(_shape(name), typical, strict=True)
+    def typical(place: int) -> Column:
+        parts = (F.col("profile")[place][part] for part in _PARTS)
+        return F.array(*(F.percentile_approx(part, 0.5, _ACCURACY) for part in parts))
+
+    def constant(values: list[float | None]) -> Column:
+        parts = (F.lit(value).cast("double").alias(part) for part, value in zip(_PARTS, values))
+        return F.struct(F.lit(_PRIOR_BARS).cast("bigint").alias("bars"), *parts)
+
+    medians = profiles.agg(*map(typical, range(len(MIN_REACH)))).collect()[0]
+    return F.array(*map(constant, medians))
+
+
+def _blend(own: Column, typical: Column) -> Column:
+    bars = own["bars"] + typical["bars"]
+    parts = (
+        ((own["bars"] * F.zeroifnull(own[part]) + typical["bars"] * typical[part]) / bars).alias(part)
+        for part in _PARTS
     )
-    gap = F.col(f"features.{name}") - median
-    reach = F.greatest(F.when(gap < 0, below).otherwise(above), F.lit(MIN_REACH[name]))
-    return F.abs(gap) / reach
+    return F.struct(bars.alias("bars"), *parts)
+
+
+def _distance(usual: Column, place: Column) -> Column:
+    """How many times its usual reach the feature at this place lies from its median."""
+    gap = F.col("features")[place] - usual["median"]
+    reach = F.when(gap < 0, usual["below"]).otherwise(usual["above"])
+    return F.abs(gap) / F.greatest(reach, F.lit(list(MIN_REACH.values()))[place])

@@ -15,13 +15,12 @@ In a bar, a missing or unreadable measure is 0 and a missing label is ``0``. Emp
 dropped. All others are rejected, and keep their original text for the quarantine.
 """
 
-from functools import reduce
-from operator import or_
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.functions.numbers import is_non_zero, to_decimal
+from barflow.functions.numbers import is_non_zero, may_overflow, to_decimal
 from barflow.functions.times import parse_date, parse_minute
 from barflow.operators.columns import compute_once
 from barflow.operators.keyed import all_present, greatest_per_key
@@ -34,11 +33,14 @@ from barflow.schema import (
     RECORD,
     RECORD_MEASURES,
     RECORD_ORDER,
+    STORED_NAMES,
 )
 
 CLEAN = "clean"
 EMPTY = "empty"
 
+_STORED_TYPES = {name: BAR[STORED_NAMES.get(name, name)] for name in RECORD_MEASURES}
+
 
 def screen_records(records: DataFrame, date_pattern: str | None = None) -> DataFrame:
     """Type and judge records that have the columns of ``schema.RECORD``.
@@ -48,20 +50,8 @@ def screen_records(records: DataFrame, date_pattern: str | None = None) -> DataF
     :func:`rejected`.
     """
     carried = [name for name in records.columns if name not in RECORD]
-    numbers = records.withColumns(
-        {f"_{name}": F.when(is_non_zero(records[name]), records[name]) for name in RECORD_MEASURES}
-    )
-    typed = F.struct(
-        parse_date(F.col("date"), date_pattern).alias("date"),
-        parse_minute(F.col("minute")).alias("minute"),
-        F.isnull(F.coalesce(*(f"_{name}" for name in RECORD_MEASURES))).alias("is_empty"),
-        *(
-            to_decimal(F.coalesce(f"_{name}", F.lit("0")), BAR[stored]).alias(stored)
-            for name, stored in zip(RECORD_MEASURES, MEASURES, strict=True)
-        ),
-    )
-    judged = compute_once(numbers, "_typed", typed).withColumn("outcome", _outcome())
-    return judged.select(
+    typed = compute_once(records.withColumns(_non_zero_measures()), "_typed", _typed(date_pattern))
+    return typed.withColumn("outcome", _outcome()).select(
         *carried,
         "ticker",
         "_typed.date",
@@ -95,19 +85,66 @@ def clean_records(records: DataFrame) -> DataFrame:
     return accepted(screen_records(records))
 
 
+def rejected_records(records: DataFrame) -> DataFrame:
+    """The records that can't be stored, with a ``reason``.
+
+    Records that are plainly sound are passed over unscreened. A second scan for the rejects then
+    costs less than keeping all screened records around would.
+    """
+    return rejected(screen_records(records.where(_may_be_rejected())))
+
+
 def current_bars(cleaned: DataFrame, order: list[str] = RECORD_ORDER) -> DataFrame:
     """The newest delivery of each bar, with the ``order`` columns that made it so."""
     return greatest_per_key(cleaned.select(*BAR, *order), KEY, order)
 
 
+# The expressions below take hundreds of calls into the JVM to build, and streams need them for
+# every micro-batch, so each is built once.
+
+
+@cache
+def _non_zero_measures() -> dict[str, Column]:
+    return {f"_{name}": F.when(is_non_zero(F.col(name)), F.col(name)) for name in _STORED_TYPES}
+
+
+@cache
+def _typed(date_pattern: str | None) -> Column:
+    measures = (
+        to_decimal(F.coalesce(f"_{name}", F.lit("0")), sql_type).alias(STORED_NAMES.get(name, name))
+        for name, sql_type in _STORED_TYPES.items()
+    )
+    return F.struct(
+        parse_date(F.col("date"), date_pattern).alias("date"),
+        parse_minute(F.col("minute")).alias("minute"),
+        F.isnull(F.coalesce(*_non_zero_measures())).alias("is_empty"),
+        *measures,
+    )
+
+
+@cache
 def _outcome() -> Column:
-    too_long = reduce(or_, (F.length(name) > MAX_TEXT_LENGTH for name in ("ticker", "label")))
     return (
         F.when(F.isnotnull("date") & F.isnull("_typed.date"), "bad_date")
         .when(F.isnotnull("minute") & F.isnull("_typed.minute"), "bad_minute")
         .when(F.col("_typed.is_empty"), EMPTY)
         .when(~all_present(KEY), "null_key")
-        .when(too_long, "text_too_long")
+        .when(_has_long_text(), "text_too_long")
         .when(~all_present([f"_typed.{name}" for name in MEASURES]), "out_of_range")
         .otherwise(CLEAN)
     )
+
+
+@cache
+def _may_be_rejected() -> Column:
+    return (
+        F.isnull("ticker")
+        | parse_date(F.col("date")).isNull()
+        | parse_minute(F.col("minute")).isNull()
+        | _has_long_text()
+        | may_overflow(_STORED_TYPES)
+    )
+
+
+def _has_long_text() -> Column:
+    return (F.length("ticker") > MAX_TEXT_LENGTH) | (F.length("label") > MAX_TEXT_LENGTH)

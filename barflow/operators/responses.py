@@ -4,6 +4,8 @@ A response is *usable* if its status is below 400 and its body is a non-empty JS
 objects. Any other response is skipped, and never stops a load.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,18 +32,9 @@ def with_skip_reason(responses: DataFrame) -> DataFrame:
     The reasons, in order of precedence, are ``transport_error`` (no status), ``http_error``,
     ``invalid_json``, ``empty`` (``[]``, ``{}`` or ``null``) and ``not_records`` (other JSON).
     """
-    status, body = F.col("status"), F.col("body")
-    reason = (
-        F.when(status.isNull(), "transport_error")
-        .when(status >= FIRST_ERROR_STATUS, "http_error")
-        .when(payloads.holds_records(F.col("_envelope")), None)
-        .when(~payloads.is_json(body), "invalid_json")
-        .when(payloads.has_no_content(body), "empty")
-        .otherwise("not_records")
-    )
     # Only the shape matters here, and skipping fields is three times as fast as reading them.
-    parsed = responses.withColumn("_envelope", _envelope(["date"]))
-    return compute_once(parsed, "reason", reason).drop("_envelope")
+    parsed = responses.withColumn("_envelope", _envelope("date"))
+    return compute_once(parsed, "reason", _skip_reason()).drop("_envelope")
 
 
 def request_outcomes(responses: DataFrame, *columns: str) -> DataFrame:
@@ -61,16 +54,37 @@ def explode_records(responses: DataFrame) -> DataFrame:
     so that a bad value costs one cell and not the record.
     """
     carried = [name for name in responses.columns if name not in ("status", "body")]
-    envelope, record = F.col("_envelope"), F.col("_record")
-    records = F.when(payloads.holds_records(envelope), payloads.records_in(envelope))
-    exploded = responses.withColumn("_envelope", _envelope(SERVICE_FIELDS)).select(
-        *carried, F.posexplode(records).alias("position", "_record")
-    )
-    fields = {field.lower(): record[field] for field in SERVICE_FIELDS}
-    fields |= {name: payloads.measure_text(fields[name]) for name in RECORD_MEASURES}
-    return exploded.withColumns(fields).drop("_record")
+    parsed = responses.withColumn("_envelope", _envelope(*SERVICE_FIELDS))
+    return parsed.select(*carried, _each_record()).withColumns(_record_fields()).drop("_record")
 
 
-def _envelope(fields: list[str]) -> Column:
+@cache
+def _envelope(*fields: str) -> Column:
     answered = F.when(F.col("status") < FIRST_ERROR_STATUS, F.col("body"))
     return payloads.parse_envelope(answered, fields)
+
+
+@cache
+def _skip_reason() -> Column:
+    status, body = F.col("status"), F.col("body")
+    return (
+        F.when(status.isNull(), "transport_error")
+        .when(status >= FIRST_ERROR_STATUS, "http_error")
+        .when(payloads.holds_records(F.col("_envelope")), None)
+        .when(~payloads.is_json(body), "invalid_json")
+        .when(payloads.has_no_content(body), "empty")
+        .otherwise("not_records")
+    )
+
+
+@cache
+def _each_record() -> Column:
+    envelope = F.col("_envelope")
+    records = F.when(payloads.holds_records(envelope), payloads.records_in(envelope))
+    return F.posexplode(records).alias("position", "_record")
+
+
+@cache
+def _record_fields() -> dict[str, Column]:
+    fields = {field.lower(): F.col("_record")[field] for field in SERVICE_FIELDS}
+    return fields | {name: payloads.measure_text(fields[name]) for name in RECORD_MEASURES}

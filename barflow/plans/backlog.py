@@ -15,9 +15,9 @@ from barflow.plans.records import open_quarantine, quarantine_records
 from barflow.plans.store import BarStore, upsert_current, working_copy
 from barflow.schema import BAR
 from barflow.scratch import scratch_database
-from barflow.session import cached, run_together
+from barflow.session import run_together
 from barflow.sources import tables
-from barflow.sources.datasets import read_dataset
+from barflow.sources.datasets import read_feed
 from barflow.sources.dated_table import DatedTable
 
 log = logging.getLogger(__name__)
@@ -32,12 +32,11 @@ def load_backlog(records: DataFrame, store: BarStore) -> None:
     """
     store.open()
     quarantine = open_quarantine(store.spark, store.side_table("rejected_records"))
-    with cached(cleaning.screen_records(records)) as screened:
-        run_together(
-            store.spark,
-            lambda: store.stage(cleaning.current_bars(cleaning.accepted(screened))),
-            lambda: quarantine_records(screened, quarantine),
-        )
+    run_together(
+        store.spark,
+        lambda: store.stage(cleaning.current_bars(cleaning.clean_records(records))),
+        lambda: quarantine_records(records, quarantine),
+    )
     upsert_current(store.bars, store.staged())
 
 
@@ -48,26 +47,24 @@ def load_strictly(records: DataFrame, target: str, refusals: str) -> DataFrame:
     refused load and reason. Each stored bar keeps the ``load_no`` that it came from.
     """
     spark = records.sparkSession
-    with cached(cleaning.screen_records(records)) as screened:
-        faults = cleaning.rejected(screened).groupBy("load_no", "reason")
-        tables.write_table(faults.agg(F.count_distinct("row_id").alias("records")), refusals)
-        log.info("Refused loads, if any, are listed in %s", refusals)
-        refused = tables.read_table(spark, refusals)
-        sound = unmatched_rows(cleaning.accepted(screened), refused, ["load_no"])
-        table = DatedTable(spark, target, LOADED_BAR).open()
-        upsert_current(table, cleaning.current_bars(sound))
+    faults = cleaning.rejected_records(records).groupBy("load_no", "reason")
+    tables.write_table(faults.agg(F.count_distinct("row_id").alias("records")), refusals)
+    log.info("Refused loads, if any, are listed in %s", refusals)
+    sound = unmatched_rows(records, tables.read_table(spark, refusals), ["load_no"])
+    table = DatedTable(spark, target, LOADED_BAR).open()
+    upsert_current(table, cleaning.current_bars(cleaning.clean_records(sound)))
     return table.read()
 
 
 def backfill_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar table after catching up on the whole raw backlog."""
     store = working_copy(spark, data_dir)
-    load_backlog(read_dataset(spark, data_dir, "raw_bars"), store)
+    load_backlog(read_feed(spark, data_dir), store)
     return store.bars.read()
 
 
 def all_or_nothing_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new bar table from the raw backlog, without any load that holds an unstorable record."""
     database = scratch_database(spark)
-    records = read_dataset(spark, data_dir, "raw_bars")
+    records = read_feed(spark, data_dir)
     return load_strictly(records, f"{database}.minute_bars", f"{database}.refused_loads")

@@ -11,7 +11,7 @@ import time
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators.dates import Dates, dates_of
@@ -19,6 +19,7 @@ from barflow.operators.keyed import unmatched_rows
 from barflow.plans.intraday import extract_bars, skipped_report
 from barflow.plans.store import BarStore, upsert_current, working_copy
 from barflow.schema import KEY
+from barflow.session import run_together
 from barflow.sources import tables
 from barflow.sources.datasets import read_dataset
 
@@ -47,13 +48,13 @@ def load_day(saved: DataFrame, store: BarStore, run_date: dt.date, gate: Gate |
     if store.staged_batch() != batch_id:
         extract_bars(day, store, partial(store.stage, batch_id=batch_id), [run_date])
     staged = store.staged()
-    dates = dates_of(staged)
+    rows_by_date = dict(staged.groupBy("date").count().collect())
     if "staged" not in steps:
-        _add_entry(store, run_date, "staged", **_batch_counts(store, day, run_date, dates))
+        _add_entry(store, run_date, "staged", **_batch_counts(store, day, run_date, rows_by_date))
     if gate:
         gate(run_date)
-    upsert_current(store.bars, staged, dates)
-    _add_entry(store, run_date, "merged", table_rows=_count(store.bars.read()))
+    upsert_current(store.bars, staged, rows_by_date.keys())
+    _add_entry(store, run_date, "merged", table_rows=store.bars.read().count())
 
 
 def load_days(
@@ -104,19 +105,22 @@ def daily_runs_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _batch_counts(
-    store: BarStore, day: DataFrame, run_date: dt.date, dates: Dates
-) -> dict[str, Column]:
-    staged = store.staged()
-    return {
-        "responses": _count(day.select("response_id").distinct()),
-        "skipped": _count(skipped_report(store).read([run_date])),
-        "staged": _count(staged),
-        "inserted": _count(unmatched_rows(staged, store.bars.read(dates), KEY)),
-    }
-
-
-def _count(rows: DataFrame) -> Column:
-    return rows.agg(F.count("*")).scalar()
+    store: BarStore, day: DataFrame, run_date: dt.date, rows_by_date: dict[dt.date, int]
+) -> dict[str, int]:
+    staged, dates = sum(rows_by_date.values()), rows_by_date.keys()
+
+    def new_keys() -> int:
+        if not store.bars.holds_any(dates):
+            return staged
+        return unmatched_rows(store.staged(), store.bars.read(dates), KEY).count()
+
+    responses, skipped, inserted = run_together(
+        store.spark,
+        lambda: day.select("response_id").distinct().count(),
+        lambda: skipped_report(store).read([run_date]).count(),
+        new_keys,
+    )
+    return {"responses": responses, "skipped": skipped, "staged": staged, "inserted": inserted}
 
 
 def _ledger_table(store: BarStore) -> str:
@@ -127,7 +131,7 @@ def _entries(store: BarStore) -> DataFrame:
     return tables.read_table(store.spark, _ledger_table(store))
 
 
-def _add_entry(store: BarStore, run_date: dt.date, step: str, **counts: Column) -> None:
+def _add_entry(store: BarStore, run_date: dt.date, step: str, **counts: int) -> None:
     values = {"run_date": run_date, "step": step, **counts}
     columns = (F.lit(values.get(name)).cast(kind).alias(name) for name, kind in _ENTRY.items())
     entry = store.spark.range(1, numPartitions=1).select(*columns)

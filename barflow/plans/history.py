@@ -10,7 +10,7 @@ from barflow.operators.cleaning import clean_records
 from barflow.operators.keyed import greatest_per_key
 from barflow.schema import BAR, KEY, RECORD_ORDER, VALUES
 from barflow.scratch import materialize, scratch_database
-from barflow.sources.datasets import read_dataset
+from barflow.sources.datasets import read_feed
 from barflow.sources.tables import read_table, write_table
 
 # The most deliveries of one bar that a single task should put in order.
@@ -55,7 +55,7 @@ def known_at(records: DataFrame, moment: dt.datetime) -> DataFrame:
 def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A history table with every version of every bar in the raw feed."""
     table = f"{scratch_database(spark)}.bar_history"
-    write_table(bar_versions(read_dataset(spark, data_dir, "raw_bars")), table)
+    write_table(bar_versions(read_feed(spark, data_dir)), table)
     return read_table(spark, table)
 
 
@@ -63,7 +63,7 @@ def bars_as_of(
     spark: SparkSession, data_dir: str, moment: dt.datetime = dt.datetime(2024, 2, 28)
 ) -> DataFrame:
     """The raw feed's bars as they were known at a past moment, for tests free of hindsight."""
-    return known_at(read_dataset(spark, data_dir, "raw_bars"), moment)
+    return known_at(read_feed(spark, data_dir), moment)
 
 
 def _span_cuts(records: DataFrame, loads_per_span: int) -> list[int]:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.functions.numbers import shortest_spelling
+from barflow.functions.times import parse_date
 from barflow.operators import cleaning
 from barflow.operators.dates import dates_of
 from barflow.plans.store import BarStore, working_copy
-from barflow.schema import BAR, KEY, RECORD, RECORD_MEASURES
-from barflow.session import cached, run_together
+from barflow.schema import BAR, KEY, RECORD
+from barflow.session import run_together
 from barflow.sources import tables
 from barflow.sources.datasets import read_dataset
 
@@ -17,9 +18,9 @@ LEGACY_DATE_PATTERN = "yyyyMMdd"
 
 def as_records(export: DataFrame) -> DataFrame:
     """Restate an export as untyped records, so that it is held to the same rules as the feed."""
-    spelled = {
-        name: shortest_spelling(F.col(name)) for name in RECORD_MEASURES if name in export.columns
-    }
+    spelled = {name: F.col(name).cast("string") for name in RECORD if name in export.columns}
+    # Only notional is stored with enough digits for the choice of spelling to matter.
+    spelled["notional"] = shortest_spelling(F.col("notional"))
     absent = {name: F.lit(None).cast("string") for name in RECORD if name not in export.columns}
     return export.withColumns(spelled | absent)
 
@@ -33,13 +34,15 @@ def import_export(
     nothing.
     """
     table = store.bars.open()
-    with cached(cleaning.screen_records(as_records(export), date_pattern)) as screened:
-        bars, rejected = cleaning.accepted(screened).select(*BAR), cleaning.rejected(screened)
-        run_together(
-            store.spark,
-            lambda: table.append_unseen(bars.distinct(), KEY, dates_of(bars)),
-            lambda: tables.append_unseen(rejected, store.side_table("rejected_imports")),
-        )
+    screened = cleaning.screen_records(as_records(export).distinct(), date_pattern)
+    bars = cleaning.accepted(screened).select(*BAR).distinct()
+    rejected = cleaning.rejected(screened)
+    dates = dates_of(export.select("date").distinct(), parse_date(F.col("date"), date_pattern))
+    run_together(
+        store.spark,
+        lambda: table.append_unseen(bars, KEY, dates - {None}),
+        lambda: tables.append_unseen(rejected, store.side_table("rejected_imports")),
+    )
 
 
 def import_legacy_bars(spark: SparkSession, data_dir: str) -> DataFrame:

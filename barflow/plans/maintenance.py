@@ -12,7 +12,7 @@ from barflow.schema import BAR, KEY
 from barflow.scratch import materialize
 from barflow.session import run_together
 from barflow.sources import tables
-from barflow.sources.datasets import read_dataset
+from barflow.sources.datasets import read_feed
 
 
 def remove_duplicates(store: BarStore) -> DataFrame:
@@ -69,5 +69,5 @@ def dedupe_stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_open_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar table after its overwritten open prices have been restored from the raw feed."""
-    records = read_dataset(spark, data_dir, "raw_bars")
+    records = read_feed(spark, data_dir)
     return restore_open_prices(working_copy(spark, data_dir), records)

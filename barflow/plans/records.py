@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from barflow.operators import cleaning, responses
 from barflow.operators.columns import coerce_numbers, stack_tagged, with_stored_names
-from barflow.operators.dates import Dates
 from barflow.schema import BAR, DELIVERY, KEY, MEASURES, RECORD
 from barflow.scratch import scratch_database
-from barflow.sources.datasets import read_dataset
+from barflow.sources.datasets import read_dataset, read_feed
 from barflow.sources.dated_table import DatedTable
 
 REJECTED_RECORD = DELIVERY | RECORD | {"reason": "string", "received_date": "date"}
@@ -19,13 +18,11 @@ def open_quarantine(spark: SparkSession, name: str) -> DatedTable:
     return DatedTable(spark, name, REJECTED_RECORD, "received_date", ["row_id"]).open()
 
 
-def quarantine_records(
-    screened: DataFrame, quarantine: DatedTable, received_dates: Dates | None = None
-) -> None:
+def quarantine_records(records: DataFrame, quarantine: DatedTable) -> None:
     """Keep each rejected record once, whole and with its reason, so that it can be fixed later."""
-    rejected = cleaning.rejected(screened).distinct()
+    rejected = cleaning.rejected_records(records).distinct()
     dated = rejected.withColumn("received_date", F.to_date("received_at"))
-    quarantine.append_unseen(dated, ["row_id"], received_dates)
+    quarantine.append_unseen(dated, ["row_id"])
 
 
 def skipped_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,15 +39,14 @@ def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records that can be stored, typed and rounded as the table holds them."""
-    cleaned = cleaning.clean_records(read_dataset(spark, data_dir, "raw_bars"))
+    cleaned = cleaning.clean_records(read_feed(spark, data_dir))
     return cleaned.select("row_id", "load_no", *BAR)
 
 
 def rejected_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw records that can't be stored, and list them with their reasons."""
     quarantine = open_quarantine(spark, f"{scratch_database(spark)}.rejected_records")
-    screened = cleaning.screen_records(read_dataset(spark, data_dir, "raw_bars"))
-    quarantine_records(screened, quarantine)
+    quarantine_records(read_dataset(spark, data_dir, "raw_bars"), quarantine)
     return quarantine.read().select("row_id", "load_no", *KEY, "label", "reason")
 
 

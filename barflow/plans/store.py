@@ -86,8 +86,10 @@ def upsert_current(table: DatedTable, bars: DataFrame, dates: Dates | None = Non
 
     Bars for dates that the table doesn't hold yet, the usual daily case, are simply appended.
     """
-    dates = dates_of(bars) if dates is None else dates
-    if table.holds_any(dates):
+    stored = table.dates()
+    if stored and dates is None:
+        dates = dates_of(bars)
+    if stored and not stored.isdisjoint(dates):
         table.rewrite(merge.upsert(table.read(dates), bars, unique=True))
     else:
         table.append(bars)

@@ -9,7 +9,7 @@ from barflow.operators import cleaning
 from barflow.operators.keyed import all_present
 from barflow.operators.responses import distinct_responses, with_skip_reason
 from barflow.schema import KEY, RECORD_MEASURES, SERVICE_FIELDS, TICKER_DAY, VALUES
-from barflow.sources.datasets import read_dataset
+from barflow.sources.datasets import read_dataset, read_feed
 
 
 def count_field_types(responses: DataFrame) -> DataFrame:
@@ -20,16 +20,21 @@ def count_field_types(responses: DataFrame) -> DataFrame:
     """
     usable = with_skip_reason(distinct_responses(responses)).where(F.isnull("reason"))
     source = ["run_date", "response_id"]
-    records = usable.select(*source, F.explode(payloads.marked_records(F.col("body"))))
-    fields = records.select(*source, F.inline(payloads.marked_fields(F.col("col"), SERVICE_FIELDS)))
-    json_type = payloads.json_type(F.col("value")).alias("json_type")
-    field = payloads.unmarked(F.col("key"))
-    expected = field.isin(SERVICE_FIELDS).alias("expected")
+    shape = F.explode(payloads.record_shapes(F.col("body"))).alias("shape")
+    fields = F.explode(payloads.shape_fields(F.col("shape"), SERVICE_FIELDS))
     return (
-        fields.groupBy(*source, "key", json_type)
+        usable.select(*source, shape)
+        .groupBy(*source, "shape")
         .count()
-        .groupBy("run_date", field.alias("field"), "json_type", expected)
-        .agg(F.sum("count").alias("records"), F.count("*").alias("responses"))
+        .select(*source, "count", fields.alias("field", "json_type"))
+        .groupBy(*source, "field", "json_type")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("run_date", "field", "json_type")
+        .agg(
+            F.col("field").isin(SERVICE_FIELDS).alias("expected"),
+            F.sum("count").alias("records"),
+            F.count("*").alias("responses"),
+        )
     )
 
 
@@ -120,18 +125,18 @@ def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coercion_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of the raw feed cleaning would silently turn into zeros."""
-    return count_value_kinds(read_dataset(spark, data_dir, "raw_bars"))
+    return count_value_kinds(read_feed(spark, data_dir))
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every row of every raw load."""
-    return audit_loads(read_dataset(spark, data_dir, "raw_bars"))
+    return audit_loads(read_feed(spark, data_dir))
 
 
 def reconcile_feed_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table compared with the raw feed, minute by minute."""
     stored = read_dataset(spark, data_dir, "minute_bars")
-    return reconcile(read_dataset(spark, data_dir, "raw_bars"), stored)
+    return reconcile(read_feed(spark, data_dir), stored)
 
 
 def _sum_if(condition: Column, amount: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.functions.times import minute_of_day, minute_text
-from barflow.operators.bars import closes, has_usable_key, within_day
+from barflow.operators.bars import closes, has_usable_key, unique_bars, within_day
 from barflow.operators.columns import compute_once
 from barflow.operators.keyed import all_present
 from barflow.schema import BAR, KEY, MEASURES, TICKER_DAY
@@ -18,6 +18,8 @@ NEIGHBOURS_PER_SIDE = 5
 MIN_NEIGHBOURS = 4
 SPIKE_PERCENT = 10
 MIN_GAP_MINUTES = 15
+# About half of all bars open at their low, so this many in a row happen once in a million days.
+MIN_TELLING_BARS = 20
 
 
 def broken_rules() -> Column:
@@ -96,6 +98,22 @@ def find_gaps(
     )
 
 
+def find_overwritten_opens(stored: DataFrame, min_bars: int = MIN_TELLING_BARS) -> DataFrame:
+    """The ticker-days on which every bar with a price range opens at its low.
+
+    That is the mark of the faulty update which copied lows into open prices. It shows without the
+    feed, and so also finds the days that are too old to be repaired from it and need fetching again.
+    """
+    bars = unique_bars(stored, "high", "low", "open_price")
+    low, open_price = F.col("low"), F.col("open_price")
+    days = (
+        bars.where((low > 0) & (F.col("high") > low) & (open_price > 0))
+        .groupBy(*TICKER_DAY)
+        .agg(F.count("*").alias("bars"), F.bool_and(open_price == low).alias("all_at_low"))
+    )
+    return days.where(F.col("all_at_low") & (F.col("bars") >= min_bars)).drop("all_at_low")
+
+
 def bar_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per stored row and rule that it breaks: missing or contradictory values."""
     stored = read_dataset(spark, data_dir, "minute_bars")
@@ -113,5 +131,10 @@ def session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_gaps(read_dataset(spark, data_dir, "minute_bars"), calendar)
 
 
+def overwritten_open_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ticker-days whose open prices were overwritten with their lows."""
+    return find_overwritten_opens(read_dataset(spark, data_dir, "minute_bars"))
+
+
 def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions)

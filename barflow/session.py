@@ -12,6 +12,11 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Copies of one key compress so well that Spark's defaults would notice them late.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96MB",
+    # A load runs more distinct generated classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs more than planning these jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -51,6 +56,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan that has far fewer splits than there are cores.
+
+    This pays off before costly work per row. Any larger input is left alone, and not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 4 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, so that a small write never idles the cluster.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barflow.paths import qualified
 from barflow.schema import BAR, DELIVERY, LEGACY_RECORD, RECORD, RESPONSE, ddl
+from barflow.session import spread
 from barflow.sources.tables import quoted
 
 DATASETS = {
@@ -33,6 +34,11 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(DATASETS[name])).parquet(f"{_literal(data_dir)}/{name}.parquet")
 
 
+def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw records, in enough partitions to keep all cores busy with cleaning them."""
+    return spread(read_dataset(spark, data_dir, "raw_bars"))
+
+
 def register_dataset(spark: SparkSession, data_dir: str, name: str, database: str) -> str:
     """Make a dataset known as a table, without copying it, and return the table's name."""
     table = f"{database}.{name}"

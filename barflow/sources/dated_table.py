@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barflow.operators.dates import Dates, dates_of, on_dates
 from barflow.operators.keyed import unmatched_rows, unseen_rows
@@ -71,7 +72,7 @@ class DatedTable:
         return tables.get_property(self.spark, self.name, BATCH_PROPERTY)
 
     def append(self, rows: DataFrame) -> None:
-        self._insert(self._by_date(rows), overwrite=False)
+        self._insert(rows, overwrite=False)
 
     def append_unseen(
         self, rows: DataFrame, identity: Sequence[str], dates: Dates | None = None
@@ -107,8 +108,7 @@ class DatedTable:
         """
         self._check_layout()
         folder = WorkFolder(self.spark)
-        writer = self._by_date(rows).sortWithinPartitions(self.date_column, *self.order).write
-        writer.saveAsTable(
+        rows.select(*self.schema).write.saveAsTable(
             quoted(self._pending),
             "parquet",
             path=f"{folder.path}/rows",
@@ -138,14 +138,16 @@ class DatedTable:
         partition = f"`{self.date_column}` = " + ("null" if date is None else f"'{date}'")
         self.spark.sql(f"ALTER TABLE {quoted(self.name)} DROP IF EXISTS PARTITION ({partition})")
 
-    def _by_date(self, rows: DataFrame) -> DataFrame:
-        # Unlike repartition, rebalance splits a large date over many tasks and joins small ones.
-        return rows.select(*self.schema).hint("rebalance", self.date_column)
-
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        aligned = tables.in_table_order(rows, self.name)
-        ordered = aligned.sortWithinPartitions(self.date_column, *self.order)
-        ordered.write.insertInto(quoted(self.name), overwrite)
+        """Write rows in order, so that each file covers a narrow range of one date.
+
+        Tasks get ranges with equal numbers of rows. A large date is thus shared among many, and so
+        are the copies of one row, which are told apart by the partition that they come from.
+        """
+        order = [self.date_column, *self.order]
+        aligned = tables.in_table_order(rows.select(*self.schema), self.name)
+        ranged = aligned.repartitionByRange(*order, F.spark_partition_id())
+        ranged.sortWithinPartitions(*order).write.insertInto(quoted(self.name), overwrite)
 
     def _check_layout(self) -> None:
         """Refuse a table made elsewhere on which an overwrite would wipe out all other dates."""

@@ -12,7 +12,7 @@ from barflow.plans.records import open_quarantine, quarantine_records
 from barflow.plans.store import BarStore, upsert_current, working_copy
 from barflow.schema import BAR, DELIVERY, RESPONSE_ORDER
 from barflow.scratch import scratch_database, scratch_path
-from barflow.session import cached, run_together
+from barflow.session import run_together, spread
 from barflow.sources.datasets import stream_dataset
 from barflow.sources.dated_table import DatedTable
 from barflow.streaming.deliveries import DeliveryLog
@@ -50,12 +50,12 @@ def follow_records(
     quarantine = open_quarantine(spark, f"{table}_rejected")
 
     def fold(batch: DataFrame) -> None:
-        with cached(cleaning.screen_records(batch.dropDuplicates(["row_id"]))) as screened:
-            run_together(
-                spark,
-                lambda: cleaned.append_unseen(cleaning.accepted(screened), ["row_id"]),
-                lambda: quarantine_records(screened, quarantine),
-            )
+        bars = cleaning.clean_records(spread(batch)).distinct()
+        run_together(
+            spark,
+            lambda: cleaned.append_unseen(bars, ["row_id"]),
+            lambda: quarantine_records(batch, quarantine),
+        )
 
     follow(records, checkpoint, fold, every)
     return cleaned.read()

@@ -13,6 +13,7 @@ from barflow.operators.dates import Dates
 from barflow.operators.keyed import greatest_per_key
 from barflow.schema import BAR, KEY, RECORD_ORDER, TICKER_DAY
 from barflow.scratch import scratch_database, scratch_path
+from barflow.session import spread
 from barflow.sources.datasets import stream_dataset
 from barflow.sources.dated_table import DatedTable
 from barflow.streaming.deliveries import DeliveryLog
@@ -125,7 +126,7 @@ def _follow_view(
         view.replace_groups(touched, derive(current), dates)
 
     def fold(batch: DataFrame) -> None:
-        deliveries.absorb(current_bars(clean_records(batch)), grouping, refresh)
+        deliveries.absorb(current_bars(clean_records(spread(batch))), grouping, refresh)
 
     follow(records, checkpoint, fold, every)
     return view.read()
