@@ -56,12 +56,13 @@ def score_batch(
         {"scores": scores, "broken_rules": F.concat_ws(",", broken_rules())}
     )
     score = F.array_max("scores")
+    place = F.array_position("scores", score).cast("int") - 1
     return scored.select(
         *KEY,
         "close_price",
         "volume",
         score.alias("score"),
-        F.lit(list(MIN_REACH))[F.array_position("scores", score) - 1].alias("feature"),
+        F.get(F.lit(list(MIN_REACH)), place).alias("feature"),
         F.nullif("broken_rules", F.lit("")).alias("broken_rules"),
         ((F.zeroifnull(score) > threshold) | (F.col("broken_rules") != "")).alias("suspicious"),
     )

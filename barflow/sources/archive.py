@@ -20,7 +20,8 @@ _READING = _FORMAT | {"mode": "FAILFAST"}
 def add_to_archive(responses: DataFrame, folder: str) -> None:
     """Add the responses that the archive lacks. A repeated or restarted call adds no copies."""
     spark = responses.sparkSession
-    fresh = distinct_responses(responses.select(*RESPONSE))
+    declared = (F.col(name).cast(sql_type) for name, sql_type in RESPONSE.items())
+    fresh = distinct_responses(responses.select(*declared))
     if exists(spark, folder):
         archived = read_archive(spark, folder, dates_of(responses, "run_date"))
         fresh = fresh.join(archived, "response_id", "left_anti")

@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from barflow.equivalents import equivalent_sql
-from barflow.schema import BAR, MEASURES, RECORD_MEASURES
+from barflow.schema import BAR, MEASURES, RECORD_MEASURES, ddl
 from barflow.sources.datasets import DATASETS
 
 DAY = dt.date(2024, 2, 26)
@@ -88,7 +88,8 @@ def arrow_table(rows, schema):
 
 
 def frame(spark, rows, dataset="minute_bars"):
-    return spark.createDataFrame(arrow_table(rows, DATASETS[dataset]))
+    schema = DATASETS[dataset]
+    return spark.createDataFrame(arrow_table(rows, schema), ddl(schema))
 
 
 def write_datasets(folder, rows_by_name):
