@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from barflow.functions.statistics import pearson
 from barflow.operators.bars import half_hour_returns
 from barflow.operators.graph import connected_components
-from barflow.operators.keyed import lookup
+from barflow.operators.joins import lookup
 from barflow.plans.fetching import listed_tickers
 from barflow.schema import TICKER_DAY
 from barflow.scratch import materialize
+from barflow.session import shuffle_partitions
 from barflow.sources.datasets import read_dataset
 
 MIN_COMMON_RETURNS = 20
 LINK_CORRELATION = 0.5
-# A longer list is cut into tiles of about this many tickers, and each pair of tiles is joined apart.
+# A longer list is cut into tiles of about this many tickers, which are paired in parallel.
 TILE_SIZE = 128
 
 
@@ -88,8 +89,7 @@ def _list_mates(entries: DataFrame, tile_size: int) -> DataFrame:
     popularity = entries.groupBy("ticker").count()
     placed = lookup(lookup(entries, tiles, ["list_id"], "inner"), popularity, ["ticker"], "inner")
     block = ["list_id", "minor_tile", "major_tile"]
-    # Blocks are small until they are joined, so Spark must not pack them into few tasks.
-    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(entries.sparkSession)
 
     def side(own: str, other: str) -> DataFrame:
         return placed.select(

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from barflow.operators.dates import over_events, ticker_days
 from barflow.operators.graph import chain_ends
-from barflow.operators.keyed import greatest_per_key, lookup
+from barflow.operators.joins import lookup
+from barflow.operators.keyed import greatest_per_key
 from barflow.schema import KEY, PRICES, TICKER_DAY
 from barflow.sources.datasets import read_dataset
 
@@ -16,7 +17,7 @@ def adjust_for_splits(stored: DataFrame, actions: DataFrame) -> DataFrame:
     splits = _events(actions, "split", (after > 0) & (before > 0), (after / before).alias("ratio"))
     factors = over_events(ticker_days(stored), splits, later=True, factor=F.product("ratio"))
     factor = F.coalesce("factor", F.lit(1.0))
-    return lookup(stored, factors.where(F.isnotnull("factor")), TICKER_DAY).select(
+    return lookup(stored, factors.dropna(), TICKER_DAY, bypass_hot=True).select(
         *KEY,
         factor.alias("factor"),
         *(F.try_divide(F.col(name).cast("double"), factor).alias(name) for name in PRICES),
@@ -25,7 +26,7 @@ def adjust_for_splits(stored: DataFrame, actions: DataFrame) -> DataFrame:
 
 
 def current_names(stored: DataFrame, actions: DataFrame) -> DataFrame:
-    """Each stored ticker-day with the ``current_ticker`` of that security and the ``renames`` since.
+    """Each stored ticker-day with its ``current_ticker`` and the number of ``renames`` since.
 
     A name alone doesn't identify a security, because names are given up and used again. A name on a
     date does. Each rename leads to a later date, so a return to an old name makes no loop.

@@ -8,7 +8,8 @@ WITH RECURSIVE series AS MATERIALIZED (
     UNION ALL
     SELECT series.ticker, series.place,
         2 / 13 * price + 11 / 13 * ema_12, 2 / 27 * price + 25 / 27 * ema_26
-    FROM averages JOIN series ON series.ticker = averages.ticker AND series.place = averages.place + 1
+    FROM averages
+    JOIN series ON series.ticker = averages.ticker AND series.place = averages.place + 1
 )
 SELECT ticker, date, minute, close_price, ema_12, ema_26
 FROM series JOIN averages USING (ticker, place)

@@ -9,4 +9,5 @@ SELECT grid.ticker, grid.date, (TIME '00:00' + to_minutes(grid.clock))::VARCHAR
 FROM grid
 ASOF LEFT JOIN (SELECT * FROM bars WHERE close_price > 0) AS priced
     ON priced.ticker = grid.ticker AND priced.date = grid.date AND priced.clock <= grid.clock
-LEFT JOIN bars AS own ON own.ticker = grid.ticker AND own.date = grid.date AND own.clock = grid.clock
+LEFT JOIN bars AS own
+    ON own.ticker = grid.ticker AND own.date = grid.date AND own.clock = grid.clock

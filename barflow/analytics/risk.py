@@ -8,7 +8,7 @@ from barflow.functions.statistics import pearson, slope
 from barflow.functions.times import MINUTES_PER_DAY, minute_of_day
 from barflow.operators.bars import closes, day_so_far, log_return, within_day
 from barflow.operators.dates import dates_of
-from barflow.operators.keyed import lookup
+from barflow.operators.joins import lookup
 from barflow.schema import TICKER_DAY
 from barflow.sources.datasets import read_dataset
 

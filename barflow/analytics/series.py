@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from barflow.functions.numbers import positive, ticks
 from barflow.functions.times import minute_of_day, minute_text
 from barflow.operators.bars import closes, day_so_far, traded, unique_bars, within_day
+from barflow.operators.dates import with_sessions
 from barflow.schema import KEY, TICKER_DAY
 from barflow.sources.datasets import read_dataset
 
@@ -41,7 +42,7 @@ def fill_minutes(stored: DataFrame, calendar: DataFrame) -> DataFrame:
     Each bar is stretched over the minutes up to the next one, so no grid has to be joined.
     """
     at, minute, close = F.col("at"), F.col("grid_minute"), positive("close_price")
-    bars = unique_bars(stored, "close_price", "volume").join(calendar, "date")
+    bars = with_sessions(unique_bars(stored, "close_price", "volume"), calendar)
     stretches = bars.withColumn("at", minute_of_day()).select(
         *TICKER_DAY,
         "at",
@@ -69,7 +70,7 @@ def fill_minutes(stored: DataFrame, calendar: DataFrame) -> DataFrame:
 def price_bands(
     stored: DataFrame, length: int = BAND_LENGTH, deviations: float = BAND_DEVIATIONS
 ) -> DataFrame:
-    """Each close with the mean of the last ``length`` and bands of standard deviations around it."""
+    """Each close with the mean of the last ``length`` and bands ``deviations`` wide around it."""
     if length < 2:
         raise ValueError("Bands need a length of at least 2")
     reach = length - 1

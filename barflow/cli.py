@@ -27,6 +27,8 @@ from barflow.sources.tables import read_table
 from barflow.sources.warehouse import Warehouse
 from barflow.streaming.loads import follow_responses
 
+log = logging.getLogger(__name__)
+
 # Secrets come from the environment, where process listings and shell histories don't show them.
 TOKEN_VARIABLE = "BARFLOW_TOKEN"
 JDBC_URL_VARIABLE = "BARFLOW_JDBC_URL"
@@ -36,7 +38,8 @@ Arguments = argparse.Namespace
 
 def run(spark: SparkSession, args: Arguments) -> None:
     """Fetch today's bars, archive the answers, and merge the bars into the table."""
-    service = PriceService(args.service_url, _secret(TOKEN_VARIABLE), requests_per_second=args.quota)
+    token = _secret(TOKEN_VARIABLE)
+    service = PriceService(args.service_url, token, requests_per_second=args.quota)
     warehouse = args.warehouse_table and Warehouse(spark, _secret(JDBC_URL_VARIABLE))
     if args.tickers:
         watchlists = spark.range(1).select(F.explode(F.lit(args.tickers)).alias("ticker"))
@@ -54,6 +57,9 @@ def run(spark: SparkSession, args: Arguments) -> None:
             WarehouseStore(warehouse, args.warehouse_table, layout=args.layout).load(store.staged())
 
     with_retries(attempt, RETRIES, args.retry_delay)
+    skipped = skipped_report(store).read([now.date()]).where(F.col("load_no") == load_no)
+    for reason, tickers in skipped.groupBy("reason").count().collect():
+        log.warning("Load %d skipped %d tickers: %s", load_no, tickers, reason)
     read_table(spark, args.table, PREVIEW_ROWS).show(PREVIEW_ROWS)
 
 

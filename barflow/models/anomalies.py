@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from barflow.functions.numbers import positive
 from barflow.operators.bars import unique_bars
 from barflow.operators.dates import over_events, ticker_days
-from barflow.operators.keyed import lookup
+from barflow.operators.joins import lookup
 from barflow.quality.stored import broken_rules
 from barflow.schema import KEY, MEASURES, TICKER_DAY
 from barflow.scratch import materialize
@@ -47,12 +47,15 @@ def score_batch(
     null only if no feature can be computed, or there is no history at all.
     """
     anchors = materialize(_previous_day_prices(history, batch))
-    own = materialize(_ticker_profiles(_with_features(unique_bars(history, *MEASURES), anchors)))
+    past = lookup(unique_bars(history, *MEASURES), anchors, TICKER_DAY)
+    own = materialize(_ticker_profiles(past.withColumn("features", _features())))
     typical = _typical_profile(own)
     profiles = own.withColumn("profile", F.zip_with("profile", typical, _blend))
 
     scores = F.transform(F.coalesce("profile", typical), _distance)
-    scored = lookup(_with_features(batch, anchors), profiles, ["ticker"]).withColumns(
+    anchored = lookup(batch, anchors, TICKER_DAY, bypass_hot=True)
+    profiled = lookup(anchored, profiles, ["ticker"], bypass_hot=True)
+    scored = profiled.withColumn("features", _features()).withColumns(
         {"scores": scores, "broken_rules": F.concat_ws(",", broken_rules())}
     )
     score = F.array_max("scores")
@@ -83,7 +86,8 @@ def _previous_day_prices(history: DataFrame, batch: DataFrame) -> DataFrame:
     return over_events(days, medians, later=False, anchor=F.last("median", ignorenulls=True))
 
 
-def _with_features(bars: DataFrame, anchors: DataFrame) -> DataFrame:
+def _features() -> Column:
+    """The features of a bar that has its previous day's price as ``anchor``."""
     value = {name: positive(name).cast("double") for name in MEASURES}
     ratios = {
         "price_level": value["close_price"] / F.col("anchor"),
@@ -92,8 +96,7 @@ def _with_features(bars: DataFrame, anchors: DataFrame) -> DataFrame:
         "volume": value["volume"],
         "trade_size": value["volume"] / value["numberoftrades"],
     }
-    features = F.array(*(F.log(ratios[name]) for name in MIN_REACH))
-    return lookup(bars, anchors, TICKER_DAY).withColumn("features", features)
+    return F.array(*(F.log(ratios[name]) for name in MIN_REACH))
 
 
 def _ticker_profiles(described: DataFrame) -> DataFrame:
@@ -129,11 +132,11 @@ def _typical_profile(profiles: DataFrame) -> Column:
 
 def _blend(own: Column, typical: Column) -> Column:
     bars = own["bars"] + typical["bars"]
-    parts = (
-        ((own["bars"] * F.zeroifnull(own[part]) + typical["bars"] * typical[part]) / bars).alias(part)
-        for part in _PARTS
-    )
-    return F.struct(bars.alias("bars"), *parts)
+
+    def mean(part: str) -> Column:
+        return (own["bars"] * F.zeroifnull(own[part]) + typical["bars"] * typical[part]) / bars
+
+    return F.struct(bars.alias("bars"), *(mean(part).alias(part) for part in _PARTS))
 
 
 def _distance(usual: Column, place: Column) -> Column:

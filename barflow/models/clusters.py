@@ -22,7 +22,8 @@ def volume_shapes(stored: DataFrame) -> DataFrame:
     """Per ticker, its ``shape``: the share of its session volume in each half hour."""
     bars = unique_bars(stored.where(F.col("volume") > 0), "volume")
     start, volume = F.col("start"), F.col("volume").cast("double")
-    shares = (F.sum(F.when(start == at, volume).otherwise(0)) / F.sum(volume) for at in SESSION_STARTS)
+    parts = (F.sum(F.when(start == at, volume).otherwise(0)) for at in SESSION_STARTS)
+    shares = (part / F.sum(volume) for part in parts)
     return (
         bars.withColumn("start", interval_start(minute_of_day(), HALF_HOUR))
         .where(start.between(SESSION_STARTS[0], SESSION_STARTS[-1]))
@@ -32,12 +33,15 @@ def volume_shapes(stored: DataFrame) -> DataFrame:
 
 
 def cluster_shapes(shapes: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
-    """Each ticker's k-means ``cluster`` and the ``distance`` of its shape from the cluster's mean."""
+    """Each ticker's k-means ``cluster`` and its ``distance`` from the cluster's mean shape."""
     shapes = materialize(shapes)
     if shapes.isEmpty():
         return shapes.select("ticker", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     points = shapes.withColumn("features", array_to_vector("shape"))
-    k_means = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, seed=_SEED, predictionCol="cluster")
+    # Spark's other solver fails when there are fewer distinct shapes than clusters.
+    k_means = KMeans(
+        k=clusters, solver="row", maxIter=_MAX_ITERATIONS, seed=_SEED, predictionCol="cluster"
+    )
     assigned = k_means.fit(points).transform(points)
 
     distance, used = _distance_to_mean(assigned)

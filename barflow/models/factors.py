@@ -2,9 +2,9 @@
 
 The returns form a sparse matrix A, with a row of length 1 per ticker and a column per date and half
 hour. Its leading singular vectors are found by subspace iteration (Halko, Martinsson and Tropp,
-2011): executors multiply a block of directions by A'A, each for its own tickers, and only that block
-is ever held in one place. Its size doesn't depend on the number of tickers. For a short history the
-block spans all columns, and one pass gives the exact answer.
+2011): executors multiply a block of directions by A'A, each for its own tickers, and only that
+block is ever held in one place. Its size doesn't depend on the number of tickers. For a short
+history the block spans all columns, and one pass gives the exact answer.
 """
 
 from collections.abc import Iterator
@@ -31,6 +31,8 @@ SPARE_DIRECTIONS = 45
 # The most numbers in a block, which is broadcast: 128 MB, or about a century of sessions.
 MAX_BLOCK_SIZE = 1 << 24
 
+# A task multiplies this many cells of the matrix at a time.
+_DENSE_CELLS = 1 << 22
 _MAX_PASSES = 300
 _TOLERANCE = 1e-7
 # A squared strength below this share of the greatest is rounding noise, not a factor.
@@ -117,10 +119,11 @@ def _gram_times(rows: DataFrame, columns: np.ndarray, block: np.ndarray) -> np.n
     def partial_product(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns, block = shared.value
         total = np.zeros(block.shape)
+        height = max(1, _DENSE_CELLS // len(columns))
         for batch in batches:
-            for times, values in zip(batch["times"], batch["values"], strict=True):
-                places = columns.searchsorted(times)
-                total[places] += np.outer(values, values @ block[places])
+            for top in range(0, len(batch), height):
+                part = _dense(batch[top : top + height], columns)
+                total += part.T @ (part @ block)
         cells = np.flatnonzero(total)
         yield pd.DataFrame({"cell": cells, "amount": total.ravel()[cells]})
 
@@ -130,3 +133,10 @@ def _gram_times(rows: DataFrame, columns: np.ndarray, block: np.ndarray) -> np.n
     product = np.zeros(block.size)
     product[sums["cell"].to_numpy()] = sums["amount"].to_numpy()
     return product.reshape(block.shape)
+
+
+def _dense(rows: pd.DataFrame, columns: np.ndarray) -> np.ndarray:
+    matrix = np.zeros((len(rows), len(columns)))
+    for line, times, values in zip(matrix, rows["times"], rows["values"], strict=True):
+        line[columns.searchsorted(times)] = values
+    return matrix

@@ -1,8 +1,8 @@
 """Forecasting half-hour volumes from each ticker's size and daily pattern.
 
 The log of a volume is modelled as the sum of three effects: the market's pattern over the day, the
-ticker's level, and the ticker's own departure from the market's pattern. Patterns are shrunk towards
-zero, so a ticker that rarely trades leans on the market's instead of on its own noise.
+ticker's level, and the ticker's own departure from the market's pattern. Patterns are shrunk
+towards zero, so a ticker that rarely trades leans on the market's instead of on its own noise.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,7 +20,7 @@ PRIOR_OBSERVATIONS = 5
 
 
 def fit_volume_patterns(volumes: DataFrame) -> DataFrame:
-    """Per ticker, its log ``level`` and a map ``pattern`` from half hour to the log effect in it."""
+    """Per ticker, its log ``level`` and a map ``pattern`` from half hour to log effect."""
     ticker = Window.partitionBy("ticker")
     count, total = F.col("count"), F.col("total")
 

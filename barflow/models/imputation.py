@@ -1,7 +1,7 @@
 """Estimating the closing prices that the load stored as zero.
 
-Prices are restated as places in the bar's range, 0 at the low and 1 at the high, so one linear model
-serves all tickers. It predicts the place of the close from those of the open and the average.
+Prices are restated as places in the bar's range, 0 at the low and 1 at the high, so one linear
+model serves all tickers. It predicts the place of the close from those of the open and the average.
 """
 
 from pyspark.ml.functions import array_to_vector
@@ -52,7 +52,7 @@ def _place(price: str) -> Column:
 
 
 def _fit_place_of_close(training: DataFrame) -> Column:
-    """The fitted model as an expression; the middle of the range if there is nothing to learn from."""
+    """The fitted model as an expression; the middle of the range without training rows."""
     if training.isEmpty():
         return F.lit(0.5)
     # An open at the low says less than it seems to: the faulty update put many of them there.

@@ -15,8 +15,6 @@ In a bar, a missing or unreadable measure is 0 and a missing label is ``0``. Emp
 dropped. All others are rejected, and keep their original text for the quarantine.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +33,7 @@ from barflow.schema import (
     RECORD_ORDER,
     STORED_NAMES,
 )
+from barflow.session import built_once
 
 CLEAN = "clean"
 EMPTY = "empty"
@@ -43,7 +42,7 @@ _STORED_TYPES = {name: BAR[STORED_NAMES.get(name, name)] for name in RECORD_MEAS
 
 
 def screen_records(records: DataFrame, date_pattern: str | None = None) -> DataFrame:
-    """Type and judge records that have the columns of ``schema.RECORD``.
+    """Type and classify records that have the columns of ``schema.RECORD``.
 
     The result has one row per record: its other columns unchanged, the bar columns, ``outcome``
     and, if it is rejected, the struct ``original``. Split it with :func:`accepted` and
@@ -99,16 +98,12 @@ def current_bars(cleaned: DataFrame, order: list[str] = RECORD_ORDER) -> DataFra
     return greatest_per_key(cleaned.select(*BAR, *order), KEY, order)
 
 
-# The expressions below take hundreds of calls into the JVM to build, and streams need them for
-# every micro-batch, so each is built once.
-
-
-@cache
+@built_once
 def _non_zero_measures() -> dict[str, Column]:
     return {f"_{name}": F.when(is_non_zero(F.col(name)), F.col(name)) for name in _STORED_TYPES}
 
 
-@cache
+@built_once
 def _typed(date_pattern: str | None) -> Column:
     measures = (
         to_decimal(F.coalesce(f"_{name}", F.lit("0")), sql_type).alias(STORED_NAMES.get(name, name))
@@ -122,7 +117,7 @@ def _typed(date_pattern: str | None) -> Column:
     )
 
 
-@cache
+@built_once
 def _outcome() -> Column:
     return (
         F.when(F.isnotnull("date") & F.isnull("_typed.date"), "bad_date")
@@ -135,7 +130,7 @@ def _outcome() -> Column:
     )
 
 
-@cache
+@built_once
 def _may_be_rejected() -> Column:
     return (
         F.isnull("ticker")

@@ -20,10 +20,19 @@ def dates_of(rows: DataFrame, column: Column | str = "date") -> set[dt.date | No
 
 def on_dates(dates: Dates, column: str = "date") -> Column:
     """Whether a row has one of the dates. Never null, and usable for partition pruning."""
-    listed = F.isnotnull(column) & F.col(column).isin(sorted(set(dates) - {None}))
+    literals = ", ".join(f"DATE '{date}'" for date in sorted(set(dates) - {None}))
+    listed = F.isnotnull(column) & F.expr(f"`{column}` IN ({literals})" if literals else "false")
     return listed | F.isnull(column) if None in dates else listed
 
 
+def with_sessions(rows: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The rows on trading days, with that day's ``open_minute`` and ``close_minute``.
+
+    The calendar has one short row per date, under a megabyte for a century, so it is broadcast.
+    """
+    return rows.join(F.broadcast(calendar), "date")
+
+
 def ticker_days(rows: DataFrame) -> DataFrame:
     """The distinct pairs of a ticker and a date, neither null."""
     return rows.select(*TICKER_DAY).where(all_present(TICKER_DAY)).distinct()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.operators.keyed import lookup
+from barflow.operators.joins import lookup
 from barflow.scratch import materialize
 
 

@@ -1,4 +1,4 @@
-"""Per-key building blocks that stay parallel when one key holds a large share of the rows."""
+"""Per-key aggregations that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,9 +7,6 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most partitions that a Spark shuffle can have.
-_ALL_PARTITIONS = 1 << 24
-
 
 def all_present(names: Sequence[str]) -> Column:
     """Whether none of these columns is null."""
@@ -46,33 +43,3 @@ def heavy_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     counts = rows.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("rows"))
     shares = counts.withColumn("total_rows", rows.agg(F.count(key)).scalar())
     return shares.where(F.col("rows") / F.col("total_rows") >= share)
-
-
-def lookup(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join rows to a frame with at most one row per key, in a shape that lets Spark split hot keys.
-
-    Adaptive execution cuts an oversized join partition into several tasks only if both inputs come
-    straight from a shuffle and nothing downstream relies on the join's partitioning. An aggregate
-    on the same keys, before or after the join, silently rules that out. Hiding the partitioning on
-    both ends restores it. A small ``per_key`` is still broadcast, on Spark's own size check.
-    """
-    return _hide_partitioning(rows.join(_hide_partitioning(per_key), list(keys), how))
-
-
-def unmatched_rows(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not among ``others``. A key with a null part matches nothing."""
-    return lookup(rows, others.select(*keys).distinct(), keys, "left_anti").select(*rows.columns)
-
-
-def unseen_rows(rows: DataFrame, seen: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """The rows whose ``identity`` columns are not among ``seen``, with null equal to null."""
-    packed = F.struct(*identity).alias("_identity")
-    unseen = unmatched_rows(rows.select("*", packed), seen.select(packed), ["_identity"])
-    return unseen.drop("_identity")
-
-
-def _hide_partitioning(rows: DataFrame) -> DataFrame:
-    # Coalescing to more partitions than there are moves no data.
-    return rows.coalesce(_ALL_PARTITIONS)

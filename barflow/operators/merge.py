@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.operators.keyed import lookup, unmatched_rows
+from barflow.operators.joins import lookup, unmatched_rows
 from barflow.schema import KEY
 
 
@@ -40,7 +40,7 @@ def update_matched(
         changes = _per_key(changes, keys).where(F.col("_copies") == 1).drop("_copies")
     updated = F.isnotnull("_new")
     row = F.when(updated, F.col("_new")).otherwise(F.struct(*values))
-    chosen = lookup(target, changes, keys).select(
+    chosen = lookup(target, changes, keys, bypass_hot=True).select(
         *keys, row.alias("_row"), updated.alias("updated")
     )
     return chosen.select(*keys, "_row.*", "updated").select(*target.columns, "updated")
@@ -48,7 +48,7 @@ def update_matched(
 
 def insert_unmatched(target: DataFrame, source: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Every target row unchanged, and the source rows with a new key, with a flag ``inserted``."""
-    new = unmatched_rows(source, target, keys).withColumn("inserted", F.lit(True))
+    new = unmatched_rows(source, target, keys, bypass_hot=True).withColumn("inserted", F.lit(True))
     return target.withColumn("inserted", F.lit(False)).unionByName(new)
 
 
@@ -62,14 +62,16 @@ def upsert(
 ) -> DataFrame:
     """The target after both branches of the merge. See :func:`update_matched` for the options."""
     kept = update_matched(target, source, keys, take_from=take_from, unique=unique)
-    new = unmatched_rows(source.select(*target.columns), target, keys)
+    new = unmatched_rows(source.select(*target.columns), target, keys, bypass_hot=not unique)
     return kept.drop("updated").unionByName(new)
 
 
 def ambiguous_rows(target: DataFrame, source: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """The source rows that a merge sets aside."""
-    contested = lookup(target.select(*keys), repeated_keys(source, keys), keys, "left_semi")
-    return lookup(source, contested.distinct(), keys, "left_semi").select(*source.columns)
+    repeated = repeated_keys(source, keys)
+    contested = lookup(target.select(*keys), repeated, keys, "left_semi", bypass_hot=True)
+    ambiguous = lookup(source, contested.distinct(), keys, "left_semi", bypass_hot=True)
+    return ambiguous.select(*source.columns)
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
@@ -91,7 +93,7 @@ def plan_changes(target: DataFrame, source: DataFrame, keys: Sequence[str] = KEY
         F.when(~F.bool_and(F.equal_null(name, f"_new.{name}")), F.lit(name)) for name in values
     ]
     matches = (
-        lookup(target, incoming, keys, "inner")
+        lookup(target, incoming, keys, "inner", bypass_hot=True)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("target_rows"),
@@ -105,7 +107,7 @@ def plan_changes(target: DataFrame, source: DataFrame, keys: Sequence[str] = KEY
         .when(F.col("_changed") != "", "update")
         .otherwise("unchanged")
     )
-    return lookup(source.select(*keys), matches, keys).select(
+    return lookup(source.select(*keys), matches, keys, bypass_hot=True).select(
         *keys,
         F.zeroifnull("target_rows").alias("target_rows"),
         action.alias("action"),

@@ -3,5 +3,5 @@ SELECT response_id, load_no, run_date, ticker,
     (generate_subscripts(elements, 1) - 1)::INTEGER AS position, unnest(elements) AS element
 FROM (
     SELECT *, json_extract(CASE WHEN reason IS NULL THEN body END, '$[*]') AS elements
-    FROM ({{judged_responses}})
+    FROM ({{classified_responses}})
 )

@@ -4,14 +4,13 @@ A response is *usable* if its status is below 400 and its body is a non-empty JS
 objects. Any other response is skipped, and never stops a load.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions import payloads
 from barflow.operators.columns import compute_once
 from barflow.schema import RECORD_MEASURES, RESPONSE, SERVICE_FIELDS
+from barflow.session import built_once
 
 FIRST_ERROR_STATUS = 400
 
@@ -58,13 +57,13 @@ def explode_records(responses: DataFrame) -> DataFrame:
     return parsed.select(*carried, _each_record()).withColumns(_record_fields()).drop("_record")
 
 
-@cache
+@built_once
 def _envelope(*fields: str) -> Column:
     answered = F.when(F.col("status") < FIRST_ERROR_STATUS, F.col("body"))
     return payloads.parse_envelope(answered, fields)
 
 
-@cache
+@built_once
 def _skip_reason() -> Column:
     status, body = F.col("status"), F.col("body")
     return (
@@ -77,14 +76,14 @@ def _skip_reason() -> Column:
     )
 
 
-@cache
+@built_once
 def _each_record() -> Column:
     envelope = F.col("_envelope")
     records = F.when(payloads.holds_records(envelope), payloads.records_in(envelope))
     return F.posexplode(records).alias("position", "_record")
 
 
-@cache
+@built_once
 def _record_fields() -> dict[str, Column]:
     fields = {field.lower(): F.col("_record")[field] for field in SERVICE_FIELDS}
     return fields | {name: payloads.measure_text(fields[name]) for name in RECORD_MEASURES}

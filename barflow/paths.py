@@ -1,8 +1,12 @@
 """Paths on whichever file system Spark is set up for: local disk, HDFS or an object store."""
 
+import random
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_APPLICATION_NUMBER = str(random.SystemRandom().randrange(1, 2**31))
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` for a path."""
@@ -19,3 +23,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     """A path made absolute. The catalog would look for a relative one inside the database."""
     files, location = locate(spark, path)
     return files.makeQualified(location).toString()
+
+
+def prepare_to_append(spark: SparkSession) -> None:
+    """Keep the files that a killed application left uncommitted out of this one's appends.
+
+    Hadoop commits whatever finished tasks it finds in a job's working folder, and by default all
+    applications share that folder. A number of our own gives us another.
+    """
+    spark.conf.set("mapreduce.job.application.attempt.id", _APPLICATION_NUMBER)

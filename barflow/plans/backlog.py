@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators import cleaning
-from barflow.operators.keyed import unmatched_rows
+from barflow.operators.joins import unmatched_rows
 from barflow.plans.records import open_quarantine, quarantine_records
 from barflow.plans.store import BarStore, upsert_current, working_copy
 from barflow.schema import BAR
@@ -50,7 +50,8 @@ def load_strictly(records: DataFrame, target: str, refusals: str) -> DataFrame:
     faults = cleaning.rejected_records(records).groupBy("load_no", "reason")
     tables.write_table(faults.agg(F.count_distinct("row_id").alias("records")), refusals)
     log.info("Refused loads, if any, are listed in %s", refusals)
-    sound = unmatched_rows(records, tables.read_table(spark, refusals), ["load_no"])
+    refused = tables.read_table(spark, refusals)
+    sound = unmatched_rows(records, refused, ["load_no"], bypass_hot=True)
     table = DatedTable(spark, target, LOADED_BAR).open()
     upsert_current(table, cleaning.current_bars(cleaning.clean_records(sound)))
     return table.read()

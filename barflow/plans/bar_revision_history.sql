@@ -18,6 +18,7 @@ WITH deliveries AS (
 )
 SELECT delivered.*, version, from_load,
     lead(from_load) OVER (
-        PARTITION BY delivered.ticker, delivered.date, delivered.minute ORDER BY version) AS to_load,
+        PARTITION BY delivered.ticker, delivered.date, delivered.minute ORDER BY version
+    ) AS to_load,
     loads
 FROM versions

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators.dates import Dates, dates_of
-from barflow.operators.keyed import unmatched_rows
+from barflow.operators.joins import unmatched_rows
 from barflow.plans.intraday import extract_bars, skipped_report
 from barflow.plans.store import BarStore, upsert_current, working_copy
 from barflow.schema import KEY
@@ -35,7 +35,9 @@ _ENTRY = {"run_date": "date", "step": "string", **dict.fromkeys(_COUNTS, "bigint
 Gate = Callable[[dt.date], None]
 
 
-def load_day(saved: DataFrame, store: BarStore, run_date: dt.date, gate: Gate | None = None) -> None:
+def load_day(
+    saved: DataFrame, store: BarStore, run_date: dt.date, gate: Gate | None = None
+) -> None:
     """Load the responses of one run date, unless the ledger shows that this has been done."""
     store.open()
     tables.create_table(store.spark, _ledger_table(store), _ENTRY)

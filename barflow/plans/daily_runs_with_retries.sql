@@ -9,11 +9,12 @@ staged_keys AS (
     GROUP BY ticker, date, minute
 ), runs AS (
     SELECT run_date, count(*) AS responses, count(reason) AS skipped,
-        (SELECT count(*) FROM staged_keys WHERE run_date = judged.run_date) AS staged,
-        (SELECT count(*) FROM new_keys WHERE run_date = judged.run_date) AS inserted
-    FROM ({{judged_responses}}) AS judged
+        (SELECT count(*) FROM staged_keys WHERE run_date = classified.run_date) AS staged,
+        (SELECT count(*) FROM new_keys WHERE run_date = classified.run_date) AS inserted
+    FROM ({{classified_responses}}) AS classified
     GROUP BY run_date
 )
 SELECT *, staged - inserted AS updated,
-    (SELECT count(*) FROM minute_bars) + sum(inserted) OVER (ORDER BY run_date)::BIGINT AS table_rows
+    (SELECT count(*) FROM minute_bars) + sum(inserted) OVER (ORDER BY run_date)::BIGINT
+        AS table_rows
 FROM runs

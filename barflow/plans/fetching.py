@@ -51,7 +51,7 @@ def fetch_to_archive(
     answers = fetch_once(tickers.join(archived(), "ticker", "left_anti"), service)
     run = {"load_no": load_no, "account_id": account_id, "run_date": run_date}
     tagged = answers.withColumns({name: F.lit(run[name]).cast(RESPONSE[name]) for name in run})
-    add_to_archive(tagged.withColumn("response_id", F.xxhash64("load_no", "ticker")), archive)
+    add_to_archive(tagged.withColumn("response_id", F.xxhash64(*run, "ticker")), archive)
     return archived()
 
 
@@ -63,9 +63,11 @@ def with_recorded_answers(tickers: DataFrame, saved: DataFrame) -> DataFrame:
     return tickers.join(recorded, "ticker", "left")
 
 
-def fetch_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One request per listed ticker, answered from the saved responses, and whether it was usable."""
-    answers = with_skip_reason(fetch_once(_replayable(spark, data_dir), REPLAY_SERVICE))
+def fetch_watchlist(
+    spark: SparkSession, data_dir: str, service: PriceService = REPLAY_SERVICE
+) -> DataFrame:
+    """One request per listed ticker, by default answered from the saved responses."""
+    answers = with_skip_reason(fetch_once(_replayable(spark, data_dir), service))
     return answers.select("ticker", "status", "body", F.isnull("reason").alias("usable"))
 
 

@@ -3,12 +3,13 @@
 import datetime as dt
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barflow.operators.cleaning import clean_records
 from barflow.operators.keyed import greatest_per_key
-from barflow.schema import BAR, KEY, RECORD_ORDER, VALUES
+from barflow.schema import KEY, RECORD_ORDER, VALUES
 from barflow.scratch import materialize, scratch_database
 from barflow.sources.datasets import read_feed
 from barflow.sources.tables import read_table, write_table
@@ -32,8 +33,9 @@ def bar_versions(records: DataFrame, loads_per_span: int = LOADS_PER_SPAN) -> Da
     per_load = greatest_per_key(deliveries, [*KEY, "load_no"], ["row_id"])
     cuts = _span_cuts(records, loads_per_span)
     if cuts:
-        span = F.size(F.filter(F.lit(cuts), lambda cut: cut < F.col("load_no")))
-        versions = _join_spans(materialize(_runs(per_load.withColumn("span", span), ["span"])))
+        splits = [-math.inf, *cuts, math.inf]
+        spans = Bucketizer(splits=splits, inputCol="load_no", outputCol="span")
+        versions = _join_spans(materialize(_runs(spans.transform(per_load), ["span"])))
     else:
         versions = _runs(per_load, [])
     return versions.select(*KEY, "values.*", "version", "from_load", "to_load", "loads")
@@ -66,14 +68,14 @@ def bars_as_of(
     return known_at(read_feed(spark, data_dir), moment)
 
 
-def _span_cuts(records: DataFrame, loads_per_span: int) -> list[int]:
-    """The load numbers at which spans end; none if all loads fit into one."""
+def _span_cuts(records: DataFrame, loads_per_span: int) -> list[float]:
+    """The load numbers at which new spans begin; none if all loads fit into one."""
     loads = records.select("load_no").distinct()
     spans = math.ceil(loads.count() / loads_per_span)
     if spans <= 1:
         return []
     fractions = [span / spans for span in range(1, spans)]
-    return loads.agg(F.percentile_approx("load_no", fractions)).collect()[0][0]
+    return sorted(set(loads.approxQuantile("load_no", fractions, 0.1 / spans)))
 
 
 def _runs(per_load: DataFrame, scope: list[str]) -> DataFrame:

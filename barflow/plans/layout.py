@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barflow.operators.bars import totals
 from barflow.operators.columns import stack_tagged
+from barflow.operators.joins import salted_join
 from barflow.operators.keyed import heavy_keys
 from barflow.plans.intraday import PREVIEW_ROWS
 from barflow.plans.store import working_copy
@@ -40,16 +41,17 @@ def join_colocated(
 
     def side(name: str, role: str) -> DataFrame:
         measures = {"close_price": f"{role}_close", "volume": f"{role}_volume"}
-        return tables.read_table(spark, name).select(*KEY, *measures).withColumnsRenamed(measures)
+        rows = tables.read_table(spark, name).select(*KEY, *measures, tables.PLACE_IN_FILE)
+        return rows.toDF(*KEY, *measures.values(), "place")
 
     found = run_together(spark, partial(hot_tickers, stored), partial(hot_tickers, staged))
     hot = F.col("ticker").isin(sorted({ticker for tickers in found for ticker in tickers}))
     left, right = side(stored, "stored"), side(staged, "staged")
-    in_place = left.where(~hot).join(right.where(~hot).hint("merge"), KEY)
-    spread = left.where(hot).repartition(*KEY).join(right.where(hot).repartition(*KEY), KEY)
-    pairs = in_place.unionByName(spread).select(
-        *KEY, "stored_close", "staged_close", "stored_volume", "staged_volume"
-    )
+    columns = [*KEY, "stored_close", "staged_close", "stored_volume", "staged_volume"]
+    pairs = left.where(~hot).join(right.where(~hot).hint("merge"), KEY).select(columns)
+    if any(found):
+        spread = salted_join(left.where(hot), right.where(hot), KEY, salt="place")
+        pairs = pairs.unionByName(spread)
     # Spark uses buckets on part of the join key only while this is off, so the join runs here.
     with setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
         return materialize(pairs)
@@ -89,7 +91,7 @@ def write_table_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticker_colocated_join(
     spark: SparkSession, data_dir: str, buckets: int | None = None
 ) -> DataFrame:
-    """Stored next to staged values of each bar, from tables that keep each ticker's rows together."""
+    """Stored next to staged values of each bar, from two tables bucketed by ticker."""
     database = scratch_database(spark)
     buckets = buckets or spark.sparkContext.defaultParallelism
 

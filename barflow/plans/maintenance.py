@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from barflow.operators import cleaning
 from barflow.operators.bars import PREFERENCE, has_usable_key
 from barflow.operators.dates import dates_of, on_dates
-from barflow.operators.keyed import greatest_per_key, lookup
+from barflow.operators.joins import lookup
+from barflow.operators.keyed import greatest_per_key
 from barflow.plans.store import BarStore, working_copy
 from barflow.schema import BAR, KEY
 from barflow.scratch import materialize
@@ -52,7 +53,7 @@ def restore_open_prices(store: BarStore, records: DataFrame) -> DataFrame:
 
     repaired = F.isnotnull("true_open") & F.col("open_price").eqNullSafe(F.col("low"))
     restored = F.when(repaired, F.col("true_open")).otherwise(F.col("open_price"))
-    matched = lookup(table.read(covered), evidence, [*KEY, "low"])
+    matched = lookup(table.read(covered), evidence, [*KEY, "low"], bypass_hot=True)
     checked = matched.withColumns({"repaired": repaired, "open_price": restored})
     checked = materialize(checked.select(*BAR, "repaired"))
     changed = dates_of(checked.where("repaired"))

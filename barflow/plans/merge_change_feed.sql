@@ -1,5 +1,6 @@
 WITH staged AS MATERIALIZED (
-    SELECT *, row_number() OVER () AS id, count(*) OVER (PARTITION BY ticker, date, minute) AS copies
+    SELECT *, row_number() OVER () AS id,
+        count(*) OVER (PARTITION BY ticker, date, minute) AS copies
     FROM staged_bars
 ), compared AS (
     SELECT s.ticker, s.date, s.minute, s.copies, count(t.ticker) AS target_rows, concat_ws(',',

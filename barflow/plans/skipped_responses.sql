@@ -1,3 +1,3 @@
 SELECT response_id, load_no, ticker, run_date, status, reason
-FROM ({{judged_responses}})
+FROM ({{classified_responses}})
 WHERE reason IS NOT NULL

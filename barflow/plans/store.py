@@ -84,7 +84,7 @@ class BarStore:
 def upsert_current(table: DatedTable, bars: DataFrame, dates: Dates | None = None) -> None:
     """Merge bars with distinct, complete keys into a table. Doing so twice changes nothing.
 
-    Bars for dates that the table doesn't hold yet, the usual daily case, are simply appended.
+    Bars for dates that the table doesn't hold yet, the usual daily case, need no join.
     """
     stored = table.dates()
     if stored and dates is None:
@@ -92,13 +92,14 @@ def upsert_current(table: DatedTable, bars: DataFrame, dates: Dates | None = Non
     if stored and not stored.isdisjoint(dates):
         table.rewrite(merge.upsert(table.read(dates), bars, unique=True))
     else:
-        table.append(bars)
+        table.add_dates(bars)
 
 
 def report_conflicts(ambiguous: DataFrame, table: str) -> None:
     """Keep the rows that a merge set aside, for someone to decide which of them is right."""
     tables.append_unseen(ambiguous, table)
-    log.info("Staged rows that match ambiguously, if any, are kept in %s", table)
+    if waiting := tables.read_table(ambiguous.sparkSession, table).count():
+        log.warning("%d staged rows that match ambiguously are waiting in %s", waiting, table)
 
 
 def working_copy(spark: SparkSession, data_dir: str) -> BarStore:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barflow.analytics.rollups import DAILY_BAR, summarize_days
 from barflow.operators.dates import dates_of, ticker_days
-from barflow.operators.keyed import lookup
+from barflow.operators.joins import lookup
 from barflow.plans.store import BarStore, working_copy
 from barflow.schema import TICKER_DAY
 from barflow.scratch import scratch_database
@@ -26,7 +26,7 @@ def refresh_summary(summary: DatedTable, store: BarStore) -> None:
     """
     touched = ticker_days(store.staged())
     dates = dates_of(touched)
-    bars = lookup(store.bars.read(dates), touched, TICKER_DAY, "left_semi")
+    bars = lookup(store.bars.read(dates), touched, TICKER_DAY, "left_semi", bypass_hot=True)
     summary.replace_groups(touched, summarize_days(bars), dates)
 
 

@@ -12,8 +12,8 @@ WITH checked AS (
             THEN 'notional_mismatch' END
     ]) AS rule
     FROM (
-        SELECT *,
-            [high, low, open_price, close_price, average, volume, notional, numberoftrades] AS measures
+        SELECT *, [high, low, open_price, close_price, average, volume, notional, numberoftrades]
+            AS measures
         FROM minute_bars
     )
 )

@@ -46,8 +46,8 @@ def count_value_kinds(records: DataFrame) -> DataFrame:
         *(number_kind(F.col(name)).alias(name) for name in RECORD_MEASURES),
     )
     # Few combinations of kinds occur, so they are counted before rows are split up by measure.
-    combinations = kinds.distinct().groupBy("received_date", *RECORD_MEASURES).count()
-    by_measure = combinations.unpivot(["received_date", "count"], RECORD_MEASURES, "measure", "kind")
+    counted = kinds.distinct().groupBy("received_date", *RECORD_MEASURES).count()
+    by_measure = counted.unpivot(["received_date", "count"], RECORD_MEASURES, "measure", "kind")
     return by_measure.groupBy("received_date", "measure").agg(
         *(
             _sum_if(F.col("kind") == kind, F.col("count")).alias(name)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.times import epoch_micros
 from barflow.operators.dates import dates_of, ticker_days
-from barflow.operators.keyed import lookup
+from barflow.operators.joins import lookup
 from barflow.operators.responses import request_outcomes
 from barflow.plans.fetching import listed_tickers
 from barflow.schema import TICKER_DAY

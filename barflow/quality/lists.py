@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.analytics.corporate import current_names
-from barflow.operators.keyed import lookup
+from barflow.operators.joins import lookup
 from barflow.sources.datasets import read_dataset
 
 _SPACES = r"[\s\p{Z}]+"

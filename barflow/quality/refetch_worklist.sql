@@ -8,6 +8,6 @@ WITH expected AS (
 SELECT e.ticker, e.date, count(response_id) AS attempts,
     first(status ORDER BY load_no DESC, response_id DESC) AS last_status
 FROM (SELECT * FROM expected ANTI JOIN minute_bars USING (ticker, date)) AS e
-LEFT JOIN ({{judged_responses}}) AS r ON r.ticker = e.ticker AND r.run_date = e.date
+LEFT JOIN ({{classified_responses}}) AS r ON r.ticker = e.ticker AND r.run_date = e.date
 GROUP BY e.ticker, e.date
 HAVING count(reason) = count(response_id)

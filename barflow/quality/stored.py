@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barflow.functions.times import minute_of_day, minute_text
 from barflow.operators.bars import closes, has_usable_key, unique_bars, within_day
 from barflow.operators.columns import compute_once
+from barflow.operators.dates import with_sessions
 from barflow.operators.keyed import all_present
 from barflow.schema import BAR, KEY, MEASURES, TICKER_DAY
 from barflow.sources.datasets import read_dataset
@@ -59,14 +60,14 @@ def find_spikes(stored: DataFrame, percent: int = SPIKE_PERCENT) -> DataFrame:
     count = F.size("ranked")
     lower, upper = (F.get("ranked", (place / 2).cast("int")) for place in (count - 1, count))
     median = F.col("neighbour_median")
-    judged = ranked.select(
+    compared = ranked.select(
         *KEY,
         "close_price",
         ((lower + upper) / 2).cast("decimal(11,4)").alias("neighbour_median"),
         count.alias("neighbours"),
     )
     far = F.abs(F.col("close_price") - median) * 100 > median * percent
-    return judged.where((F.col("neighbours") >= MIN_NEIGHBOURS) & far)
+    return compared.where((F.col("neighbours") >= MIN_NEIGHBOURS) & far)
 
 
 def find_gaps(
@@ -77,7 +78,7 @@ def find_gaps(
     covered = (
         stored.where(has_usable_key())
         .select(*TICKER_DAY, minute_of_day().alias("at"))
-        .join(calendar, "date")
+        .transform(with_sessions, calendar)
         .where((minute >= F.col("open_minute")) & (minute < F.col("close_minute")))
         .groupBy(*TICKER_DAY, "open_minute", "close_minute")
         .agg(F.sort_array(F.collect_set("at")).alias("covered"))
@@ -102,7 +103,7 @@ def find_overwritten_opens(stored: DataFrame, min_bars: int = MIN_TELLING_BARS)
     """The ticker-days on which every bar with a price range opens at its low.
 
     That is the mark of the faulty update which copied lows into open prices. It shows without the
-    feed, and so also finds the days that are too old to be repaired from it and need fetching again.
+    feed, and so also finds the days that are too old to be repaired from it.
     """
     bars = unique_bars(stored, "high", "low", "open_price")
     low, open_price = F.col("low"), F.col("open_price")

@@ -1,6 +1,6 @@
 WITH days AS (
     SELECT ticker, run_date, count(*) AS requests, count(reason) = count(*) AS failed
-    FROM ({{judged_responses}})
+    FROM ({{classified_responses}})
     GROUP BY ticker, run_date
 ), runs AS (
     SELECT *, max(run_date) OVER (PARTITION BY ticker) AS latest,

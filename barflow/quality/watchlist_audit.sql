@@ -10,7 +10,8 @@ WITH actions AS (
     FROM watchlists
     GROUP BY list_id, ticker
 ), checked AS (SELECT * FROM entries LEFT JOIN known USING (tidy))
-SELECT list_id, ticker, 'misspelled' AS problem, tidy AS suggestion FROM checked WHERE tidy <> ticker
+SELECT list_id, ticker, 'misspelled' AS problem, tidy AS suggestion
+FROM checked WHERE tidy <> ticker
 UNION ALL
 SELECT list_id, ticker, 'renamed', current_ticker FROM checked WHERE current_ticker <> tidy
 UNION ALL
@@ -18,4 +19,5 @@ SELECT list_id, ticker, 'blank', NULL FROM checked WHERE tidy IS NULL
 UNION ALL
 SELECT list_id, ticker, 'repeated', NULL FROM checked WHERE times > 1
 UNION ALL
-SELECT list_id, ticker, 'unknown', NULL FROM checked WHERE tidy IS NOT NULL AND current_ticker IS NULL
+SELECT list_id, ticker, 'unknown', NULL
+FROM checked WHERE tidy IS NOT NULL AND current_ticker IS NULL

@@ -4,8 +4,9 @@ import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache, wraps
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import SparkContext, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
@@ -56,6 +57,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes for rows. For a plain scan it is that of the files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks after a shuffle.
+
+    Given to ``repartition``, it stops Spark from packing partitions together that are small in
+    bytes but much work.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out the rows of a scan that has far fewer splits than there are cores.
 
@@ -75,6 +90,15 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [future.result() for future in futures]
 
 
+def built_once(build: Callable) -> Callable:
+    """Remember the expressions that a function builds, for as long as the Spark context lives.
+
+    A large expression takes hundreds of calls into the JVM, and a stream needs it for every batch.
+    """
+    remembered = cache(lambda context, *args: build(*args))
+    return wraps(build)(lambda *args: remembered(SparkContext.getOrCreate(), *args))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need no installed package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

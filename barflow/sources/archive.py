@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from barflow.operators.dates import Dates, dates_of, on_dates
 from barflow.operators.responses import distinct_responses
-from barflow.paths import exists
+from barflow.paths import exists, prepare_to_append
 from barflow.schema import RESPONSE, ddl
 
 # Spark's default format would cut timestamps to milliseconds.
 _FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _READING = _FORMAT | {"mode": "FAILFAST"}
+# Spark puts the column that names the subfolders last.
+_ON_DISK = ddl(dict(sorted(RESPONSE.items(), key=lambda column: column[0] == "run_date")))
 
 
 def add_to_archive(responses: DataFrame, folder: str) -> None:
@@ -25,6 +27,7 @@ def add_to_archive(responses: DataFrame, folder: str) -> None:
     if exists(spark, folder):
         archived = read_archive(spark, folder, dates_of(responses, "run_date"))
         fresh = fresh.join(archived, "response_id", "left_anti")
+    prepare_to_append(spark)
     fresh.write.options(**_FORMAT).partitionBy("run_date").json(folder, mode="append")
 
 
@@ -33,11 +36,11 @@ def read_archive(spark: SparkSession, folder: str, run_dates: Dates | None = Non
     if not exists(spark, folder):
         nulls = (F.lit(None).cast(sql_type).alias(name) for name, sql_type in RESPONSE.items())
         return spark.range(0).select(*nulls)
-    rows = spark.read.schema(ddl(RESPONSE)).options(**_READING).json(folder).select(*RESPONSE)
+    rows = spark.read.schema(_ON_DISK).options(**_READING).json(folder).select(*RESPONSE)
     return rows if run_dates is None else rows.where(on_dates(run_dates, "run_date"))
 
 
 def stream_archive(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """The archived responses as a stream, which goes on with those added later."""
-    reader = spark.readStream.schema(ddl(RESPONSE)).options(**_READING)
+    reader = spark.readStream.schema(_ON_DISK).options(**_READING)
     return reader.option("maxFilesPerTrigger", files_per_batch).json(folder).select(*RESPONSE)

@@ -42,8 +42,10 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_dataset(spark: SparkSession, data_dir: str, name: str, database: str) -> str:
     """Make a dataset known as a table, without copying it, and return the table's name."""
     table = f"{database}.{name}"
-    statement = f"CREATE TABLE {quoted(table)} ({ddl(DATASETS[name])}) USING parquet LOCATION {{at}}"
-    spark.sql(statement, at=qualified(spark, f"{data_dir}/{name}.parquet"))
+    spark.sql(
+        f"CREATE TABLE {quoted(table)} ({ddl(DATASETS[name])}) USING parquet LOCATION {{path}}",
+        path=qualified(spark, f"{data_dir}/{name}.parquet"),
+    )
     return table
 
 

@@ -21,15 +21,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators.dates import Dates, dates_of, on_dates
-from barflow.operators.keyed import unmatched_rows, unseen_rows
+from barflow.operators.joins import unmatched_rows, unseen_rows
+from barflow.paths import prepare_to_append
 from barflow.schema import BAR, Schema
 from barflow.scratch import WorkFolder
-from barflow.session import cached
+from barflow.session import cached, estimated_bytes
 from barflow.sources import tables
 from barflow.sources.tables import quoted
 
 BATCH_PROPERTY = "barflow.batch"
 
+# A rewrite aims at files of this size, but a small one may make a few small files in parallel.
+_FILE_BYTES = 64 << 20
+_SMALL_FILE_BYTES = 512 << 10
+_SMALL_FILES = 8
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _OVERWRITE_MODE = "partitionOverwriteMode"
 
@@ -72,7 +78,17 @@ class DatedTable:
         return tables.get_property(self.spark, self.name, BATCH_PROPERTY)
 
     def append(self, rows: DataFrame) -> None:
-        self._insert(rows, overwrite=False)
+        """Add rows. After a stop, any part of them may have arrived."""
+        prepare_to_append(rows.sparkSession)
+        self._insert(self._in_ranges(rows), overwrite=False)
+
+    def add_dates(self, rows: DataFrame) -> None:
+        """Add rows whose dates the table doesn't hold. With nothing to lose, one write will do.
+
+        It is an overwrite, because a stopped attempt may have left files that aren't listed yet.
+        """
+        self._check_layout()
+        self._insert(self._in_ranges(rows), overwrite=True)
 
     def append_unseen(
         self, rows: DataFrame, identity: Sequence[str], dates: Dates | None = None
@@ -86,9 +102,11 @@ class DatedTable:
             with cached(rows):
                 self.append_unseen(rows, identity, dates_of(rows, self.date_column))
         elif stored and not stored.isdisjoint(dates):
+            # Listing the new dates first brings any files of a stopped attempt into view.
+            self._alter_dates("ADD IF NOT EXISTS", set(dates) - stored)
             self.append(unseen_rows(rows, self.read(dates), identity))
         else:
-            self.append(rows)
+            self.add_dates(rows)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame, dates: Dates) -> None:
         """Let ``rows`` take the place of the stored rows that match a row of ``groups``.
@@ -99,7 +117,7 @@ class DatedTable:
             others = unmatched_rows(self.read(dates), groups, groups.columns)
             self.rewrite(others.unionByName(rows.select(*self.schema)), may_empty=dates)
         else:
-            self.append(rows)
+            self.add_dates(rows)
 
     def rewrite(self, rows: DataFrame, may_empty: Dates = (), batch_id: str = "") -> None:
         """Make ``rows``, which may be derived from the table, the whole content of their dates.
@@ -122,32 +140,44 @@ class DatedTable:
     def _pending(self) -> str:
         return f"{self.name}_pending"
 
+    @property
+    def _sort_key(self) -> list[str]:
+        return [self.date_column, *self.order]
+
     def _publish_pending(self) -> None:
         notes = tables.describe_table(self.spark, self._pending)["storage_properties"]
         rows = self.spark.table(quoted(self._pending))
-        self._insert(rows, overwrite=True)
-        may_empty = {text and dt.date.fromisoformat(text) for text in json.loads(notes["may_empty"])}
-        if may_empty:
-            for date in may_empty - dates_of(rows, self.date_column):
-                self._drop_date(date)
+        self._insert(self._in_file_sized_ranges(rows), overwrite=True)
+        listed = json.loads(notes["may_empty"])
+        if listed:
+            may_empty = {text and dt.date.fromisoformat(text) for text in listed}
+            self._alter_dates("DROP IF EXISTS", may_empty - dates_of(rows, self.date_column))
         if notes.get("batch_id"):
             tables.set_property(self.spark, self.name, BATCH_PROPERTY, notes["batch_id"])
         self.spark.sql(f"DROP TABLE {quoted(self._pending)}")
 
-    def _drop_date(self, date: dt.date | None) -> None:
-        partition = f"`{self.date_column}` = " + ("null" if date is None else f"'{date}'")
-        self.spark.sql(f"ALTER TABLE {quoted(self.name)} DROP IF EXISTS PARTITION ({partition})")
+    def _alter_dates(self, action: str, dates: Dates) -> None:
+        for date in dates:
+            partition = f"`{self.date_column}` = " + ("null" if date is None else f"'{date}'")
+            self.spark.sql(f"ALTER TABLE {quoted(self.name)} {action} PARTITION ({partition})")
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        """Write rows in order, so that each file covers a narrow range of one date.
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        """Cut rows into ranges of equal length, so that a large date is shared among many tasks.
 
-        Tasks get ranges with equal numbers of rows. A large date is thus shared among many, and so
-        are the copies of one row, which are told apart by the partition that they come from.
+        Copies of one row are told apart by the partition that they come from.
         """
-        order = [self.date_column, *self.order]
-        aligned = tables.in_table_order(rows.select(*self.schema), self.name)
-        ranged = aligned.repartitionByRange(*order, F.spark_partition_id())
-        ranged.sortWithinPartitions(*order).write.insertInto(quoted(self.name), overwrite)
+        return rows.select(*self.schema).repartitionByRange(*self._sort_key, F.spark_partition_id())
+
+    def _in_file_sized_ranges(self, saved: DataFrame) -> DataFrame:
+        """The same for the rows of a Parquet table, whose size tells how many files they make."""
+        size = estimated_bytes(saved)
+        tasks = 1 + max(size // _FILE_BYTES, min(size // _SMALL_FILE_BYTES, _SMALL_FILES - 1))
+        placed = saved.withColumn("_place", F.col(tables.PLACE_IN_FILE))
+        return placed.repartitionByRange(tasks, *self._sort_key, "_place").drop("_place")
+
+    def _insert(self, ranges: DataFrame, overwrite: bool) -> None:
+        ordered = tables.in_table_order(ranges, self.name).sortWithinPartitions(*self._sort_key)
+        ordered.write.insertInto(quoted(self.name), overwrite)
 
     def _check_layout(self) -> None:
         """Refuse a table made elsewhere on which an overwrite would wipe out all other dates."""

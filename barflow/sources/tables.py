@@ -6,11 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.operators.keyed import unseen_rows
+from barflow.operators.joins import unseen_rows
+from barflow.paths import prepare_to_append
 from barflow.schema import Schema, ddl
 
 WRITE_MODES = ("replace", "append", "fail", "truncate")
 
+# A hidden column of Parquet tables. It tells identical rows apart the same way on every read.
+PLACE_IN_FILE = "_metadata.row_index"
+
 
 class TableExistsError(RuntimeError):
     """A write in mode ``fail`` met an existing table."""
@@ -61,12 +65,15 @@ def write_table(rows: DataFrame, name: str, mode: str = "replace") -> None:
     spark = rows.sparkSession
     exists = table_exists(spark, name)
     check_write_mode(mode, name, exists)
-    if not exists or mode == "replace":
-        rows.write.saveAsTable(quoted(name), "parquet", "overwrite" if exists else "errorifexists")
+    if not exists:
+        create_table(spark, name, dict(rows.dtypes))
+    elif mode == "replace":
+        rows.write.saveAsTable(quoted(name), "parquet", "overwrite")
         return
     aligned = in_table_order(rows, name)
     if mode == "truncate":
         truncate_table(spark, name)
+    prepare_to_append(spark)
     aligned.write.insertInto(quoted(name))
 
 
@@ -85,10 +92,10 @@ def write_bucketed(
 ) -> None:
     """Create a table that keeps the rows of each key in one of ``buckets`` sorted buckets.
 
-    A bucket is normally written by one task as one file. An oversized one is shared among several.
+    Tasks write ranges with equal numbers of rows, so an oversized bucket is shared among several.
     """
-    placed = rows.withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets)))
-    writer = placed.hint("rebalance", "_bucket").drop("_bucket").write
+    bucket = F.pmod(F.hash(key), F.lit(buckets))
+    writer = rows.repartitionByRange(bucket, *order, F.spark_partition_id()).write
     writer.bucketBy(buckets, key).sortBy(*order).saveAsTable(quoted(name), "parquet")
 
 

@@ -1,6 +1,6 @@
 """A small data folder that is far dirtier than any real one.
 
-Everything here, including the corrupted numbers, dates and response bodies, is made up for the tests.
+All of it, the corrupted numbers, dates and response bodies included, is made up for the tests.
 """
 
 import datetime as dt
@@ -22,6 +22,7 @@ DATES = [
     dt.date(2024, 2, 29),
     dt.date(2024, 3, 10),
 ]
+SESSIONS = [(570, 960), (0, 1440), (570, 780), (600, 600)]
 FEED_DATES = [*DATES[-3:], dt.date(2024, 3, 11)]
 NUMBERS = [
     *("0", "-0", "0.0", "0e7", ".5", "5.", "+7", " 8 ", "-1", "0.0004", "0.5005", "-0.5005"),
@@ -31,14 +32,16 @@ NUMBERS = [
 UNSTORABLE = ["inf", " -Infinity ", "+INF", "1e21", "99999999999999999999"]
 FEED_MINUTES = [None, "24:00", "9:60", "0930", "09:30:00", "9:5", "0:0", "23:59", " 9:30", "9:30\n"]
 BAD_DATES = [None, "2024-02-30", "2024-2-29", "2024-02-29x", "2024-02-29T", "2024-02-29 \n", ""]
+EXTRA_FIELDS = [{}, {}, {"Volume": 7}, {"low": 0.5005}, {"venue": {"close": 1}, "tags": ['"']}]
 BAD_BODIES = [
     *(None, "", " ", "[]", " [ ]\n", "{}", "null", "1", '"text"', "[null]", "[{},1]", "[[{}]]"),
-    *('{"error":"x"}', '[{"date":', "[{}] trailing", "[{}],[{}]", "[{'a':1}]", "<html>é\r\n</html>"),
+    *('{"error":"x"}', '[{"date":', "[{}] trailing", "[{}],[{}]", "[{'a':1}]"),
+    "<html>é\r\n</html>",
 ]
 
 
-def awkward_datasets():
-    rng = random.Random(7)
+def awkward_datasets(seed=7):
+    rng = random.Random(seed)
     stored = _stored_rows(rng)
     return {
         "watchlists": [
@@ -54,7 +57,7 @@ def awkward_datasets():
         "corporate_actions": _actions(rng),
         "trading_days": [
             {"date": date, "open_minute": first, "close_minute": end}
-            for date, (first, end) in zip(DATES[1:], [(570, 960), (0, 1440), (570, 780), (600, 600)])
+            for date, (first, end) in zip(DATES[1:], SESSIONS)
         ],
     }
 
@@ -71,7 +74,8 @@ def _stored_rows(rng):
                 low, volume = round(price - 1, 3), rng.randint(1, 900)
                 prices = {"high": round(price + 1, 3), "low": low}
                 prices["open_price"] = low if overwritten else round(price + rng.uniform(-1, 1), 3)
-                activity = {"volume": volume, "notional": round(price * volume), "numberoftrades": 3}
+                notional = round(price * volume)
+                activity = {"volume": volume, "notional": notional, "numberoftrades": 3}
                 rows.append(bar(ticker, date, clock(at), round(price, 3), **prices, **activity))
     rows += [_damaged(rng, row) for row in rng.choices(rows, k=500)]
     largest = {"volume": "9" * 14, "notional": "9" * 19, "numberoftrades": "9" * 14}
@@ -99,8 +103,11 @@ def _staged_rows(rng, stored):
 
 
 def _dirty_fields(rng):
-    fields = {"date": str(rng.choice(FEED_DATES)), "minute": f"{rng.choice([9, 10])}:{rng.randint(0, 20)}"}
-    fields |= {"value": rng.choice(["1", "1", "2", "0", None])}
+    fields = {
+        "date": str(rng.choice(FEED_DATES)),
+        "minute": f"{rng.choice([9, 10])}:{rng.randint(0, 20)}",
+        "value": rng.choice(["1", "1", "2", "0", None]),
+    }
     if rng.random() < 0.05:
         fields["volume"] = "40"
     for name in rng.sample(RECORD_MEASURES, rng.choice([0, 0, 0, 1, 8])):
@@ -126,7 +133,8 @@ def _raw_records(rng, stored):
         load_no = rng.randint(1, 30) * 7
         fields = _dirty_fields(rng) | {"ticker": rng.choice([INDEX, INDEX, *FOLLOWERS])}
         if load_no % 3 == 0 and rng.random() < 0.3:
-            fields |= rng.choice([_fault(rng), _fault(rng), {"ticker": rng.choice([None, "X" * 11])}])
+            faults = [_fault(rng), _fault(rng), {"ticker": rng.choice([None, "X" * 11])}]
+            fields |= rng.choice(faults)
         late = dt.timedelta(days=rng.randint(-2, 2), microseconds=rng.randint(-1, 1))
         rows.append(record(row_id, load_no, received_at=dt.datetime(2024, 2, 28) + late, **fields))
     for row in rng.sample([row for row in stored[:1500] if None not in row.values()], 300):
@@ -144,7 +152,7 @@ def _responses(rng):
     for response_id in range(160):
         elements = [
             element(**_dirty_fields(rng) | (_fault(rng) if rng.random() < 0.1 else {}))
-            | rng.choice([{}, {}, {"Volume": 7}, {"low": 0.5005}, {"venue": {"close": 1}, "tags": ['"']}])
+            | rng.choice(EXTRA_FIELDS)
             for _ in range(rng.randint(1, 12))
         ]
         elements += rng.choice([[], [], [{}], [{"minute": 930, "high": True, "a:1": -1.5e-7}]])
@@ -167,7 +175,8 @@ def _responses(rng):
 
 def _legacy_rows(rng):
     numbers = [None, float("nan"), 0.0, -0.0, 0.5005, 1.0, 1.0, 1.0, 2.675, 1e-9, 1e7, float("inf")]
-    dates = ["20240216", "20240216", "20240217", "20240217", "20240230", "2024-02-16", "240216", None]
+    dates = ["20240216", "20240216", "20240217", "20240217"]
+    dates += ["20240230", "2024-02-16", "240216", None]
     rows = []
     for _ in range(600):
         row = dict.fromkeys(RECORD_MEASURES, rng.choice([1.0, 1.0, 0.0, float("nan")]))

@@ -103,7 +103,8 @@ def run_sql(data_dir, sql):
     with duckdb.connect() as connection:
         for name in DATASETS:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -124,7 +125,9 @@ def assert_same_table(actual, expected):
         assert got == wanted, (got, wanted)
     for name in doubles:
         assert actual[name].is_null().equals(expected[name].is_null()), f"nulls in {name}"
-        np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-11, err_msg=name)
+        np.testing.assert_allclose(
+            actual[name], expected[name], rtol=1e-9, atol=1e-11, err_msg=name
+        )
 
 
 def bag(rows, columns=BAR):
@@ -133,10 +136,14 @@ def bag(rows, columns=BAR):
     return Counter(tuple(row[name] for name in columns) for row in rows)
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def final_plan(rows):
-    """The plan that Spark ended up running for a DataFrame."""
+    """The plan that Spark ends up running, after adapting it to the data."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return plan_of(rows)
 
 
 @contextmanager

@@ -33,7 +33,7 @@ def barflow(line):
 
 
 def test_a_run_fills_table_warehouse_and_an_archive_that_can_be_loaded_again(
-    spark, database, tmp_path, monkeypatch, capsys
+    spark, database, tmp_path, monkeypatch, capsys, caplog
 ):
     warehouse, archive = Warehouse.embedded(spark), f"--archive {tmp_path}/archive"
     monkeypatch.setenv(cli.JDBC_URL_VARIABLE, warehouse.url)
@@ -42,6 +42,7 @@ def test_a_run_fills_table_warehouse_and_an_archive_that_can_be_loaded_again(
         "--warehouse-table bars --retry-delay 0"
     )
     assert "09:30:00" in capsys.readouterr().out
+    assert "skipped 1 tickers: http_error" in caplog.text
     barflow(f"replay --table {database}.replayed {archive} --retry-delay 0")
     barflow(f"follow --table {database}.followed {archive} --checkpoint {tmp_path}/progress")
     for name in ("live", "replayed", "followed"):

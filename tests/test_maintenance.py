@@ -21,7 +21,7 @@ from tests.support import (
 )
 
 
-@pytest.mark.parametrize("method", ["rewrite", "_insert", "_drop_date"])
+@pytest.mark.parametrize("method", ["rewrite", "_insert", "_alter_dates"])
 def test_a_stop_while_removing_duplicates_loses_nothing(spark, store, method):
     kept = [bar(value=1, volume=9), bar(date=NEXT_DAY)]
     keyless = [bar(date=None), bar(date=None), bar(minute="9:30")]

@@ -119,6 +119,13 @@ def test_there_are_as_many_clusters_as_shapes_allow(spark, shapes):
     assert {row.distance for row in result} == {0}
 
 
+def test_fewer_tickers_than_clusters_each_get_their_own(spark):
+    rows = [bar(ticker, minute=clock(at)) for ticker in "AB" for at in range(570, 960, 30)]
+    rows.append(bar("B", minute=clock(571)))
+    result = clusters.cluster_shapes(clusters.volume_shapes(frame(spark, rows))).collect()
+    assert sorted((row.cluster, row.distance) for row in result) == [(0, 0), (1, 0)]
+
+
 def test_clusters_that_k_means_leaves_empty_are_filled(spark):
     rows = [bar(f"T{slot}", minute=clock(570 + 30 * slot)) for slot in range(6)]
 

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from barflow.analytics import comovement, risk
-from barflow.operators import cleaning, merge
+from barflow.operators import cleaning
 from barflow.operators.bars import half_hour_volumes
+from barflow.operators.joins import lookup
 from barflow.operators.responses import explode_records
 from barflow.plans import layout
 from barflow.queries import QUERIES
@@ -17,7 +18,16 @@ from barflow.schema import KEY
 from barflow.session import setting, spread
 from barflow.sources import tables
 from barflow.sources.datasets import read_dataset
-from tests.support import DAY, NEXT_DAY, assert_same_table, bar, final_plan, frame, stated_result
+from tests.support import (
+    DAY,
+    NEXT_DAY,
+    assert_same_table,
+    bar,
+    final_plan,
+    frame,
+    plan_of,
+    stated_result,
+)
 
 
 @pytest.fixture
@@ -50,13 +60,43 @@ def test_only_an_input_with_few_splits_is_spread(spark):
     assert spread(wide.coalesce(1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_a_merge_splits_a_key_that_holds_a_third_of_either_side(spark):
+@pytest.fixture
+def skewed(spark):
+    """Rows of which a third share one key."""
     ids = spark.range(90_000, numPartitions=8)
-    rows = ids.selectExpr("if(id % 3 = 0, 0, id) AS k", "hash(id) AS v")
-    merged = merge.upsert(rows, rows.withColumn("k", F.col("k") + 3), ["k"])
-    plan = final_plan(merged.groupBy("k").agg(F.max("v")))
-    assert len(re.findall(r"Join\(skew=true\).*Left(Outer|Anti)", plan)) == 2
+    return ids.selectExpr("if(id % 3 = 0, 0, id) AS k", "hash(id) AS v")
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_spark_can_split_a_lookup_between_two_aggregates(skewed):
+    joined = lookup(skewed, skewed.groupBy("k").count(), ["k"])
+    assert "Join(skew=true)" in final_plan(joined.groupBy("k").agg(F.max("v"), F.max("count")))
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("first_key", [0, 1])
+def test_hot_keys_bypass_the_shuffle_without_changing_the_result(spark, skewed, how, first_key):
+    per_key = spark.range(first_key, 500).selectExpr("int(id) AS k", "id + 1 AS w")
+    joined = lookup(skewed, per_key, ["k"], how, bypass_hot=True)
+    assert re.findall(r"\w+Join", plan_of(joined)) == ["SortMergeJoin", "BroadcastHashJoin"]
+    assert_same_table(joined.toArrow(), skewed.join(per_key, "k", how).toArrow())
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "all_or_nothing_loads",
+        "intraday_etl",
+        "merge_change_feed",
+        "repair_open_prices",
+        "split_adjusted_bars",
+        "staged_upsert",
+    ],
+)
+def test_results_hold_when_planned_for_large_input(spark, awkward_dir, name):
+    assert_same_table(QUERIES[name](spark, awkward_dir).toArrow(), stated_result(awkward_dir, name))
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -112,11 +152,9 @@ def test_movers_are_cut_down_before_a_date_is_gathered(spark, sample_dir):
         "exponential_averages",
         "filled_minute_grid",
         "fit_volatility_models",
-        "merge_change_feed",
         "quota_breaches",
         "refetch_worklist",
         "rolling_price_bands",
-        "split_adjusted_bars",
     ],
 )
 def test_no_step_needs_one_task_a_broadcast_or_a_cross_join(spark, awkward_dir, name):

@@ -1,5 +1,7 @@
 """Catalog tables: write modes, layout, and rewrites that survive a stop."""
 
+import datetime as dt
+from functools import partial
 from unittest import mock
 from urllib.parse import urlparse
 
@@ -9,7 +11,8 @@ from pyspark.sql import functions as F
 
 from barflow import scratch
 from barflow.plans.layout import preview_table
-from barflow.schema import BAR
+from barflow.plans.store import upsert_current
+from barflow.schema import BAR, KEY
 from barflow.session import setting
 from barflow.sources import tables
 from barflow.sources.datasets import read_dataset
@@ -19,6 +22,9 @@ from tests.support import DAY, NEXT_DAY, bag, bar, clock, frame, stopped_at, wri
 OLD = [bar(value=1), bar(date=NEXT_DAY, value=2), bar(date=None, value=3)]
 NEW = [bar(value=4)]
 
+# Where Hadoop keeps the output of a finished task until its job commits.
+FINISHED_TASK = "_temporary/0/task_202402260000_0001_m_000000"
+
 
 @pytest.fixture
 def dated(spark, database):
@@ -107,6 +113,37 @@ def test_a_date_lost_in_mid_overwrite_is_restored_on_opening(spark, dated):
     assert bag(DatedTable(spark, dated.name).open().read()) == bag(OLD[:2] + NEW)
 
 
+def leave_behind(spark, table, folder, rows):
+    """Put files where an application that was killed while writing these rows would leave them."""
+    location = tables.describe_table(spark, table)["location"]
+    rows.write.parquet(f"{location}/{folder}")
+
+
+@pytest.mark.parametrize("folder", ["", f"{FINISHED_TASK}/"])
+@pytest.mark.parametrize("stored", [[], OLD[:1]])
+@pytest.mark.parametrize("write", [upsert_current, partial(DatedTable.append_unseen, identity=KEY)])
+def test_files_of_a_killed_write_double_no_rows(spark, store, folder, stored, write):
+    store.bars.append(frame(spark, stored))
+    leftover = frame(spark, OLD[1:2]).drop("date")
+    leave_behind(spark, store.bars.name, f"{folder}date={NEXT_DAY}", leftover)
+    write(store.bars.open(), frame(spark, OLD[:2]))
+    assert bag(store.bars.read()) == bag(OLD[:2])
+
+
+def test_files_of_a_killed_write_stay_out_of_a_plain_table(spark, store):
+    leave_behind(spark, store.staging, FINISHED_TASK, frame(spark, OLD))
+    tables.append_unseen(frame(spark, OLD), store.staging)
+    assert bag(tables.read_table(spark, store.staging)) == bag(OLD)
+
+
+def test_any_calendar_date_can_be_rewritten(spark, store):
+    dates = [dt.date.min, dt.date(1582, 10, 10), dt.date.max]
+    for value in (1, 2):
+        rows = [bar(date=date, value=value) for date in dates]
+        upsert_current(store.bars, frame(spark, [*rows, bar(f"T{value}", dates[1])]))
+    assert bag(store.bars.read()) == bag([*rows, bar("T1", dates[1]), bar("T2", dates[1])])
+
+
 def test_a_foreign_table_is_rewritten_only_once_that_is_safe(spark, database):
     flat, foreign = DatedTable(spark, f"{database}.flat"), DatedTable(spark, f"{database}.foreign")
     frame(spark, OLD).write.saveAsTable(flat.name)
