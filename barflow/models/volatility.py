@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.operators.bars import closes, log_return
+from barflow.operators.keyed import all_present
 from barflow.session import ship_with_tasks
 from barflow.sources.datasets import read_dataset
 
@@ -37,8 +38,10 @@ def fit_garch(stored: DataFrame, steps: int = GRID_STEPS) -> DataFrame:
     square = (F.col("move") * F.col("move")).alias("square")
     squares = F.sort_array(F.collect_list(F.struct("date", "minute", square)))["square"]
     months = (
-        moves.where(F.isnotnull("move"))
-        .groupBy("ticker", F.trunc("date", "month").alias("month"))
+        moves.withColumn("month", F.trunc("date", "month"))
+        # Left to the join below, the month would be tested on one side only: no shared shuffle.
+        .where(all_present(["move", "month"]))
+        .groupBy(*_MONTH)
         .agg(squares.alias("squares"))
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barflow.functions.times import epoch_micros
 from barflow.operators.dates import dates_of, ticker_days
 from barflow.operators.joins import lookup
+from barflow.operators.keyed import all_present
 from barflow.operators.responses import request_outcomes
 from barflow.plans.fetching import listed_tickers
 from barflow.schema import TICKER_DAY
@@ -22,8 +23,9 @@ def requests_over_quota(responses: DataFrame, quota: int = QUOTA_PER_SECOND) ->
     each instant is entered under its own clock second and the next, and running sums within one
     second do the counting. A busy account never ends up in a single task.
     """
-    requests = responses.select("response_id", "account_id", "fetched_at", "status").distinct()
     instant = ["account_id", "fetched_at"]
+    timed = responses.where(all_present(instant))
+    requests = timed.select("response_id", *instant, "status").distinct()
     micros = epoch_micros(F.col("fetched_at"))
     offset = F.pmod(micros, F.lit(_MICROS))
     entries = (

@@ -145,7 +145,9 @@ class DatedTable:
         return [self.date_column, *self.order]
 
     def _publish_pending(self) -> None:
-        notes = tables.describe_table(self.spark, self._pending)["storage_properties"]
+        notes = tables.describe_table(self.spark, self._pending).get("storage_properties", {})
+        if "may_empty" not in notes:
+            raise ValueError(f"Rewrites of {self.name} need the name {self._pending}; it is taken")
         rows = self.spark.table(quoted(self._pending))
         self._insert(self._in_file_sized_ranges(rows), overwrite=True)
         listed = json.loads(notes["may_empty"])

@@ -1,5 +1,7 @@
 """Every query against the plain SQL statement of its result, and on input without any rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from barflow.equivalents import has_equivalent_sql
@@ -7,16 +9,33 @@ from barflow.queries import QUERIES
 from tests.support import assert_same_table, stated_result
 
 
-@pytest.mark.parametrize("name", list(filter(has_equivalent_sql, QUERIES)))
-def test_query_gives_the_stated_result(spark, data_dir, name):
-    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), stated_result(data_dir, name))
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected queries' results. Small inputs leave cores idle, so several run at once."""
+
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    tests = [item for item in request.session.items if item.path == request.path]
+    cases = [(test.callspec.params["name"], test.callspec.params["folder"]) for test in tests]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, folder): pool.submit(run, name, request.getfixturevalue(folder))
+        for name, folder in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", list(filter(has_equivalent_sql, QUERIES)))
-def test_awkward_data_gives_the_query_work(awkward_dir, name):
-    assert stated_result(awkward_dir, name).num_rows > 0
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_query_gives_the_stated_result(request, results, name, folder):
+    expected = stated_result(request.getfixturevalue(folder), name)
+    assert_same_table(results[name, folder].result(), expected)
+    if folder == "awkward_dir":
+        assert expected.num_rows > 0, "the awkward data should give every query some work"
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_without_input_gives_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("folder", ["empty_dir"])
+def test_query_without_input_gives_no_rows(results, name, folder):
+    assert results[name, folder].result().num_rows == 0

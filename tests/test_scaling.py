@@ -140,6 +140,21 @@ def test_cutting_lists_into_tiles_loses_no_pair(spark, awkward_dir):
     assert_same_table(pairs.toArrow(), stated_result(awkward_dir, "watchlist_correlations"))
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "exponential_averages",
+        "fit_volatility_models",
+        "load_audit",
+        "quota_breaches",
+        "rolling_price_bands",
+    ],
+)
+def test_the_input_is_scanned_once(spark, awkward_dir, name):
+    assert final_plan(QUERIES[name](spark, awkward_dir)).count("FileScan") == 1
+
+
 def test_movers_are_cut_down_before_a_date_is_gathered(spark, sample_dir):
     plan = final_plan(QUERIES["top_movers"](spark, sample_dir))
     assert re.search("WindowGroupLimit .*Partial", plan)
@@ -150,7 +165,6 @@ def test_movers_are_cut_down_before_a_date_is_gathered(spark, sample_dir):
     "name",
     [
         "exponential_averages",
-        "filled_minute_grid",
         "fit_volatility_models",
         "quota_breaches",
         "refetch_worklist",
@@ -160,3 +174,11 @@ def test_movers_are_cut_down_before_a_date_is_gathered(spark, sample_dir):
 def test_no_step_needs_one_task_a_broadcast_or_a_cross_join(spark, awkward_dir, name):
     plan = final_plan(QUERIES[name](spark, awkward_dir))
     assert not re.search("SinglePartition|Broadcast|Cartesian|BatchEvalPython", plan)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", ["filled_minute_grid", "session_gaps"])
+def test_session_queries_broadcast_the_calendar_and_nothing_else(spark, awkward_dir, name):
+    plan = final_plan(QUERIES[name](spark, awkward_dir))
+    assert not re.search("SinglePartition|NestedLoop|Cartesian|BatchEvalPython", plan)
+    assert re.findall(r"BroadcastExchange.*?(\w+)\.parquet", plan, re.DOTALL) == ["trading_days"]

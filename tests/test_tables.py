@@ -144,6 +144,13 @@ def test_any_calendar_date_can_be_rewritten(spark, store):
     assert bag(store.bars.read()) == bag([*rows, bar("T1", dates[1]), bar("T2", dates[1])])
 
 
+def test_someone_elses_table_is_never_taken_for_a_pending_rewrite(spark, dated):
+    tables.write_table(frame(spark, NEW), f"{dated.name}_pending")
+    with pytest.raises(ValueError, match="is taken"):
+        dated.open()
+    assert bag(dated.read()) == bag(OLD)
+
+
 def test_a_foreign_table_is_rewritten_only_once_that_is_safe(spark, database):
     flat, foreign = DatedTable(spark, f"{database}.flat"), DatedTable(spark, f"{database}.foreign")
     frame(spark, OLD).write.saveAsTable(flat.name)
