@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.functions.statistics import pearson
+from barflow.functions.times import MINUTES_PER_DAY
 from barflow.operators.bars import half_hour_returns
 from barflow.operators.graph import connected_components
-from barflow.operators.joins import lookup
+from barflow.operators.joins import lookup, salted_join
+from barflow.operators.keyed import greatest_per_key
 from barflow.plans.fetching import listed_tickers
-from barflow.schema import TICKER_DAY
 from barflow.scratch import materialize
 from barflow.session import shuffle_partitions
 from barflow.sources.datasets import read_dataset
@@ -24,31 +25,34 @@ def correlate_listed(
 ) -> DataFrame:
     """The correlation of half-hour returns for tickers that share a list and enough half hours.
 
-    The result itself has a row per pair, so it grows with the square of a list's length. Nothing
-    else does: only ticker names are paired, once however many lists they share, and only those with
-    enough returns to qualify. Returns then travel as one small map per ticker-day.
+    The result has a row per pair, so it grows with the square of a list's length. Returns are
+    never shuffled per pair, though: they travel to their lists as one small map per ticker and
+    week, and are paired and summed up within the task that receives them.
     """
-    by_half_hour = F.map_from_entries(F.collect_list(F.struct("start", "log_return")))
-    days = half_hour_returns(stored).groupBy(*TICKER_DAY).agg(by_half_hour.alias("returns"))
-    days = materialize(days)
-    counts = days.groupBy("ticker").agg(F.sum(F.size("returns")).alias("returns"))
+    weeks = materialize(_returns_by_week(stored))
+    counts = weeks.groupBy("ticker").agg(F.sum(F.size("returns")).alias("returns"))
     active = counts.where(F.col("returns") >= MIN_COMMON_RETURNS)
-    entries = lookup(watchlists, active, ["ticker"], "left_semi").select("list_id", "ticker")
-
-    def days_of(side: str) -> DataFrame:
-        return days.withColumnsRenamed({"ticker": side, "returns": f"{side}_returns"})
-
-    pair_days = _list_mates(entries.distinct(), tile_size).join(days_of("minor"), "minor")
+    entries = lookup(watchlists.select("list_id", "ticker").distinct(), active, ["ticker"], "semi")
+    tiles = entries.groupBy("list_id").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    # An index fund is on every list, which makes it a hot key here.
+    members = salted_join(
+        materialize(lookup(entries, tiles, ["list_id"])).withColumn("salt", F.hash("list_id")),
+        weeks.withColumn("salt", F.hash("week")),
+        ["ticker"],
+        "salt",
+    )
     observations = (
-        lookup(pair_days, days_of("major"), ["major", "date"], "inner")
-        .select("*", F.explode("minor_returns").alias("start", "x"))
-        .withColumn("y", F.try_element_at("major_returns", F.col("start")))
+        _pair_within_lists(members)
+        .select("*", F.explode("returns_a").alias("time", "x"))
+        .withColumn("y", F.try_element_at("returns_b", F.col("time")))
         .where(F.isnotnull("y"))
     )
-    pairs = observations.groupBy(
-        F.least("minor", "major").alias("ticker_a"), F.greatest("minor", "major").alias("ticker_b")
-    ).agg(F.count("*").alias("observations"), pearson("x", "y").alias("correlation"))
-    return pairs.where(F.col("observations") >= MIN_COMMON_RETURNS)
+    pair = ["ticker_a", "ticker_b"]
+    per_list = observations.groupBy("list_id", *pair).agg(
+        F.count("*").alias("observations"), pearson("x", "y").alias("correlation")
+    )
+    enough = per_list.where(F.col("observations") >= MIN_COMMON_RETURNS)
+    return greatest_per_key(enough, pair, ["list_id"]).drop("list_id")
 
 
 def group_linked(
@@ -79,30 +83,28 @@ def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_linked(read_dataset(spark, data_dir, "minute_bars"), watchlists)
 
 
-def _list_mates(entries: DataFrame, tile_size: int) -> DataFrame:
-    """The distinct pairs of tickers that share a list; ``minor`` is the one on fewer lists.
+def _returns_by_week(stored: DataFrame) -> DataFrame:
+    """Per ticker and week, a map ``returns`` from the time in the week to the half-hour return."""
+    time = F.weekday("date") * MINUTES_PER_DAY + F.col("start")
+    returns = F.map_from_entries(F.collect_list(F.struct(time, "log_return"))).alias("returns")
+    week = F.trunc("date", "week").alias("week")
+    return half_hour_returns(stored).groupBy("ticker", week).agg(returns)
 
-    An index fund is on every list. Keeping it on the ``major`` side means that the join which
-    multiplies pairs by days, on ``minor``, has no hot key.
-    """
-    tiles = entries.groupBy("list_id").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    popularity = entries.groupBy("ticker").count()
-    placed = lookup(lookup(entries, tiles, ["list_id"], "inner"), popularity, ["ticker"], "inner")
-    block = ["list_id", "minor_tile", "major_tile"]
-    tasks = shuffle_partitions(entries.sparkSession)
+
+def _pair_within_lists(members: DataFrame) -> DataFrame:
+    """Set the weeks of two tickers of a list side by side, one pair of tiles to a join key."""
+    block = ["list_id", "week", "tile_a", "tile_b"]
+    tasks = shuffle_partitions(members.sparkSession)
 
     def side(own: str, other: str) -> DataFrame:
-        return placed.select(
+        return members.select(
             "list_id",
-            F.pmod(F.xxhash64("ticker"), "tiles").alias(f"{own}_tile"),
-            F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias(f"{other}_tile"),
-            F.struct("count", "ticker").alias(own),
+            "week",
+            F.pmod(F.xxhash64("ticker"), "tiles").alias(f"tile_{own}"),
+            F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias(f"tile_{other}"),
+            F.col("ticker").alias(f"ticker_{own}"),
+            F.col("returns").alias(f"returns_{own}"),
         ).repartition(tasks, *block)
 
-    return (
-        side("minor", "major")
-        .join(side("major", "minor").hint("shuffle_hash"), block)
-        .where(F.col("minor") < F.col("major"))
-        .select(F.col("minor.ticker").alias("minor"), F.col("major.ticker").alias("major"))
-        .distinct()
-    )
+    paired = side("a", "b").join(side("b", "a").hint("merge"), block)
+    return paired.where(F.col("ticker_a") < F.col("ticker_b"))

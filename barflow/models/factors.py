@@ -1,10 +1,10 @@
 """The strongest common factors in all tickers' half-hour returns.
 
 The returns form a sparse matrix A, with a row of length 1 per ticker and a column per date and half
-hour. Its leading singular vectors are found by subspace iteration (Halko, Martinsson and Tropp,
-2011): executors multiply a block of directions by A'A, each for its own tickers, and only that
-block is ever held in one place. Its size doesn't depend on the number of tickers. For a short
-history the block spans all columns, and one pass gives the exact answer.
+hour. Its leading singular vectors are found by the block Lanczos method with thick restarts (Wu and
+Simon, 2000): in each pass, executors multiply a block of directions by A'A, each for its own
+tickers. Only such directions are ever held in one place, and their size doesn't depend on the
+number of tickers. For a short history the block spans all columns, and one pass is exact.
 """
 
 from collections.abc import Iterator
@@ -27,13 +27,14 @@ MIN_RETURNS = 20
 
 # Up to this many columns the block is square; beyond, it has this many spare directions.
 EXACT_COLUMNS = 1024
-SPARE_DIRECTIONS = 45
-# The most numbers in a block, which is broadcast: 128 MB, or about a century of sessions.
+SPARE_DIRECTIONS = 29
+# The most numbers in a block, which is broadcast: 128 MB, or over a century of sessions.
 MAX_BLOCK_SIZE = 1 << 24
 
 # A task multiplies this many cells of the matrix at a time.
 _DENSE_CELLS = 1 << 22
 _MAX_PASSES = 300
+_KEPT_BLOCKS = 3
 _TOLERANCE = 1e-7
 # A squared strength below this share of the greatest is rounding noise, not a factor.
 _RANK_CUTOFF = 1e-12
@@ -98,17 +99,23 @@ def _leading_directions(
     width = size if size <= exact_columns else min(size, factors + SPARE_DIRECTIONS)
     if size * width > MAX_BLOCK_SIZE:
         raise ValueError(f"{size} half hours are too many for {factors} factors at once")
-    product = np.random.default_rng(0).standard_normal((size, width))
+    basis = product = np.empty((size, 0))
+    residuals = np.random.default_rng(0).standard_normal((size, width))
     for _ in range(_MAX_PASSES):
-        block = np.linalg.qr(product)[0]
-        product = _gram_times(rows, columns, block)
-        squares, rotation = np.linalg.eigh(block.T @ product)
-        leading = np.argsort(-squares)[:factors]
-        leading = leading[squares[leading] > _RANK_CUTOFF * squares.max()]
-        directions = block @ rotation[:, leading]
-        residuals = product @ rotation[:, leading] - directions * squares[leading]
-        if np.linalg.norm(residuals) <= _TOLERANCE * squares.max():
-            return np.sqrt(squares[leading]), directions
+        block = np.linalg.qr(np.hstack([basis, residuals]))[0][:, basis.shape[1] :]
+        basis = np.hstack([basis, block])
+        product = np.hstack([product, _gram_times(rows, columns, block)])
+
+        # Turn the basis so that its best directions come first, and keep only those.
+        squares, rotation = np.linalg.eigh(basis.T @ product)
+        best = np.argsort(-squares)[: _KEPT_BLOCKS * width]
+        squares, rotation = squares[best], rotation[:, best]
+        basis, product = basis @ rotation, product @ rotation
+
+        residuals = (product - basis * squares)[:, :width]
+        found = min(factors, np.count_nonzero(squares > _RANK_CUTOFF * squares[0]))
+        if np.linalg.norm(residuals[:, :found]) <= _TOLERANCE * squares[0]:
+            return np.sqrt(squares[:found]), basis[:, :found]
     raise RuntimeError(f"The factors had not settled after {_MAX_PASSES} passes")
 
 

@@ -84,7 +84,9 @@ def half_hour_volumes(stored: DataFrame) -> DataFrame:
 def half_hour_returns(stored: DataFrame) -> DataFrame:
     """The ``log_return`` between the last closes of adjacent half hours (``start``) of a day."""
     last_close = F.max_by("close_price", minute_of_day()).alias("close_price")
-    prices = closes(stored).groupBy(*TICKER_DAY, _half_hour()).agg(last_close)
+    # One shuffle by ticker-day serves both the aggregation and the window.
+    bars = closes(stored).repartition(*TICKER_DAY)
+    prices = bars.groupBy(*TICKER_DAY, _half_hour()).agg(last_close)
     adjacent = F.lag("start").over(within_day("start")) == F.col("start") - HALF_HOUR
     change = F.when(adjacent, log_return("close_price", "start")).alias("log_return")
     return prices.select(*TICKER_DAY, "start", change).where(F.isnotnull("log_return"))

@@ -49,8 +49,9 @@ def load_strictly(records: DataFrame, target: str, refusals: str) -> DataFrame:
     spark = records.sparkSession
     faults = cleaning.rejected_records(records).groupBy("load_no", "reason")
     tables.write_table(faults.agg(F.count_distinct("row_id").alias("records")), refusals)
-    log.info("Refused loads, if any, are listed in %s", refusals)
     refused = tables.read_table(spark, refusals)
+    if not refused.isEmpty():
+        log.warning("Some loads were refused; %s lists them with their reasons", refusals)
     sound = unmatched_rows(records, refused, ["load_no"], bypass_hot=True)
     table = DatedTable(spark, target, LOADED_BAR).open()
     upsert_current(table, cleaning.current_bars(cleaning.clean_records(sound)))

@@ -16,7 +16,7 @@ from barflow.plans import (
     summary,
     warehouse_load,
 )
-from barflow.quality import feed, fetches, lists, stored
+from barflow.quality import feed, fetches, lists, overwrites, stored
 from barflow.streaming import health, loads, views
 
 TOPICS = {
@@ -74,6 +74,8 @@ TOPICS = {
         feed.coercion_profile,
         feed.load_audit,
         feed.reconcile_feed_with_table,
+        overwrites.stale_arrivals,
+        overwrites.zeroed_measures,
         stored.bar_consistency_check,
         stored.price_spikes,
         stored.session_gaps,
