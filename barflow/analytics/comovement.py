@@ -9,7 +9,7 @@ from barflow.operators.bars import half_hour_returns
 from barflow.operators.graph import connected_components
 from barflow.operators.joins import lookup, salted_join
 from barflow.operators.keyed import greatest_per_key
-from barflow.plans.fetching import listed_tickers
+from barflow.operators.tickers import listed_tickers
 from barflow.scratch import materialize
 from barflow.session import shuffle_partitions
 from barflow.sources.datasets import read_dataset
@@ -68,7 +68,8 @@ def group_linked(
     members = members.select("ticker", F.coalesce("root", "ticker").alias("group_ticker"))
     others = roots.groupBy(F.col("root").alias("group_ticker")).count()
     size = (F.zeroifnull("count") + 1).alias("group_size")
-    return lookup(members, others, ["group_ticker"]).select("ticker", "group_ticker", size)
+    sized = lookup(members, others, ["group_ticker"], bypass_hot=True)
+    return sized.select("ticker", "group_ticker", size)
 
 
 def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.operators.dates import over_events, ticker_days
+from barflow.operators.dates import over_events
 from barflow.operators.graph import chain_ends
 from barflow.operators.joins import lookup
 from barflow.operators.keyed import greatest_per_key
+from barflow.operators.tickers import ticker_days
 from barflow.schema import KEY, PRICES, TICKER_DAY
 from barflow.sources.datasets import read_dataset
 

@@ -10,9 +10,10 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from barflow.operators.tickers import listed_tickers
 from barflow.plans.backlog import load_backlog
 from barflow.plans.daily_runs import RETRIES, RETRY_DELAY_SECONDS, load_days, with_retries
-from barflow.plans.fetching import fetch_to_archive, listed_tickers
+from barflow.plans.fetching import fetch_to_archive
 from barflow.plans.intraday import PREVIEW_ROWS, load_intraday, skipped_report
 from barflow.plans.legacy import import_export
 from barflow.plans.maintenance import remove_duplicates, restore_open_prices

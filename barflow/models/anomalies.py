@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from barflow.functions.numbers import positive
 from barflow.operators.bars import unique_bars
-from barflow.operators.dates import over_events, ticker_days
+from barflow.operators.dates import over_events
 from barflow.operators.joins import lookup
+from barflow.operators.tickers import ticker_days
 from barflow.quality.stored import broken_rules
 from barflow.schema import KEY, MEASURES, TICKER_DAY
 from barflow.scratch import materialize

@@ -6,9 +6,6 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.operators.keyed import all_present
-from barflow.schema import TICKER_DAY
-
 # ``None`` stands for the rows without a date.
 Dates = Collection[dt.date | None]
 
@@ -33,11 +30,6 @@ def with_sessions(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(calendar), "date")
 
 
-def ticker_days(rows: DataFrame) -> DataFrame:
-    """The distinct pairs of a ticker and a date, neither null."""
-    return rows.select(*TICKER_DAY).where(all_present(TICKER_DAY)).distinct()
-
-
 def over_events(
     days: DataFrame, events: DataFrame, *, later: bool, **aggregates: Column
 ) -> DataFrame:

@@ -34,7 +34,7 @@ def chain_ends(hops: DataFrame) -> DataFrame:
             F.struct("destination", "steps", "open").alias("onward"),
         )
         chains = materialize(
-            lookup(chains, onward, ["destination"]).select(
+            lookup(chains, onward, ["destination"], bypass_hot=True).select(
                 "origin",
                 F.coalesce("onward.destination", "destination").alias("destination"),
                 (F.col("steps") + F.zeroifnull("onward.steps")).alias("steps"),
@@ -51,13 +51,14 @@ def _least_roots(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that end's least neighbour."""
     onward = _least_roots(edges).withColumnRenamed("node", "root")
-    return lookup(edges, onward, ["root"]).select("node", F.coalesce("least", "root").alias("root"))
+    moved = lookup(edges, onward, ["root"], bypass_hot=True)
+    return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and all its lower neighbours to the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    attached = lookup(edges, _least_roots(edges), ["node"], "inner")
+    attached = lookup(edges, _least_roots(edges), ["node"], "inner", bypass_hot=True)
     return attached.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 

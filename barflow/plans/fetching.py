@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barflow.operators.keyed import greatest_per_key
 from barflow.operators.responses import with_skip_reason
+from barflow.operators.tickers import listed_tickers
 from barflow.plans.intraday import load_intraday
 from barflow.plans.store import working_copy
 from barflow.schema import RESPONSE
@@ -20,11 +21,6 @@ REPLAY_SERVICE = PriceService(
 )
 
 
-def listed_tickers(watchlists: DataFrame) -> DataFrame:
-    """Each listed ticker once, exactly as it is spelled."""
-    return watchlists.select("ticker").where(F.isnotnull("ticker")).distinct()
-
-
 def fetch_once(tickers: DataFrame, service: PriceService) -> DataFrame:
     """Send the requests now and save the answers, so that using them sends no more."""
     return materialize(service.fetch(tickers))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from barflow.operators import cleaning, responses
 from barflow.operators.dates import Dates
 from barflow.operators.joins import lookup
+from barflow.operators.tickers import listed_tickers
 from barflow.plans.store import BarStore, upsert_current, working_copy
 from barflow.schema import RECORD, RESPONSE_ORDER
 from barflow.session import cached, run_together
@@ -35,8 +36,7 @@ def load_intraday(watchlists: DataFrame, saved: DataFrame, store: BarStore) -> l
     Failed requests and records that can't be stored are set aside, and the load goes on. Of several
     deliveries of a bar the newest wins. Running the load again changes nothing.
     """
-    tickers = watchlists.select("ticker").distinct()
-    listed = lookup(saved, tickers, ["ticker"], "left_semi", bypass_hot=True)
+    listed = lookup(saved, listed_tickers(watchlists), ["ticker"], "left_semi", bypass_hot=True)
     extract_bars(listed, store.open(), deliver=store.stage)
     upsert_current(store.bars, store.staged())
     preview = read_table(store.spark, store.bars.name, PREVIEW_ROWS).collect()

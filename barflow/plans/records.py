@@ -53,7 +53,8 @@ def rejected_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feed and the legacy export in one frame, aligned by name, nothing dropped."""
     feeds = {
-        feed: coerce_numbers(with_stored_names(read_dataset(spark, data_dir, f"{feed}_bars")))
-        for feed in ("raw", "legacy")
+        "raw": read_feed(spark, data_dir),
+        "legacy": read_dataset(spark, data_dir, "legacy_bars"),
     }
-    return stack_tagged(feeds, "feed").select("feed", *DELIVERY, *KEY, "label", "venue", *MEASURES)
+    typed = {feed: coerce_numbers(with_stored_names(rows)) for feed, rows in feeds.items()}
+    return stack_tagged(typed, "feed").select("feed", *DELIVERY, *KEY, "label", "venue", *MEASURES)

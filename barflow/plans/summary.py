@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.analytics.rollups import DAILY_BAR, summarize_days
-from barflow.operators.dates import dates_of, ticker_days
+from barflow.operators.dates import dates_of
 from barflow.operators.joins import lookup
+from barflow.operators.tickers import ticker_days
 from barflow.plans.store import BarStore, working_copy
 from barflow.schema import TICKER_DAY
 from barflow.scratch import scratch_database

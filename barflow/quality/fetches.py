@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.functions.times import epoch_micros
-from barflow.operators.dates import dates_of, ticker_days
+from barflow.operators.dates import dates_of
 from barflow.operators.joins import lookup
 from barflow.operators.keyed import all_present
 from barflow.operators.responses import request_outcomes
-from barflow.plans.fetching import listed_tickers
+from barflow.operators.tickers import listed_tickers, ticker_days
 from barflow.schema import TICKER_DAY
 from barflow.sources.datasets import read_dataset
 from barflow.sources.price_service import QUOTA_PER_SECOND
@@ -39,9 +39,10 @@ def requests_over_quota(responses: DataFrame, quota: int = QUOTA_PER_SECOND) ->
     carried_in = F.sum(F.when(own, 0).otherwise(count)).over(second)
     net_change = F.sum(F.when(own, count).otherwise(-count)).over(second.orderBy("offset"))
     rates = entries.withColumn("requests_in_second", carried_in + net_change)
-    breaches = rates.where(own & (F.col("requests_in_second") > quota))
-    flagged = lookup(requests, breaches.select(*instant, "requests_in_second"), instant, "inner")
-    return flagged.select(*requests.columns, "requests_in_second")
+    rate = F.col("requests_in_second")
+    breaches = rates.where(own & (rate > quota)).select(*instant, rate)
+    flagged = lookup(requests, breaches, instant, "inner")
+    return flagged.select(*requests.columns, rate)
 
 
 def attempts_per_day(responses: DataFrame) -> DataFrame:

@@ -2,10 +2,19 @@
 
 import random
 
+import pytest
+
 from barflow.operators.graph import chain_ends, connected_components
+from barflow.session import setting
 from tests.support import arrow_table
 
 
+@pytest.fixture(autouse=True, params=["10MB", "-1"])
+def broadcast_threshold(spark, request):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", request.param):
+        yield
+
+
 def edges(spark, pairs, *names):
     rows = [dict(zip(names, pair)) for pair in pairs]
     return spark.createDataFrame(arrow_table(rows, dict.fromkeys(names, "int")))
