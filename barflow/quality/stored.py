@@ -19,7 +19,7 @@ NEIGHBOURS_PER_SIDE = 5
 MIN_NEIGHBOURS = 4
 SPIKE_PERCENT = 10
 MIN_GAP_MINUTES = 15
-# About half of all bars open at their low, so this many in a row happen once in a million days.
+# Even if half of all bars opened at their low, this many in a row would be one in a million.
 MIN_TELLING_BARS = 20
 
 
