@@ -13,15 +13,22 @@ from pyspark.sql import functions as F
 
 from barflow.llm.bpe import BytePairCodec
 from barflow.llm.columns import utf8, word_count
+from barflow.llm.embedding_dedup import find_near_vectors
 from barflow.llm.exact_dedup import find_exact_copies
+from barflow.llm.language_id import fit_language_identifier
+from barflow.llm.language_model import fit_language_model
 from barflow.llm.mixing import MixPlan, cyclic_weights, plan_mix
+from barflow.llm.near_dedup import MinMaxHashing, find_near_copies
+from barflow.llm.quality import QualityModel, fit_quality_model
 from barflow.llm.sharding import assign_shards, equal_shards, shard_of
+from barflow.llm.toxicity import fit_toxicity_model
 from barflow.scratch import materialize
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 MIX_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 MIX_PASSES = 2
+QUALITY_THRESHOLD = 0.3
 SHARDS = 16
 
 
@@ -29,6 +36,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether a document is in one of some equal parts, by the checksum of its id."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
+
+
 def production_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
     """The multilingual vocabulary, by default from the folder that ``TOKENIZER_DIR`` names."""
     folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
@@ -39,6 +51,37 @@ def production_mix(docs: DataFrame, size: Column) -> MixPlan:
     return plan_mix(docs, size, cyclic_weights(*MIX_WEIGHTS), [MIX_BUDGET], max_passes=MIX_PASSES)
 
 
+def production_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Trust the training documents labelled good. The label "bad" is never looked at."""
+    return fit_quality_model(docs.where(~in_fold(0, 5)), labels.where("quality = 1"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's log10 probability by a recurrent model, and by word frequencies alone."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 5)
+    scores = fit_language_model(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out, *scores.columns[1:])
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and component among those of its label, at a cosine of 0.98."""
+    return find_near_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's probability of being toxic."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
+    model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return model.score(docs).select("doc_id", held_out, "score", "predicted")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's likeliest language, of those that the training documents state."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    labelled = fit_language_identifier(docs.where(~held_out)).label(docs.select("doc_id", "text"))
+    return labelled.select("doc_id", held_out, "lang_pred", "score")
+
+
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every text and decode it again; report the token count and digests of both."""
     codec = production_codec()
@@ -60,6 +103,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's probability of being good."""
+    docs = read_table(spark, data_dir, "documents")
+    model = production_quality_model(docs, read_table(spark, data_dir, "labels"))
+    scored = model.score(docs, threshold=QUALITY_THRESHOLD)
+    return scored.select("doc_id", in_fold(0, 5), "score", "predicted")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those with the same text but for white space."""
     return find_exact_copies(read_table(spark, data_dir, "documents"))
@@ -75,3 +126,9 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     assigned = assign_shards(materialize(records), equal_shards(SHARDS))
     return assigned.withColumn("grown_shard", shard_of(F.col("doc_id"), equal_shards(SHARDS + 1)))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component among texts that share 80 % of their four-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return find_near_copies(docs, MinMaxHashing(width=4, percent=80))
