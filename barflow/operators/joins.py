@@ -11,6 +11,7 @@ shuffle altogether.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,10 +19,11 @@ from pyspark.sql import functions as F
 
 from barflow.session import estimated_bytes, shuffle_partitions
 
-# A key is hot if it holds one in this many rows, so there are never more hot keys than this.
-MAX_HOT_KEYS = 50
+# A key is hot if it has more rows than an average task. For this, the number of tasks is taken to be
+# within these limits, so the upper one also bounds the number of hot keys.
+MIN_TASKS, MAX_TASKS = 50, 100_000
 
-_TRACKED_KEYS = 10 * MAX_HOT_KEYS
+_TRACKED_PER_TASK = 10
 # The most partitions that a Spark shuffle can have.
 _ALL_PARTITIONS = 1 << 24
 
@@ -42,7 +44,7 @@ def lookup(
     """
     keys = list(keys)
     fingerprint = F.xxhash64(*keys)
-    hot = list(_hot_keys(rows, keys)) if bypass_hot and not _fits_broadcast(per_key) else []
+    hot = list(hot_keys(rows, keys)) if bypass_hot and not fits_broadcast(per_key) else []
     if not hot:
         return _hide_partitioning(rows.join(_hide_partitioning(per_key), keys, how))
     types = dict(rows.dtypes)
@@ -76,10 +78,10 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salt: st
     tasks = shuffle_partitions(left.sparkSession)
 
     def pieces(rows: DataFrame) -> Column:
-        cases = (
-            F.when(F.xxhash64(*keys) == fingerprint, math.ceil(share * tasks))
-            for fingerprint, share in _hot_keys(rows, keys).items()
-        )
+        alike = defaultdict(list)
+        for fingerprint, share in hot_keys(rows, keys).items():
+            alike[math.ceil(share * tasks)].append(fingerprint)
+        cases = (F.when(F.xxhash64(*keys).isin(some), count) for count, some in alike.items())
         return F.coalesce(*cases, F.lit(1))
 
     counts = {"_left": pieces(left), "_right": pieces(right)}
@@ -94,15 +96,16 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salt: st
     return pairs.drop(*counts)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """The hash of each hot key and its share of the rows, from a fixed-size, one-pass sketch."""
-    sketch = F.expr(f"approx_top_k(fingerprint, {MAX_HOT_KEYS}, {_TRACKED_KEYS})")
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The hash of each hot key and its share of the rows, from a bounded, one-pass sketch."""
+    tasks = min(max(shuffle_partitions(rows.sparkSession), MIN_TASKS), MAX_TASKS)
+    sketch = F.expr(f"approx_top_k(fingerprint, {tasks}, {_TRACKED_PER_TASK * tasks})")
     hashes = rows.select(F.xxhash64(*keys).alias("fingerprint"))
     total, frequent = hashes.agg(F.count("*"), sketch).collect()[0]
-    return {item: count / total for item, count in frequent if count * MAX_HOT_KEYS >= total}
+    return {item: count / total for item, count in frequent if count > max(1, total / tasks)}
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size check will have these rows broadcast."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
