@@ -31,7 +31,8 @@ def seniority(identifier: Column | str, tie_break: Column) -> Column:
 
 def content_hash(rows: DataFrame) -> Column:
     """A hash of all columns, whatever their types, to break ties the same way in every run."""
-    return F.xxhash64(*(rows[index].cast("string") for index in range(len(rows.columns))))
+    quoted = ("`" + name.replace("`", "``") + "`" for name in rows.columns)
+    return F.xxhash64(*(F.col(name).cast("string") for name in quoted))
 
 
 def spare_name(rows: DataFrame, stem: str) -> str:

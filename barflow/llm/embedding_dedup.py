@@ -116,7 +116,9 @@ def _compare_tiles(tiles: DataFrame, threshold: float) -> DataFrame:
         rows, linked = rows.filter(involved), linked[np.ix_(involved, involved)]
         links, anchors = np.zeros((2, len(rows)), np.int64)
         if len(rows):
-            order = pc.sort_indices(rows["node"].combine_chunks()).to_numpy()
+            nodes = rows["node"].combine_chunks()
+            keys = [(field.name, "ascending") for field in nodes.type]
+            order = pc.sort_indices(nodes, keys).to_numpy()
             rows, linked = rows.take(order), linked[np.ix_(order, order)]
             links = (linked & _counted_here(rows)) @ rows["copies"].to_numpy()
             anchors = _least_connected(linked)

@@ -38,7 +38,7 @@ _LETTER = r"\p{L}"
 _OUTSIDE = 256
 _SYMBOLS = 257
 _WINDOW, _CONTEXT, _LANES = 256, 16, 384
-_TRAINING_WINDOW, _TRAINING_LANES = 48, 64
+_TRAINING_WINDOW, _TRAINING_LANES, _NARROWED_LANES = 48, 80, 16
 
 
 @dataclass(frozen=True)
@@ -123,11 +123,14 @@ def train_language_identifier(
     random = np.random.default_rng(seed)
     weights = gru_weights(random, 2 * _SYMBOLS, width, stack=(2,))
     weights["output"] = random.normal(0, 0.3, (len(languages), 2 * width + 1)).astype(np.float32)
-    optimiser = Adam(weights)
+    optimiser, middle = Adam(weights), _TRAINING_WINDOW // 2
     for step in range(steps):
         owners = random.choice(len(texts), _TRAINING_LANES, p=chances)
-        starts = random.integers(corpus.lengths[owners]) - _TRAINING_WINDOW // 2
+        starts = random.integers(corpus.lengths[owners]) - middle
         windows = corpus.windows(owners, starts, _TRAINING_WINDOW)
+        # Some windows are narrowed to a few bytes, since texts that short are rare in a sample.
+        for lane, reach in enumerate(random.integers(2, _CONTEXT, _NARROWED_LANES)):
+            windows[: middle - reach, lane] = windows[middle + reach :, lane] = _OUTSIDE
         gradients = window_gradients(weights, windows, targets[owners])
         optimiser.step(gradients, rate * min(1, 2 * (1 - step / steps)))
     return LanguageIdentifier(languages.tolist(), weights)

@@ -139,8 +139,9 @@ def estimate_prior(positives: np.ndarray, mixture: np.ndarray) -> float:
     bound for the ratio.
     """
     scores = [np.zeros(len(positives)), np.zeros(len(mixture))]
+    folds = [np.random.default_rng(0).permutation(len(part)) % _FOLDS for part in scores]
     for fold in range(_FOLDS if min(map(len, scores)) >= _FOLDS else 0):
-        unseen = [np.arange(len(part)) % _FOLDS == fold for part in scores]
+        unseen = [own == fold for own in folds]
         ranking = minimise_risk(positives[~unseen[0]], mixture[~unseen[1]], prior=0.5, steps=100)
         for part, rows, chosen in zip(scores, (positives, mixture), unseen):
             part[chosen] = rows[chosen, :-1] @ ranking[:-1]
