@@ -46,6 +46,8 @@ class BytePairCodec:
         self.ranks = dict(ranks)
         self.pattern = pattern
         self.merges = _Merges(self.ranks)
+        tokens = {rank: token for token, rank in ranks.items()}
+        self.vocabulary = pa.array([tokens.get(rank, b"") for rank in range(self.merges.void + 1)])
 
     @classmethod
     def from_rank_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "BytePairCodec":
@@ -62,10 +64,7 @@ class BytePairCodec:
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for. A null id or one without a token stands for nothing."""
-        tokens = [b""] * (self.merges.void + 1)
-        for token, rank in self.ranks.items():
-            tokens[rank] = token
-        vocabulary = pa.array(tokens, pa.binary())
+        vocabulary = self.vocabulary
 
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
@@ -75,6 +74,16 @@ class BytePairCodec:
         lists = F.coalesce(ids, F.array()).cast("array<int>")
         return F.arrow_udf(decoded, "binary")(lists)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's ``ids`` and the bytes ``decoded`` from them, in one Python worker."""
+
+        def there_and_back(texts: Block) -> pa.Array:
+            ids = self.encode_block(texts)
+            decoded = _spell_out(ids, self.vocabulary)
+            return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+        return map_texts(text, there_and_back, "ids array<int>, decoded binary", REPLAY_BYTES)
+
     def encode_block(self, texts: Block) -> pa.ListArray:
         split = regex.compile(self.pattern).findall
         numbers = defaultdict(count().__next__)
