@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm import queries
-from barflow.llm.columns import utf8, word_count
+from barflow.llm.columns import spare_name, utf8, word_count
 from barflow.llm.exact_dedup import drop_exact_copies
 from barflow.llm.near_dedup import MinMaxHashing, drop_near_copies
 from barflow.scratch import materialize
@@ -38,13 +38,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens``, and ``round_trip``: whether the ids decode to the text."""
-    codec = queries.production_codec()
-    return docs.withColumn("token_ids", codec.encode("text")).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "round_trip": codec.decode("token_ids") == utf8("text"),
-        }
-    )
+    coded = spare_name(docs, "coded")
+    results = {
+        "token_ids": F.col(coded)["ids"],
+        "n_tokens": F.size(F.col(coded)["ids"]).cast("long"),
+        "round_trip": F.col(coded)["decoded"] == utf8("text"),
+    }
+    both_ways = docs.withColumn(coded, queries.production_codec().round_trip("text"))
+    return both_ways.withColumns(results).drop(coded)
 
 
 STAGES = [
