@@ -104,7 +104,7 @@ def _tiles(points: DataFrame, leaves: DataFrame, tile_size: int) -> DataFrame:
 
 
 def _compare_tiles(tiles: DataFrame, threshold: float) -> DataFrame:
-    """Per meeting, each linked ``node``, the ``links`` counted there, and a connected ``anchor``."""
+    """Per meeting, each linked ``node``, its ``links`` there, and a connected ``anchor``."""
 
     def compare(rows: pa.Table) -> pa.Table:
         matrix = as_matrix(rows["vector"].combine_chunks())
@@ -122,7 +122,8 @@ def _compare_tiles(tiles: DataFrame, threshold: float) -> DataFrame:
             rows, linked = rows.take(order), linked[np.ix_(order, order)]
             links = (linked & _counted_here(rows)) @ rows["copies"].to_numpy()
             anchors = _least_connected(linked)
-        return pa.table({"node": rows["node"], "links": links, "anchor": rows["node"].take(anchors)})
+        columns = [rows["node"], links, rows["node"].take(anchors)]
+        return pa.table(columns, ["node", "links", "anchor"])
 
     node = tiles.schema["node"].dataType
     schema = StructType().add("node", node).add("links", "long").add("anchor", node)

@@ -84,7 +84,7 @@ class Network:
             delays = owners_of(steps)
             lanes = np.arange(steps[-1]) - steps[delays]
             places = starts[lanes] + time + delays
-            # Before a document's first token stands the end token of the one before, or of the last.
+            # An end token stands before every document; for the first, the index wraps around.
             inputs, hidden = symbols[places - 1].astype(np.intp), self.blank_state(steps[-1])
             for start, end in pairwise(steps.tolist()):
                 state = gru_step(self.weights, inputs[start:end], state[: end - start])[0]

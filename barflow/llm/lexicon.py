@@ -68,7 +68,8 @@ class Lexicon:
         tokens = _tokens(texts)
         entries = _entries(tokens, self.words)
         symbols, is_rare = self._symbols(tokens, entries), entries == len(self.words)
-        offsets, counts = np.append(0, np.flatnonzero(symbols == END) + 1), np.append(self.counts, 0)
+        offsets = np.append(0, np.flatnonzero(symbols == END) + 1)
+        counts, rare_words = np.append(self.counts, 0), tokens.filter(is_rare)
 
         def summed(values: np.ndarray) -> np.ndarray:
             return np.add.reduceat(values, offsets[:-1])
@@ -80,7 +81,7 @@ class Lexicon:
             known=summed((counts > 0).take(entries)),
             log_counts=log_counts,
             log_shares=log_counts - summed(np.log10(self.masses).take(symbols)),
-            rare_words=pa.ListArray.from_arrays(offsets_of(summed(is_rare)), tokens.filter(is_rare)),
+            rare_words=pa.ListArray.from_arrays(offsets_of(summed(is_rare)), rare_words),
         )
 
     def _symbols(self, tokens: pa.BinaryArray, entries: np.ndarray) -> np.ndarray:
@@ -126,7 +127,7 @@ def build_lexicon(
     head_masses, tail_masses = frequencies[:heads] + SMOOTHING, np.zeros(tail_classes)
     for group, tokens, members in groups:
         tail_masses[group] = tokens + SMOOTHING * members
-    tail_masses -= np.bincount(_spelling_groups(words[:heads], tail_classes), head_masses, tail_classes)
+    np.subtract.at(tail_masses, _spelling_groups(words[:heads], tail_classes), head_masses)
     masses = np.append(head_masses, tail_masses.clip(0) + SMOOTHING)
 
     # Equal sums of square roots put common words in small classes, which makes their softmax cheap.

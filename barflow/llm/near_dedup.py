@@ -155,7 +155,8 @@ def _components(nodes: DataFrame, texts: DataFrame, hashing: MinMaxHashing) -> D
     links = _confirmed(members.select("node", F.col("pivot").alias("other")), suspects, hashing)
     roots = connected_components(links, "one", "other")
 
-    unsettled = materialize(_unsettled(members, roots).join(suspects.select("node", "text"), "node"))
+    unsettled = _unsettled(members, roots).join(suspects, "node")
+    unsettled = materialize(unsettled.select("node", "group", "text"))
     if unsettled.isEmpty():
         return roots
     candidates = candidates_between_groups(unsettled, hashing.width, hashing.percent)
@@ -185,7 +186,8 @@ def _with_pivots(suspects: DataFrame) -> DataFrame:
     copied from. It leads many buckets, so a node meets few different pivots.
     """
     members = suspects.select("node", "company", F.explode("buckets").alias("bucket"))
-    pivots = members.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("pivot"))
+    central = F.max(F.struct("company", "node"))["node"]
+    pivots = members.groupBy("bucket").agg(central.alias("pivot"))
     led = lookup(members.drop("company"), pivots, ["bucket"], "inner", bypass_hot=True)
     return led.where(F.col("node") != F.col("pivot"))
 

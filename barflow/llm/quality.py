@@ -59,7 +59,7 @@ class QualityModel:
     prior: float
 
     def score(self, docs: DataFrame, text_col: str = "text", threshold: float = 0.3) -> DataFrame:
-        """Add ``score`` and whether it reaches the threshold, ``predicted``, replacing namesakes."""
+        """Add or replace ``score``, and ``predicted``: 1 if it reaches the threshold, else 0."""
         scored = docs.withColumn("score", self._scores(text_col))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
@@ -154,7 +154,7 @@ def estimate_prior(positives: np.ndarray, mixture: np.ndarray) -> float:
 
 
 def text_statistics(texts: Block) -> np.ndarray:
-    """Texts by statistics: shares of kinds of characters, and of odd or repeated words and lines."""
+    """Texts by statistics: shares of kinds of bytes, and of odd or repeated words and lines."""
     rows = np.zeros((len(texts), len(_BYTE_KINDS) + 6))
     for row, text in zip(rows, texts):
         words, lines = text.lower().split(), list(filter(bytes.strip, text.splitlines()))

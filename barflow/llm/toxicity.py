@@ -47,7 +47,7 @@ class ToxicityModel:
     weights: Weights
 
     def score(self, docs: DataFrame, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
-        """Add ``score`` and whether it reaches the threshold, ``predicted``, replacing namesakes."""
+        """Add or replace ``score``, and ``predicted``: 1 if it reaches the threshold, else 0."""
         scores = map_texts(text_col, lambda texts: pa.array(self.probabilities(texts)), "double")
         scored = docs.withColumn("score", scores)
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -147,20 +147,20 @@ def _shares(texts: Block, buckets: np.ndarray) -> np.ndarray:
         hits = np.flatnonzero((column > 0) & real)
         owners = offsets.searchsorted(start + hits, "right") - 1
         np.add.at(counts.reshape(-1), owners * len(buckets) + column[hits] - 1, np.float32(1))
-    sizes = _PADDING + np.array([starting_here[a:b].sum() for a, b in pairwise(offsets)], np.float32)
-    counts /= sizes[:, None]
+    sizes = np.array([starting_here[start:end].sum() for start, end in pairwise(offsets)])
+    counts /= sizes[:, None] + _PADDING
     return counts
 
 
 def _characters(texts: Block) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' code points with a space before each text and room at the end, and their offsets."""
+    """The texts' code points, with a space before each and some at the end, and their offsets."""
     spaced = [" " + text.decode(errors="replace").lower() for text in texts]
     points = np.frombuffer(("".join(spaced) + " " * LONGEST).encode("utf-32-le"), np.uint32)
     return np.maximum(points, _SPACE), offsets_of(map(len, spaced))
 
 
 def _ngrams(characters: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For stretches of positions and each length: the n-grams' buckets, and which lie in one word."""
+    """By stretch of positions and by length: the n-grams' buckets, and which lie in one word."""
     for start in range(0, len(characters) - LONGEST, _CHARACTERS_AT_ONCE):
         stretch = characters[start : start + _CHARACTERS_AT_ONCE + LONGEST]
         count, letters = len(stretch) - LONGEST, stretch != _SPACE

@@ -1,4 +1,4 @@
-"""Toxicity, language and quality on documents that they haven't seen, and their training samples."""
+"""Toxicity, language and quality on unseen documents, and the samples they learn from."""
 
 import random
 from collections import Counter
@@ -25,8 +25,8 @@ from tests.llm.support import (
 
 def babble(words, seed, syllables="ba be bi da de di ka ke ki la le li ma me mi na ne ni"):
     """Words of a language that is made up for the tests."""
-    rng = random.Random(seed)
-    return " ".join("".join(rng.choices(syllables.split(), k=rng.randint(1, 3))) for _ in range(words))
+    rng, choice = random.Random(seed), syllables.split()
+    return " ".join("".join(rng.choices(choice, k=rng.randint(1, 3))) for _ in range(words))
 
 
 def held_out_rows(result, sample_dir, truth, fold, folds):
@@ -100,10 +100,10 @@ def test_gradients_in_both_directions():
     windows, targets = np.array([[256, 97, 98, 97, 99], [100, 101, 97, 256, 256]]), np.array([1, 0])
 
     def loss():
-        total = 0
+        total, inputs, recurrent = 0, weights["input"], weights["recurrent"]
         for symbols, target in zip(windows, targets):
-            ahead = plain_gru_states(weights["input"], weights["recurrent"][:, 0], symbols)
-            back = plain_gru_states(weights["input"], weights["recurrent"][:, 1], symbols[::-1] + 257)
+            ahead = plain_gru_states(inputs, recurrent[:, 0], symbols)
+            back = plain_gru_states(inputs, recurrent[:, 1], symbols[::-1] + 257)
             odds = np.exp(np.column_stack([ahead, back[::-1], np.ones(5)]) @ weights["output"].T)
             total -= np.log(odds[:, target] / odds.sum(axis=1))[symbols < 256].sum()
         return total

@@ -27,7 +27,7 @@ def by_all_pairs(ids, matrix, labels):
     linked = (unit(matrix) @ unit(matrix).T >= 0.98) & (labels[:, None] == labels)
     np.fill_diagonal(linked, False)
     roots = least_reachable(ids, ids[np.argwhere(linked)])
-    return {(own, links, roots[own], own == roots[own]): 1 for own, links in zip(ids, linked.sum(1))}
+    return {(own, n, roots[own], own == roots[own]): 1 for own, n in zip(ids, linked.sum(axis=1))}
 
 
 def test_the_query_finds_the_links_of_all_pairs(spark, sample_dir):

@@ -52,7 +52,8 @@ def walk(network, symbols):
     for state, symbol in zip(states, symbols):
         own = lexicon.class_of[symbol]
         first, last = lexicon.class_offsets[own : own + 2]
-        for layer, target in (weights["classes"], own), (weights["words"][first:last], symbol - first):
+        factors = [(weights["classes"], own), (weights["words"][first:last], symbol - first)]
+        for layer, target in factors:
             odds = np.exp(layer @ np.append(state, 1))
             total += math.log(odds[target] / odds.sum())
     return total
@@ -94,7 +95,8 @@ def test_state_is_carried_through_a_document_but_not_into_the_next(model, monkey
     monkeypatch.setattr(language_model, "_SCORED_AT_ONCE", 7)
     texts = [b"a dog ran", b"", " ".join(SENTENCES * 5).encode(), b"the unseen cat"]
     tokens = model.network.lexicon.read(texts)
-    expected = [walk(model.network, part) for part in np.split(tokens.symbols, tokens.offsets[1:-1])]
+    parts = np.split(tokens.symbols, tokens.offsets[1:-1])
+    expected = [walk(model.network, part) for part in parts]
     found = model.network.log_likelihoods(tokens.symbols, tokens.offsets)
     np.testing.assert_allclose(found * math.log(10), expected, rtol=1e-4)
 

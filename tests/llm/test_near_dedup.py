@@ -38,7 +38,7 @@ def links_among(sets):
         for shingle in shingles:
             holders[shingle].append(doc_id)
     sharing = {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}
-    return {(a, b) for a, b in sharing if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    return {(a, b) for a, b in sharing if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
 
 
 def by_all_pairs(texts, width):
@@ -94,8 +94,8 @@ def test_minima_and_maxima_estimate_the_similarity_without_bias():
 
 
 def test_odd_rows(spark):
-    rows = [*ODD_ROWS, (7, "THE  same\nrow twice"), (8, "a ROW without an id"), (9, LONG_TEXT + " x")]
-    docs = with_clashes(documents(spark, [*rows, (10, "É"), (11, "é")]))
+    rows = [*ODD_ROWS, (7, "THE  same\nrow twice"), (8, "a ROW without an id")]
+    docs = with_clashes(documents(spark, [*rows, (9, LONG_TEXT + " x"), (10, "É"), (11, "é")]))
     alone = [(1, 0), (2, 0), (3, 0), (5, 1), (10, 1), (11, 1)]
     assert rows_of(find_near_copies(docs)) == {
         **{(doc_id, size, doc_id, True): 1 for doc_id, size in alone},

@@ -57,7 +57,8 @@ def test_the_mix_repeats_documents_and_all_of_it_is_tokenised(results):
     )
     assert after / before == pytest.approx(1.5, abs=0.03)
     assert ids_in(tokenised) == ids_in(mixed) <= ids_in(unlike) + ids_in(unlike)
-    assert tokenised.agg(F.bool_and("round_trip"), F.sum("n_tokens") > after).first() == (True, True)
+    exact, tokens = tokenised.agg(F.bool_and("round_trip"), F.sum("n_tokens")).first()
+    assert exact and tokens > after
 
 
 def test_columns_pass_through(results):
