@@ -19,8 +19,9 @@ NEIGHBOURS_PER_SIDE = 5
 MIN_NEIGHBOURS = 4
 SPIKE_PERCENT = 10
 MIN_GAP_MINUTES = 15
-# Even if half of all bars opened at their low, this many in a row would be one in a million.
-MIN_TELLING_BARS = 20
+# The bars that each grade of evidence takes. Even if half of all bars opened at their low, this
+# many in a row would be one day in a million, and one in 128.
+EVIDENCE_BARS = {"strong": 20, "fair": 7, "weak": 1}
 
 
 def broken_rules() -> Column:
@@ -99,20 +100,23 @@ def find_gaps(
     )
 
 
-def find_overwritten_opens(stored: DataFrame, min_bars: int = MIN_TELLING_BARS) -> DataFrame:
-    """The ticker-days on which every bar with a price range opens at its low.
+def find_overwritten_opens(stored: DataFrame) -> DataFrame:
+    """The ticker-days on which every bar opens at its low, flat bars aside.
 
     That is the mark of the faulty update which copied lows into open prices. It shows without the
-    feed, and so also finds the days that are too old to be repaired from it.
+    feed, and so also finds the days that are too old to be repaired from it. Every such day is
+    listed; a short one can match by chance, which its ``evidence`` says.
     """
     bars = unique_bars(stored, "high", "low", "open_price")
     low, open_price = F.col("low"), F.col("open_price")
     days = (
-        bars.where((low > 0) & (F.col("high") > low) & (open_price > 0))
+        bars.where((low > 0) & ~F.col("high").eqNullSafe(low) & (open_price > 0))
         .groupBy(*TICKER_DAY)
         .agg(F.count("*").alias("bars"), F.bool_and(open_price == low).alias("all_at_low"))
     )
-    return days.where(F.col("all_at_low") & (F.col("bars") >= min_bars)).drop("all_at_low")
+    grades = (F.when(F.col("bars") >= least, grade) for grade, least in EVIDENCE_BARS.items())
+    evidence = F.coalesce(*grades).alias("evidence")
+    return days.where("all_at_low").select(*TICKER_DAY, "bars", evidence)
 
 
 def bar_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
