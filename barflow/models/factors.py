@@ -3,8 +3,8 @@
 The returns form a sparse matrix A, with a row of length 1 per ticker and a column per date and half
 hour. Its leading singular vectors are found by the block Lanczos method with thick restarts (Wu and
 Simon, 2000): in each pass, executors multiply a block of directions by A'A, each for its own
-tickers. Only such directions are ever held in one place, and their size doesn't depend on the
-number of tickers. For a short history the block spans all columns, and one pass is exact.
+tickers and on their stored returns only. Only such thin blocks are ever held in one place. Like a
+ticker's row, their height is bounded by the calendar, at 48 per date, whatever the data's size.
 """
 
 from collections.abc import Iterator
@@ -25,24 +25,18 @@ ship_with_tasks(__name__)
 FACTORS = 3
 MIN_RETURNS = 20
 
-# Up to this many columns the block is square; beyond, it has this many spare directions.
-EXACT_COLUMNS = 1024
+# A block has this many directions beyond the factors, which saves passes.
 SPARE_DIRECTIONS = 29
-# The most numbers in a block, which is broadcast: 128 MB, or over a century of sessions.
-MAX_BLOCK_SIZE = 1 << 24
+# A larger block, which takes decades of sessions, is multiplied a few directions at a time.
+BROADCAST_BYTES = 64 << 20
 
-# A task multiplies this many cells of the matrix at a time.
-_DENSE_CELLS = 1 << 22
-_MAX_PASSES = 300
-_KEPT_BLOCKS = 3
+_KEPT_BLOCKS = 4
 _TOLERANCE = 1e-7
 # A squared strength below this share of the greatest is rounding noise, not a factor.
 _RANK_CUTOFF = 1e-12
 
 
-def extract_factors(
-    stored: DataFrame, factors: int = FACTORS, exact_columns: int = EXACT_COLUMNS
-) -> DataFrame:
+def extract_factors(stored: DataFrame, factors: int = FACTORS) -> DataFrame:
     """Per ticker and ``factor``: the factor's ``strength`` and the ticker's ``loading`` on it.
 
     These are the singular values and left singular vectors. A matrix of lower rank has fewer.
@@ -52,7 +46,7 @@ def extract_factors(
     # At most 48 per date.
     times = rows.select(F.explode("times")).distinct().collect()
     columns = np.sort(np.array([time for (time,) in times], dtype=np.int64))
-    strengths, directions = _leading_directions(rows, columns, factors, exact_columns)
+    strengths, directions = _leading_directions(rows, columns, factors)
     shared = spark.sparkContext.broadcast((columns, directions / strengths))
 
     @F.pandas_udf("array<double>")
@@ -90,21 +84,20 @@ def _matrix_rows(stored: DataFrame) -> DataFrame:
 
 
 def _leading_directions(
-    rows: DataFrame, columns: np.ndarray, factors: int, exact_columns: int
+    rows: DataFrame, columns: np.ndarray, factors: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The greatest singular values, and the right singular vectors as columns."""
     size = len(columns)
     if size == 0:
         return np.empty(0), np.empty((0, 0))
-    width = size if size <= exact_columns else min(size, factors + SPARE_DIRECTIONS)
-    if size * width > MAX_BLOCK_SIZE:
-        raise ValueError(f"{size} half hours are too many for {factors} factors at once")
+    width = min(size, factors + SPARE_DIRECTIONS)
     basis = product = np.empty((size, 0))
     residuals = np.random.default_rng(0).standard_normal((size, width))
-    for _ in range(_MAX_PASSES):
+    while True:
         block = np.linalg.qr(np.hstack([basis, residuals]))[0][:, basis.shape[1] :]
         basis = np.hstack([basis, block])
-        product = np.hstack([product, _gram_times(rows, columns, block)])
+        slices = np.array_split(block, min(block.shape[1], 1 + block.nbytes // BROADCAST_BYTES), 1)
+        product = np.hstack([product, *(_gram_times(rows, columns, part) for part in slices)])
 
         # Turn the basis so that its best directions come first, and keep only those.
         squares, rotation = np.linalg.eigh(basis.T @ product)
@@ -116,7 +109,6 @@ def _leading_directions(
         found = min(factors, np.count_nonzero(squares > _RANK_CUTOFF * squares[0]))
         if np.linalg.norm(residuals[:, :found]) <= _TOLERANCE * squares[0]:
             return np.sqrt(squares[:found]), basis[:, :found]
-    raise RuntimeError(f"The factors had not settled after {_MAX_PASSES} passes")
 
 
 def _gram_times(rows: DataFrame, columns: np.ndarray, block: np.ndarray) -> np.ndarray:
@@ -126,11 +118,10 @@ def _gram_times(rows: DataFrame, columns: np.ndarray, block: np.ndarray) -> np.n
     def partial_product(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns, block = shared.value
         total = np.zeros(block.shape)
-        height = max(1, _DENSE_CELLS // len(columns))
         for batch in batches:
-            for top in range(0, len(batch), height):
-                part = _dense(batch[top : top + height], columns)
-                total += part.T @ (part @ block)
+            for times, values in zip(batch["times"], batch["values"], strict=True):
+                at = columns.searchsorted(times)
+                total[at] += np.outer(values, values @ block[at])
         cells = np.flatnonzero(total)
         yield pd.DataFrame({"cell": cells, "amount": total.ravel()[cells]})
 
@@ -140,10 +131,3 @@ def _gram_times(rows: DataFrame, columns: np.ndarray, block: np.ndarray) -> np.n
     product = np.zeros(block.size)
     product[sums["cell"].to_numpy()] = sums["amount"].to_numpy()
     return product.reshape(block.shape)
-
-
-def _dense(rows: pd.DataFrame, columns: np.ndarray) -> np.ndarray:
-    matrix = np.zeros((len(rows), len(columns)))
-    for line, times, values in zip(matrix, rows["times"], rows["values"], strict=True):
-        line[columns.searchsorted(times)] = values
-    return matrix

@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 from barflow.models import anomalies, clusters, factors, forecast, imputation, volatility
 from barflow.schema import KEY, MEASURES
 from barflow.sources.datasets import read_dataset
-from tests.support import DAY, assert_same_table, bag, bar, clock, frame, stated_result
+from tests.support import (
+    DAY,
+    assert_same_table,
+    bag,
+    bar,
+    clock,
+    frame,
+    stated_result,
+    write_datasets,
+)
 
 
 @pytest.fixture
@@ -164,19 +173,39 @@ def test_garch_fits_match_the_step_by_step_recursion(spark, data_dir, bars):
         assert fit.loss == pytest.approx(own, abs=1e-9) == min(others)
 
 
-@pytest.mark.parametrize("exact_columns", [factors.EXACT_COLUMNS, 0])
-def test_factors_match_a_dense_decomposition(spark, data_dir, exact_columns):
+def assert_factors_match_a_dense_decomposition(spark, data_dir):
     returns = stated_result(data_dir, "half_hour_returns").to_pandas()
     matrix = returns.pivot(index="ticker", columns=["date", "half_hour"], values="log_return")
     matrix = matrix[(matrix.count(axis=1) >= 20) & (matrix.abs().sum(axis=1) > 0)].fillna(0)
     left, strengths, _ = np.linalg.svd(matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
 
     stored = read_dataset(spark, data_dir, "minute_bars")
-    result = factors.extract_factors(stored, exact_columns=exact_columns).toPandas()
+    result = factors.extract_factors(stored).toPandas()
     loadings = result.pivot(index="ticker", columns="factor", values="loading")
     assert (list(loadings.index), list(loadings.columns)) == (list(matrix.index), [1, 2, 3])
     np.testing.assert_allclose(result.strength, strengths[result.factor - 1], rtol=1e-9)
     np.testing.assert_allclose(np.abs(loadings.values.T @ left[:, :3]), np.eye(3), atol=1e-6)
+    return matrix.shape
+
+
+def test_factors_match_a_dense_decomposition(spark, data_dir):
+    assert_factors_match_a_dense_decomposition(spark, data_dir)
+
+
+def test_a_long_history_needs_only_thin_blocks(spark, tmp_path, monkeypatch):
+    rng = np.random.default_rng(6)
+    returns = rng.normal(size=(60, 3)) @ rng.normal(size=(3, 1200)) + rng.normal(size=(60, 1200))
+    prices = (100 * np.exp(returns.cumsum(axis=1) / 500)).round(3)
+    rows = [
+        bar(f"T{ticker}", DAY - dt.timedelta(at // 40), clock(at % 40 * 30), close_price=price)
+        for (ticker, at), price in np.ndenumerate(prices)
+        if rng.random() < 0.7
+    ]
+    data_dir = write_datasets(tmp_path, {"minute_bars": rows})
+    monkeypatch.setattr(factors, "BROADCAST_BYTES", 200_000)
+    with mock.patch.object(factors, "_gram_times", wraps=factors._gram_times) as multiply:
+        assert assert_factors_match_a_dense_decomposition(spark, data_dir) == (60, 1170)
+    assert {call.args[2].shape for call in multiply.call_args_list} == {(1170, 16)}
 
 
 def test_a_matrix_of_rank_one_has_one_factor(spark):
