@@ -1,6 +1,6 @@
 """Which tickers on the watchlists move together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.functions.statistics import pearson
@@ -8,7 +8,6 @@ from barflow.functions.times import MINUTES_PER_DAY
 from barflow.operators.bars import half_hour_returns
 from barflow.operators.graph import connected_components
 from barflow.operators.joins import lookup, salted_join
-from barflow.operators.keyed import greatest_per_key
 from barflow.operators.tickers import listed_tickers
 from barflow.scratch import materialize
 from barflow.session import shuffle_partitions
@@ -19,6 +18,8 @@ LINK_CORRELATION = 0.5
 # A longer list is cut into tiles of about this many tickers, which are paired in parallel.
 TILE_SIZE = 128
 
+_ROLE = "struct<ticker: string, partner: string>"
+
 
 def correlate_listed(
     stored: DataFrame, watchlists: DataFrame, tile_size: int = TILE_SIZE
@@ -26,33 +27,30 @@ def correlate_listed(
     """The correlation of half-hour returns for tickers that share a list and enough half hours.
 
     The result has a row per pair, so it grows with the square of a list's length. Returns are
-    never shuffled per pair, though: they travel to their lists as one small map per ticker and
-    week, and are paired and summed up within the task that receives them.
+    never shuffled per pair, though. Each pair is given to one meeting of two tiles of one list, and
+    returns travel there as one small map per ticker and week.
     """
     weeks = materialize(_returns_by_week(stored))
     counts = weeks.groupBy("ticker").agg(F.sum(F.size("returns")).alias("returns"))
     active = counts.where(F.col("returns") >= MIN_COMMON_RETURNS)
     entries = lookup(watchlists.select("list_id", "ticker").distinct(), active, ["ticker"], "semi")
-    tiles = entries.groupBy("list_id").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     # An index fund is on every list, which makes it a hot key here.
     members = salted_join(
-        materialize(lookup(entries, tiles, ["list_id"])).withColumn("salt", F.hash("list_id")),
+        materialize(_seats(_pairs(entries, tile_size))).withColumn("salt", F.hash("meeting")),
         weeks.withColumn("salt", F.hash("week")),
         ["ticker"],
         "salt",
     )
     observations = (
-        _pair_within_lists(members)
-        .select("*", F.explode("returns_a").alias("time", "x"))
-        .withColumn("y", F.try_element_at("returns_b", F.col("time")))
+        _side_by_side(members)
+        .select("*", F.explode("returns").alias("time", "x"))
+        .withColumn("y", F.try_element_at("partner_returns", F.col("time")))
         .where(F.isnotnull("y"))
     )
-    pair = ["ticker_a", "ticker_b"]
-    per_list = observations.groupBy("list_id", *pair).agg(
+    correlations = observations.groupBy(*_in_order()).agg(
         F.count("*").alias("observations"), pearson("x", "y").alias("correlation")
     )
-    enough = per_list.where(F.col("observations") >= MIN_COMMON_RETURNS)
-    return greatest_per_key(enough, pair, ["list_id"]).drop("list_id")
+    return correlations.where(F.col("observations") >= MIN_COMMON_RETURNS)
 
 
 def group_linked(
@@ -92,20 +90,51 @@ def _returns_by_week(stored: DataFrame) -> DataFrame:
     return half_hour_returns(stored).groupBy("ticker", week).agg(returns)
 
 
-def _pair_within_lists(members: DataFrame) -> DataFrame:
-    """Set the weeks of two tickers of a list side by side, one pair of tiles to a join key."""
-    block = ["list_id", "week", "tile_a", "tile_b"]
-    tasks = shuffle_partitions(members.sparkSession)
+def _in_order() -> list[Column]:
+    pair = ["ticker", "partner"]
+    return [F.least(*pair).alias("ticker_a"), F.greatest(*pair).alias("ticker_b")]
 
-    def side(own: str, other: str) -> DataFrame:
-        return members.select(
-            "list_id",
-            "week",
-            F.pmod(F.xxhash64("ticker"), "tiles").alias(f"tile_{own}"),
-            F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias(f"tile_{other}"),
-            F.col("ticker").alias(f"ticker_{own}"),
-            F.col("returns").alias(f"returns_{own}"),
-        ).repartition(tasks, *block)
 
-    paired = side("a", "b").join(side("b", "a").hint("merge"), block)
-    return paired.where(F.col("ticker_a") < F.col("ticker_b"))
+def _pairs(entries: DataFrame, tile_size: int) -> DataFrame:
+    """Each ``ticker`` and ``partner`` that share a list, once, with their first ``meeting``."""
+    tiles = entries.groupBy("list_id").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    tiled = lookup(entries, tiles, ["list_id"])
+    own = F.pmod(F.xxhash64("ticker"), "tiles")
+
+    def side(name: str, others: Column) -> DataFrame:
+        both = F.sort_array(F.array(own, "other")).alias("tiles")
+        invited = tiled.withColumn("other", F.explode(others)).select(
+            F.struct("list_id", both).alias("meeting"), F.col("ticker").alias(name)
+        )
+        return invited.repartition(shuffle_partitions(entries.sparkSession), "meeting")
+
+    lower = side("ticker", F.sequence(own, F.col("tiles") - 1))
+    upper = side("partner", F.sequence(F.lit(0), own))
+    two_tiles = F.col("meeting.tiles")[0] < F.col("meeting.tiles")[1]
+    met = lower.join(upper, "meeting").where(two_tiles | (F.col("ticker") < F.col("partner")))
+    first = F.min(F.struct("meeting", "ticker", "partner")).alias("first")
+    return met.groupBy(*_in_order()).agg(first).select("first.*")
+
+
+def _seats(pairs: DataFrame) -> DataFrame:
+    """Each ``ticker`` that a meeting needs, its ``partners`` there, and if it ``is_partner``."""
+    roles = F.array(F.struct("ticker", "partner"), F.struct("partner", F.lit(None)).cast(_ROLE))
+    return (
+        pairs.select("meeting", F.inline(roles))
+        .groupBy("meeting", "ticker")
+        .agg(
+            F.collect_list("partner").alias("partners"),
+            F.bool_or(F.isnull("partner")).alias("is_partner"),
+        )
+    )
+
+
+def _side_by_side(members: DataFrame) -> DataFrame:
+    """Set each ticker's weeks beside those of its partners, within the task of their meeting."""
+    keys = ["meeting", "week"]
+    gathered = members.repartition(shuffle_partitions(members.sparkSession), *keys)
+    partners = gathered.where("is_partner").select(
+        *keys, F.col("ticker").alias("partner"), F.col("returns").alias("partner_returns")
+    )
+    paired = gathered.where(F.size("partners") > 0).join(partners.hint("merge"), keys)
+    return paired.where(F.array_contains("partners", F.col("partner")))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import logging
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from barflow.plans.intraday import PREVIEW_ROWS
 from barflow.plans.store import working_copy
 from barflow.schema import BAR, KEY
 from barflow.scratch import materialize, scratch_database
-from barflow.session import run_together, setting
+from barflow.session import estimated_bytes, run_together, setting
 from barflow.sources import tables
 from barflow.sources.datasets import read_dataset, register_dataset
 
@@ -23,6 +24,16 @@ log = logging.getLogger(__name__)
 
 # A ticker with fewer rows never holds up its bucket's task for long, whatever its share.
 MIN_HOT_ROWS = 100_000
+# A join has one task per bucket, so buckets are made about this large.
+BUCKET_BYTES = 128 << 20
+MIN_BUCKETS = 8
+
+
+def bucket_count(*scans: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> int:
+    """The number of buckets for tables that are to be joined, from the size of their files."""
+    allowed = int(scans[0].sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    needed = math.ceil(sum(map(estimated_bytes, scans)) / bucket_bytes)
+    return min(max(needed, MIN_BUCKETS), allowed)
 
 
 def join_colocated(
@@ -93,14 +104,15 @@ def ticker_colocated_join(
 ) -> DataFrame:
     """Stored next to staged values of each bar, from two tables bucketed by ticker."""
     database = scratch_database(spark)
-    buckets = buckets or spark.sparkContext.defaultParallelism
+    inputs = {name: read_dataset(spark, data_dir, name) for name in ("minute_bars", "staged_bars")}
+    buckets = buckets or bucket_count(*inputs.values())
 
     def bucketed(dataset: str) -> str:
         name = f"{database}.{dataset}"
-        tables.write_bucketed(read_dataset(spark, data_dir, dataset), name, "ticker", buckets, KEY)
+        tables.write_bucketed(inputs[dataset], name, "ticker", buckets, KEY)
         return name
 
-    names = run_together(spark, partial(bucketed, "minute_bars"), partial(bucketed, "staged_bars"))
+    names = run_together(spark, *(partial(bucketed, dataset) for dataset in inputs))
     return join_colocated(spark, *names)
 
 
