@@ -27,6 +27,7 @@ from barflow.sources.price_service import QUOTA_PER_SECOND, PriceService
 from barflow.sources.tables import read_table
 from barflow.sources.warehouse import Warehouse
 from barflow.streaming.loads import follow_responses
+from barflow.streaming.runner import STREAM_BUCKETS
 
 log = logging.getLogger(__name__)
 
@@ -48,14 +49,16 @@ def run(spark: SparkSession, args: Arguments) -> None:
         watchlists = read_dataset(spark, args.data, "watchlists")
     now = dt.datetime.now(ZoneInfo(service.exchange_zone))
     load_no = int(now.timestamp()) if args.load_no is None else args.load_no
-    store = BarStore(spark, args.table)
+    store = BarStore(spark, args.table, buckets=args.buckets)
 
     def attempt() -> None:
         tickers = listed_tickers(watchlists)
         fetched = fetch_to_archive(tickers, service, args.archive, now.date(), load_no)
-        load_intraday(watchlists, fetched, store)
-        if warehouse:
-            WarehouseStore(warehouse, args.warehouse_table, layout=args.layout).load(store.staged())
+        with store.writing():
+            load_intraday(watchlists, fetched, store)
+            if warehouse:
+                mirror = WarehouseStore(warehouse, args.warehouse_table, layout=args.layout)
+                mirror.load(store.staged())
 
     with_retries(attempt, RETRIES, args.retry_delay)
     skipped = skipped_report(store).read([now.date()]).where(F.col("load_no") == load_no)
@@ -65,7 +68,7 @@ def run(spark: SparkSession, args: Arguments) -> None:
 
 
 def replay(spark: SparkSession, args: Arguments) -> None:
-    """Load archived days one by one, skipping those that the ledger shows as done."""
+    """Load archived days one by one, skipping those that are loaded and unchanged."""
     saved, store = read_archive(spark, args.archive), BarStore(spark, args.table)
     ledger = load_days(saved, store, args.dates, retry_delay=args.retry_delay)
     ledger.orderBy(F.desc("run_date")).show()
@@ -73,13 +76,14 @@ def replay(spark: SparkSession, args: Arguments) -> None:
 
 def follow(spark: SparkSession, args: Arguments) -> None:
     """Merge the responses that have been archived since the last time."""
-    store = BarStore(spark, args.table)
+    store = BarStore(spark, args.table, buckets=args.buckets)
     follow_responses(stream_archive(spark, args.archive), store, args.checkpoint, args.every)
 
 
 def merge(spark: SparkSession, args: Arguments) -> None:
     """Merge the typed batch staged_bars into the table."""
-    BarStore(spark, args.table).load(read_dataset(spark, args.data, "staged_bars"), args.batch_id)
+    batch = read_dataset(spark, args.data, "staged_bars")
+    BarStore(spark, args.table).load(batch, args.batch_id, check_limits=args.check_limits)
 
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
@@ -190,8 +194,14 @@ def _parser() -> argparse.ArgumentParser:
     following.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
     following.add_argument("--every", help="keep running, at an interval such as '1 minute'")
 
+    for making, default in ((running, 1), (following, STREAM_BUCKETS)):
+        making.add_argument("--buckets", type=int, default=default, help="per date of a new table")
+
     merging = command(merge, "--table", "--data")
     merging.add_argument("--batch-id", required=True, help="give the same id when restarting")
+    merging.add_argument(
+        "--check-limits", action="store_true", help="refuse over-long text and malformed minutes"
+    )
 
     command(backfill, "--table", "--data")
     command(import_legacy, "--table", "--data")

@@ -23,6 +23,23 @@ _STRING = r'"[^"\\]*(?:"|(?:\\.[^"\\]*)++")'
 # Each of these matches the text from the previous match up to and including the next such value.
 _NEXT_STRING_VALUE = rf'\G([^"]*(?:{_STRING}{_SPACE}:[^"]*)*+){_STRING}'
 _NEXT_NUMBER = rf'\G([^"0-9-]*(?:{_STRING}[^"0-9-]*)*+)[0-9-][0-9.eE+-]*'
+# A double holds a plain number of up to 15 characters exactly enough to spell it again.
+_SHORT_NUMBER = r"[0-9.-]{1,15}+(?![0-9.eE+-])"
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_NEXT_LONG_NUMBER = (
+    rf'\G((?:[^"0-9-]++|{_STRING}|{_SHORT_NUMBER})*+)({_JSON_NUMBER})(?={_SPACE}[,\]}}])'
+)
+_SOME_LONG_NUMBER = rf":{_SPACE}+[0-9.-]{{1,15}}+[0-9.eE]"
+
+
+def with_exact_numbers(body: Column) -> Column:
+    """A body with quotes around each number that would lose digits in Spark's JSON reader.
+
+    The reader passes unquoted numbers through a double. Only well-formed numbers in the place of a
+    value are quoted, so a malformed body stays malformed.
+    """
+    quoted = F.regexp_replace(body, _NEXT_LONG_NUMBER, '$1"$2"')
+    return F.when(body.rlike(_SOME_LONG_NUMBER), quoted).otherwise(body)
 
 
 def parse_envelope(body: Column, fields: Sequence[str]) -> Column:
@@ -58,12 +75,6 @@ def has_no_content(body: Column) -> Column:
     return body.rlike(_NO_CONTENT)
 
 
-def measure_text(value: Column) -> Column:
-    """A measure's text. The parser hands over a number beyond double range as a quoted infinity."""
-    overflowed = value.isin('"Infinity"', '"-Infinity"')
-    return F.when(overflowed, F.translate(value, '"', "")).otherwise(value)
-
-
 def record_shapes(body: Column) -> Column:
     """The records of a usable body as JSON texts with every string blanked and every number 0.
 

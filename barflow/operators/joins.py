@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from barflow.session import estimated_bytes, shuffle_partitions
 
-# A key is hot if it has more rows than an average task. For this, the number of tasks is taken to be
-# within these limits, so the upper one also bounds the number of hot keys.
+# A key is hot if it has more rows than an average task. For this, the number of tasks is taken to
+# be within these limits, so the upper one also bounds the number of hot keys.
 MIN_TASKS, MAX_TASKS = 50, 100_000
 
 _TRACKED_PER_TASK = 10

@@ -8,36 +8,84 @@ unique keys:
 * several source rows that match one target key are *ambiguous*. A database would refuse the whole
   statement; here they are set aside, and the target keeps its rows for that key.
 
-Each join reduces one side to a row per key first, so repeats on both sides never multiply.
+Rows are only ever set beside a summary of their key, so repeats on both sides never multiply.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.operators.joins import lookup, unmatched_rows
+from barflow.operators.joins import fits_broadcast, hot_keys, lookup, unmatched_rows
+from barflow.operators.keyed import all_present
 from barflow.schema import KEY
 
 
+class Match:
+    """Target and source brought together by key, once, for all outcomes of a merge.
+
+    ``rows`` has every row of both sides. It takes one shuffle, which the rows of hot keys stay out
+    of. Cache it to get more than one result. ``unique`` promises that no source key repeats, so
+    only the target is searched for hot keys.
+    """
+
+    def __init__(
+        self, target: DataFrame, source: DataFrame, keys: Sequence[str] = KEY, unique: bool = False
+    ):
+        self._keys, self._columns = list(keys), target.columns
+        self._values = [name for name in target.columns if name not in keys]
+        stored = target.select(*keys, F.struct(*self._values).alias("_old"))
+        incoming = source.select(*keys, F.struct(*self._values).alias("_new"))
+        both = stored.unionByName(incoming, allowMissingColumns=True)
+        summary = {
+            "_stored": F.count("_old"),
+            "_copies": F.count("_new"),
+            "_update": F.first("_new", ignorenulls=True),
+        }
+
+        searched = both.where(F.isnotnull("_old")) if unique else both
+        hot = [] if fits_broadcast(searched) else list(hot_keys(searched, keys))
+        is_hot = F.xxhash64(*keys).isin(hot)
+        key = Window.partitionBy(*keys)
+        self.rows = both.where(~is_hot).withColumns({n: c.over(key) for n, c in summary.items()})
+        if hot:
+            crowds = both.where(is_hot)
+            summaries = crowds.groupBy(*keys).agg(*(c.alias(n) for n, c in summary.items()))
+            in_place = crowds.join(F.broadcast(summaries), self._keys, "left")
+            self.rows = self.rows.unionByName(in_place)
+        self._matched = all_present(keys) & (F.col("_stored") > 0)
+
+    def merged(self, take_from: Mapping[str, str] | None = None) -> DataFrame:
+        """The target after the merge. See :func:`update_matched` for ``take_from``."""
+        origins = {name: name for name in self._values} | dict(take_from or {})
+        update = F.struct(*(F.col("_update")[origins[name]].alias(name) for name in self._values))
+        row = F.when(self._matched & (F.col("_copies") == 1), update)
+        remaining = self.rows.where(F.isnotnull("_old") | ~self._matched)
+        chosen = remaining.withColumn("_row", row.otherwise(F.coalesce("_old", "_new")))
+        return chosen.select(*self._keys, "_row.*").select(*self._columns)
+
+    def ambiguous(self) -> DataFrame:
+        """The source rows that the merge sets aside."""
+        rivals = self.rows.where(F.isnotnull("_new") & self._matched & (F.col("_copies") > 1))
+        return rivals.select(*self._keys, "_new.*").select(*self._columns)
+
+
 def update_matched(
     target: DataFrame,
     source: DataFrame,
     keys: Sequence[str] = KEY,
     *,
     take_from: Mapping[str, str] | None = None,
-    unique: bool = False,
 ) -> DataFrame:
     """Every target row, overwritten where one source row has its key, with a flag ``updated``.
 
     A column takes the value of its namesake, null included, unless ``take_from`` names another
-    source column for it. ``unique`` promises that no source key repeats, which saves a shuffle.
+    source column for it.
     """
     values = [name for name in target.columns if name not in keys]
     new = F.struct(*(F.col((take_from or {}).get(name, name)).alias(name) for name in values))
-    changes = source.select(*keys, new.alias("_new"))
-    if not unique:
-        changes = _per_key(changes, keys).where(F.col("_copies") == 1).drop("_copies")
+    changes = _per_key(source.select(*keys, new.alias("_new")), keys)
+    changes = changes.where(F.col("_copies") == 1).drop("_copies")
     updated = F.isnotnull("_new")
     row = F.when(updated, F.col("_new")).otherwise(F.struct(*values))
     chosen = lookup(target, changes, keys, bypass_hot=True).select(
@@ -60,18 +108,13 @@ def upsert(
     take_from: Mapping[str, str] | None = None,
     unique: bool = False,
 ) -> DataFrame:
-    """The target after both branches of the merge. See :func:`update_matched` for the options."""
-    kept = update_matched(target, source, keys, take_from=take_from, unique=unique)
-    new = unmatched_rows(source.select(*target.columns), target, keys, bypass_hot=not unique)
-    return kept.drop("updated").unionByName(new)
+    """The target after both branches of the merge. See :class:`Match` for the options."""
+    return Match(target, source, keys, unique).merged(take_from)
 
 
 def ambiguous_rows(target: DataFrame, source: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """The source rows that a merge sets aside."""
-    repeated = repeated_keys(source, keys)
-    contested = lookup(target.select(*keys), repeated, keys, "left_semi", bypass_hot=True)
-    ambiguous = lookup(source, contested.distinct(), keys, "left_semi", bypass_hot=True)
-    return ambiguous.select(*source.columns)
+    return Match(target, source, keys).ambiguous()
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:

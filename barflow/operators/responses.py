@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions import payloads
 from barflow.operators.columns import compute_once
-from barflow.schema import RECORD_MEASURES, RESPONSE, SERVICE_FIELDS
+from barflow.schema import RESPONSE, SERVICE_FIELDS
 from barflow.session import built_once
 
 FIRST_ERROR_STATUS = 400
@@ -32,7 +32,7 @@ def with_skip_reason(responses: DataFrame) -> DataFrame:
     ``invalid_json``, ``empty`` (``[]``, ``{}`` or ``null``) and ``not_records`` (other JSON).
     """
     # Only the shape matters here, and skipping fields is three times as fast as reading them.
-    parsed = responses.withColumn("_envelope", _envelope("date"))
+    parsed = responses.withColumn("_envelope", _bare_envelope())
     return compute_once(parsed, "reason", _skip_reason()).drop("_envelope")
 
 
@@ -53,14 +53,36 @@ def explode_records(responses: DataFrame) -> DataFrame:
     so that a bad value costs one cell and not the record.
     """
     carried = [name for name in responses.columns if name not in ("status", "body")]
-    parsed = responses.withColumn("_envelope", _envelope(*SERVICE_FIELDS))
-    return parsed.select(*carried, _each_record()).withColumns(_record_fields()).drop("_record")
+    parsed = responses.withColumn("_envelope", _full_envelope())
+    records = parsed.select(*carried, F.posexplode(_records()).alias("position", "_record"))
+    return records.withColumns(_record_fields()).drop("_record")
+
+
+def unpack_responses(responses: DataFrame) -> DataFrame:
+    """The rows of :func:`explode_records` and one for each skipped response, from a single parse.
+
+    Only the latter have a ``skip``, with their ``status`` and ``reason``; their fields are null.
+    """
+    carried = [name for name in responses.columns if name not in ("status", "body")]
+    parsed = responses.withColumn("_envelope", _full_envelope())
+    judged = compute_once(parsed, "reason", _skip_reason())
+    skip = F.when(F.isnotnull("reason"), F.struct("status", "reason")).alias("skip")
+    each_record = F.posexplode_outer(_records()).alias("position", "_record")
+    return judged.select(*carried, skip, each_record).withColumns(_record_fields()).drop("_record")
+
+
+def _answer() -> Column:
+    return F.when(F.col("status") < FIRST_ERROR_STATUS, F.col("body"))
+
+
+@built_once
+def _bare_envelope() -> Column:
+    return payloads.parse_envelope(_answer(), ["date"])
 
 
 @built_once
-def _envelope(*fields: str) -> Column:
-    answered = F.when(F.col("status") < FIRST_ERROR_STATUS, F.col("body"))
-    return payloads.parse_envelope(answered, fields)
+def _full_envelope() -> Column:
+    return payloads.parse_envelope(payloads.with_exact_numbers(_answer()), SERVICE_FIELDS)
 
 
 @built_once
@@ -77,13 +99,11 @@ def _skip_reason() -> Column:
 
 
 @built_once
-def _each_record() -> Column:
+def _records() -> Column:
     envelope = F.col("_envelope")
-    records = F.when(payloads.holds_records(envelope), payloads.records_in(envelope))
-    return F.posexplode(records).alias("position", "_record")
+    return F.when(payloads.holds_records(envelope), payloads.records_in(envelope))
 
 
 @built_once
 def _record_fields() -> dict[str, Column]:
-    fields = {field.lower(): F.col("_record")[field] for field in SERVICE_FIELDS}
-    return fields | {name: payloads.measure_text(fields[name]) for name in RECORD_MEASURES}
+    return {field.lower(): F.col("_record")[field] for field in SERVICE_FIELDS}

@@ -1,11 +1,25 @@
 """Paths on whichever file system Spark is set up for: local disk, HDFS or an object store."""
 
 import random
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-_APPLICATION_NUMBER = str(random.SystemRandom().randrange(1, 2**31))
+from barflow.session import setting
+
+# Hadoop commits whatever finished tasks it finds in a job's working folder, and by default all
+# applications share that folder. A number of our own gives us another, which keeps the files that a
+# killed application left uncommitted out of this one's appends.
+_ATTEMPT = ("mapreduce.job.application.attempt.id", str(random.SystemRandom().randrange(1, 2**31)))
+APPEND_OPTIONS = dict([_ATTEMPT])
+
+_guard = threading.Lock()
+_appends: Counter[str] = Counter()
+_restorers: dict[str, ExitStack] = {}
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -25,10 +39,23 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
-def prepare_to_append(spark: SparkSession) -> None:
-    """Keep the files that a killed application left uncommitted out of this one's appends.
+@contextmanager
+def appending(spark: SparkSession) -> Iterator[None]:
+    """Apply ``APPEND_OPTIONS`` to inserts into tables, which take options only from the session.
 
-    Hadoop commits whatever finished tasks it finds in a job's working folder, and by default all
-    applications share that folder. A number of our own gives us another.
+    Appends may overlap in several threads. The last to end puts the session's own value back.
     """
-    spark.conf.set("mapreduce.job.application.attempt.id", _APPLICATION_NUMBER)
+    session = spark._jsparkSession.sessionUUID()
+    with _guard:
+        if not _appends[session]:
+            _restorers[session] = ExitStack()
+            _restorers[session].enter_context(setting(spark, *_ATTEMPT))
+        _appends[session] += 1
+    try:
+        yield
+    finally:
+        with _guard:
+            _appends[session] -= 1
+            if not _appends[session]:
+                del _appends[session]
+                _restorers.pop(session).close()

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from barflow.operators import cleaning
 from barflow.operators.joins import unmatched_rows
+from barflow.operators.keyed import greatest_per_key
 from barflow.plans.records import open_quarantine, quarantine_records
 from barflow.plans.store import BarStore, upsert_current, working_copy
-from barflow.schema import BAR
-from barflow.scratch import scratch_database
+from barflow.schema import BAR, KEY
+from barflow.scratch import materialize, scratch_database
 from barflow.session import run_together
 from barflow.sources import tables
 from barflow.sources.datasets import read_feed
@@ -30,31 +31,36 @@ def load_backlog(records: DataFrame, store: BarStore) -> None:
 
     Dates outside the backlog keep their files. After a stop, run it again.
     """
-    store.open()
-    quarantine = open_quarantine(store.spark, store.side_table("rejected_records"))
-    run_together(
-        store.spark,
-        lambda: store.stage(cleaning.current_bars(cleaning.clean_records(records))),
-        lambda: quarantine_records(records, quarantine),
-    )
-    upsert_current(store.bars, store.staged())
+    with store.writing():
+        quarantine = open_quarantine(store.spark, store.side_table("rejected_records"))
+        run_together(
+            store.spark,
+            lambda: store.stage(cleaning.current_bars(cleaning.clean_records(records))),
+            lambda: quarantine_records(records, quarantine),
+        )
+        upsert_current(store.bars, store.staged())
 
 
 def load_strictly(records: DataFrame, target: str, refusals: str) -> DataFrame:
     """Load only the loads in which every record is storable or empty, and return the target.
 
     Before the target is touched, the table ``refusals`` is replaced by a report with one row per
-    refused load and reason. Each stored bar keeps the ``load_no`` that it came from.
+    refused load and reason. Each stored bar keeps the ``load_no`` that it came from, and is never
+    overwritten by an older load.
     """
     spark = records.sparkSession
-    faults = cleaning.rejected_records(records).groupBy("load_no", "reason")
-    tables.write_table(faults.agg(F.count_distinct("row_id").alias("records")), refusals)
-    refused = tables.read_table(spark, refusals)
-    if not refused.isEmpty():
-        log.warning("Some loads were refused; %s lists them with their reasons", refusals)
-    sound = unmatched_rows(records, refused, ["load_no"], bypass_hot=True)
-    table = DatedTable(spark, target, LOADED_BAR).open()
-    upsert_current(table, cleaning.current_bars(cleaning.clean_records(sound)))
+    with DatedTable(spark, target, LOADED_BAR).writing() as table:
+        faults = cleaning.rejected_records(records).groupBy("load_no", "reason")
+        tables.write_table(faults.agg(F.count_distinct("row_id").alias("records")), refusals)
+        refused = tables.read_table(spark, refusals)
+        if not refused.isEmpty():
+            log.warning("Some loads were refused; %s lists them with their reasons", refusals)
+        sound = unmatched_rows(records, refused, ["load_no"], bypass_hot=True)
+        bars = cleaning.current_bars(cleaning.clean_records(sound))
+        if table.parts():
+            _merge_newer(table, materialize(bars.select(*LOADED_BAR)))
+        else:
+            table.add_parts(bars)
     return table.read()
 
 
@@ -70,3 +76,9 @@ def all_or_nothing_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     database = scratch_database(spark)
     records = read_feed(spark, data_dir)
     return load_strictly(records, f"{database}.minute_bars", f"{database}.refused_loads")
+
+
+def _merge_newer(table: DatedTable, bars: DataFrame) -> None:
+    stored = table.read(table.parts_of(bars)).withColumn("is_new", F.lit(False))
+    both = stored.unionByName(bars.withColumn("is_new", F.lit(True)))
+    table.rewrite(greatest_per_key(both, KEY, ["load_no", "is_new"]))

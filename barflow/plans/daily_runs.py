@@ -1,24 +1,32 @@
 """Loading one day per run, with retries and a ledger of what each run did.
 
+A run is known by its date and by the number and checksum of that date's responses. When responses
+are archived late, the day therefore counts as not yet run, and is loaded again.
+
 A run makes two ledger entries. ``staged`` holds its counts and is written before the target is
 touched, because afterwards nobody can tell which bars were new. ``merged`` marks the run as done.
 A restarted run reads the ledger and takes up the work where it was left.
 """
 
 import datetime as dt
+import hashlib
+import json
 import logging
 import time
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.operators.dates import Dates, dates_of
+from barflow.operators.cleaning import clean_records, current_bars
+from barflow.operators.dates import Dates, dates_of, on_dates
 from barflow.operators.joins import unmatched_rows
+from barflow.operators.responses import explode_records
 from barflow.plans.intraday import extract_bars, skipped_report
 from barflow.plans.store import BarStore, upsert_current, working_copy
-from barflow.schema import KEY
+from barflow.schema import KEY, RESPONSE_ORDER, ddl
 from barflow.session import run_together
 from barflow.sources import tables
 from barflow.sources.datasets import read_dataset
@@ -28,35 +36,35 @@ log = logging.getLogger(__name__)
 RETRIES = 3
 RETRY_DELAY_SECONDS = 60.0
 
-_COUNTS = ["responses", "skipped", "staged", "inserted", "table_rows"]
-_ENTRY = {"run_date": "date", "step": "string", **dict.fromkeys(_COUNTS, "bigint")}
+_COUNTS = ["skipped", "staged", "inserted", "table_rows"]
+_ENTRY = {
+    "run_date": "date",
+    "responses": "bigint",
+    "checksum": "bigint",
+    "step": "string",
+    **dict.fromkeys(_COUNTS, "bigint"),
+    # The dates of the staged bars.
+    "dates": "array<date>",
+    # The number of rows in each date that the run had to count, by a digest of its file names.
+    "counted": "map<string,bigint>",
+}
 
 # Called with the run date once the batch is staged. By raising, it stops the run before the merge.
 Gate = Callable[[dt.date], None]
 
 
+class _Run(NamedTuple):
+    run_date: dt.date
+    responses: int = 0
+    checksum: int = 0
+
+
 def load_day(
     saved: DataFrame, store: BarStore, run_date: dt.date, gate: Gate | None = None
 ) -> None:
-    """Load the responses of one run date, unless the ledger shows that this has been done."""
-    store.open()
-    tables.create_table(store.spark, _ledger_table(store), _ENTRY)
-    steps = {entry.step for entry in _entries(store).where(F.col("run_date") == run_date).collect()}
-    if "merged" in steps:
-        log.info("The run of %s is complete already", run_date)
-        return
-
-    day, batch_id = saved.where(F.col("run_date") == run_date), f"run of {run_date}"
-    if store.staged_batch() != batch_id:
-        extract_bars(day, store, partial(store.stage, batch_id=batch_id), [run_date])
-    staged = store.staged()
-    rows_by_date = dict(staged.groupBy("date").count().collect())
-    if "staged" not in steps:
-        _add_entry(store, run_date, "staged", **_batch_counts(store, day, run_date, rows_by_date))
-    if gate:
-        gate(run_date)
-    upsert_current(store.bars, staged, rows_by_date.keys())
-    _add_entry(store, run_date, "merged", table_rows=store.bars.read().count())
+    """Load the responses of one run date, unless the ledger shows that just these are loaded."""
+    (run,) = _runs_for(saved, [run_date])
+    _load(saved, store, run, gate)
 
 
 def load_days(
@@ -66,10 +74,12 @@ def load_days(
     gate: Gate | None = None,
     retry_delay: float = RETRY_DELAY_SECONDS,
 ) -> DataFrame:
-    """Run :func:`load_day` in date order, by default for every date, and return the ledger."""
-    tables.create_table(store.spark, _ledger_table(store), _ENTRY)
-    for run_date in sorted(dates_of(saved, "run_date") if run_dates is None else run_dates):
-        with_retries(partial(load_day, saved, store, run_date, gate), RETRIES, retry_delay)
+    """Do as :func:`load_day` in date order, by default for every date, and return the ledger."""
+    _open_ledger(store)
+    done = {_run_of(entry) for entry in _entries(store).where("step = 'merged'").collect()}
+    for run in _runs_for(saved, run_dates):
+        if run not in done:
+            with_retries(partial(_load, saved, store, run, gate), RETRIES, retry_delay)
     return read_ledger(store)
 
 
@@ -86,7 +96,7 @@ def with_retries(action: Callable[[], None], retries: int, delay: float) -> None
 
 def read_ledger(store: BarStore) -> DataFrame:
     """One row per run. ``table_rows`` is null while a run is unfinished."""
-    runs = _entries(store).groupBy("run_date").agg(*(F.max(name).alias(name) for name in _COUNTS))
+    runs = _entries(store).groupBy(*_Run._fields).agg(*(F.max(key).alias(key) for key in _COUNTS))
     updated = (F.col("staged") - F.col("inserted")).alias("updated")
     return runs.select(
         "run_date", "responses", "skipped", "staged", "inserted", updated, "table_rows"
@@ -106,8 +116,61 @@ def daily_runs_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_days(saved, working_copy(spark, data_dir), gate=stop_once, retry_delay=0)
 
 
+def _runs_for(saved: DataFrame, run_dates: Dates | None) -> list[_Run]:
+    """The runs that the saved responses call for, in date order."""
+    chosen = saved if run_dates is None else saved.where(on_dates(run_dates, "run_date"))
+    requests = chosen.select("run_date", "response_id").distinct().groupBy("run_date")
+    found = requests.agg(F.count("*"), F.bit_xor(F.xxhash64("response_id"))).collect()
+    runs = {date: _Run(date) for date in run_dates or ()} | {row[0]: _Run(*row) for row in found}
+    return sorted(runs.values())
+
+
+def _load(saved: DataFrame, store: BarStore, run: _Run, gate: Gate | None) -> None:
+    with store.writing():
+        _open_ledger(store)
+        # There are two short entries per run.
+        ledger = _entries(store).collect()
+        steps = {entry.step for entry in ledger if _run_of(entry) == run}
+        if "merged" in steps:
+            log.info("The run of %s is complete already", run.run_date)
+            return
+
+        _stage(saved, store, run, ledger)
+        staged = store.staged()
+        rows_by_date = dict(staged.groupBy("date").count().collect())
+        if "staged" not in steps:
+            _add_entry(store, run, "staged", **_batch_counts(store, run.run_date, rows_by_date))
+        if gate:
+            gate(run.run_date)
+        upsert_current(store.bars, staged, rows_by_date.keys())
+        _add_entry(store, run, "merged", dates=list(rows_by_date), **_table_counts(store, ledger))
+
+
+def _stage(saved: DataFrame, store: BarStore, run: _Run, ledger: list[Row]) -> None:
+    """Stage a run's bars, unless staging holds them already.
+
+    A day that is loaded after later ones must not undo their corrections. Where they delivered the
+    same bars, the newest delivery is staged.
+    """
+    batch_id = f"run of {run.run_date} with {run.responses} responses, checksum {run.checksum}"
+    later = [entry for entry in ledger if entry.run_date > run.run_date and entry.dates]
+
+    def deliver(bars: DataFrame) -> None:
+        dates = dates_of(bars) if later else set()
+        if overlapping := {entry.run_date for entry in later if dates.intersection(entry.dates)}:
+            records = explode_records(saved.where(on_dates(overlapping, "run_date")))
+            rivals = current_bars(clean_records(records), RESPONSE_ORDER)
+            both = bars.unionByName(rivals.join(bars, KEY, "left_semi"))
+            bars = current_bars(both, RESPONSE_ORDER)
+        store.stage(bars, batch_id)
+
+    if store.staged_batch() != batch_id:
+        day = saved.where(F.col("run_date") == run.run_date)
+        extract_bars(day, store, deliver, [run.run_date])
+
+
 def _batch_counts(
-    store: BarStore, day: DataFrame, run_date: dt.date, rows_by_date: dict[dt.date, int]
+    store: BarStore, run_date: dt.date, rows_by_date: dict[dt.date, int]
 ) -> dict[str, int]:
     staged, dates = sum(rows_by_date.values()), rows_by_date.keys()
 
@@ -116,25 +179,39 @@ def _batch_counts(
             return staged
         return unmatched_rows(store.staged(), store.bars.read(dates), KEY).count()
 
-    responses, skipped, inserted = run_together(
-        store.spark,
-        lambda: day.select("response_id").distinct().count(),
-        lambda: skipped_report(store).read([run_date]).count(),
-        new_keys,
+    skipped, inserted = run_together(
+        store.spark, lambda: skipped_report(store).read([run_date]).count(), new_keys
     )
-    return {"responses": responses, "skipped": skipped, "staged": staged, "inserted": inserted}
+    return {"skipped": skipped, "staged": staged, "inserted": inserted}
+
+
+def _table_counts(store: BarStore, ledger: list[Row]) -> dict:
+    """The target's size. Only dates whose files no earlier run has counted are read."""
+    known = {files: rows for entry in ledger for files, rows in (entry.counted or {}).items()}
+    digests = {
+        date: hashlib.blake2b(repr((date, names)).encode(), digest_size=16).hexdigest()
+        for date, names in store.bars.files_by_date().items()
+    }
+    changed = [date for date, digest in digests.items() if digest not in known]
+    rows_by_date = dict(store.bars.read(changed).groupBy("date").count().collect())
+    counted = {digests[date]: rows_by_date.get(date, 0) for date in changed}
+    return {"counted": counted, "table_rows": sum(map((known | counted).get, digests.values()))}
+
+
+def _run_of(entry: Row) -> _Run:
+    return _Run(*(entry[name] for name in _Run._fields))
 
 
-def _ledger_table(store: BarStore) -> str:
-    return store.side_table("runs")
+def _open_ledger(store: BarStore) -> None:
+    tables.create_table(store.spark, store.side_table("runs"), _ENTRY)
 
 
 def _entries(store: BarStore) -> DataFrame:
-    return tables.read_table(store.spark, _ledger_table(store))
+    return tables.read_table(store.spark, store.side_table("runs"))
 
 
-def _add_entry(store: BarStore, run_date: dt.date, step: str, **counts: int) -> None:
-    values = {"run_date": run_date, "step": step, **counts}
-    columns = (F.lit(values.get(name)).cast(kind).alias(name) for name, kind in _ENTRY.items())
-    entry = store.spark.range(1, numPartitions=1).select(*columns)
-    tables.write_table(entry, _ledger_table(store), "append")
+def _add_entry(store: BarStore, run: _Run, step: str, **findings: object) -> None:
+    text = json.dumps({**run._asdict(), "step": step, **findings}, default=str)
+    entry = F.from_json(F.lit(text), ddl(_ENTRY), {"mode": "FAILFAST"})
+    row = store.spark.range(1, numPartitions=1).select(F.inline(F.array(entry)))
+    tables.write_table(row, store.side_table("runs"), "append")

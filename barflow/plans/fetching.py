@@ -1,6 +1,7 @@
 """Asking the price service for every listed ticker, and keeping what it answers."""
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from barflow.sources.archive import add_to_archive, read_archive
 from barflow.sources.datasets import read_dataset
 from barflow.sources.price_service import PriceService, replay_transport
 
+# Answers are archived after about this many seconds' worth of the request quota.
+CHUNK_SECONDS = 600
+
 REPLAY_SERVICE = PriceService(
     "replay://saved", token="unused", transport=replay_transport, requests_per_second=None
 )
@@ -33,21 +37,29 @@ def fetch_to_archive(
     run_date: dt.date,
     load_no: int,
     account_id: int = 0,
+    chunk_seconds: float = CHUNK_SECONDS,
 ) -> DataFrame:
     """Fetch distinct tickers as load ``load_no`` into an archive, and return its responses.
 
     A later load needs a higher number. Starting a load again asks only for the tickers that the
-    archive doesn't hold for it yet.
+    archive doesn't hold for it yet. Under a quota, answers are archived in chunks, so a crash costs
+    the requests of one chunk at most.
     """
     spark = tickers.sparkSession
 
     def archived() -> DataFrame:
         return read_archive(spark, archive, [run_date]).where(F.col("load_no") == load_no)
 
-    answers = fetch_once(tickers.join(archived(), "ticker", "left_anti"), service)
+    missing, chunks = tickers.join(archived(), "ticker", "left_anti"), 1
+    if service.requests_per_second:
+        missing = materialize(missing)
+        chunks = math.ceil(missing.count() / (service.requests_per_second * chunk_seconds))
     run = {"load_no": load_no, "account_id": account_id, "run_date": run_date}
-    tagged = answers.withColumns({name: F.lit(run[name]).cast(RESPONSE[name]) for name in run})
-    add_to_archive(tagged.withColumn("response_id", F.xxhash64(*run, "ticker")), archive)
+    tags = {name: F.lit(value).cast(RESPONSE[name]) for name, value in run.items()}
+    for chunk in range(chunks):
+        due = missing.where(F.pmod(F.hash("ticker"), F.lit(chunks)) == chunk)
+        answers = fetch_once(due, service).withColumns(tags)
+        add_to_archive(answers.withColumn("response_id", F.xxhash64(*run, "ticker")), archive)
     return archived()
 
 

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from barflow.operators import cleaning, responses
 from barflow.operators.dates import Dates
@@ -14,7 +15,6 @@ from barflow.schema import RECORD, RESPONSE_ORDER
 from barflow.session import cached, run_together
 from barflow.sources.datasets import read_dataset
 from barflow.sources.dated_table import DatedTable
-from barflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -37,9 +37,10 @@ def load_intraday(watchlists: DataFrame, saved: DataFrame, store: BarStore) -> l
     deliveries of a bar the newest wins. Running the load again changes nothing.
     """
     listed = lookup(saved, listed_tickers(watchlists), ["ticker"], "left_semi", bypass_hot=True)
-    extract_bars(listed, store.open(), deliver=store.stage)
-    upsert_current(store.bars, store.staged())
-    preview = read_table(store.spark, store.bars.name, PREVIEW_ROWS).collect()
+    with store.writing():
+        extract_bars(listed, store, deliver=store.stage)
+        upsert_current(store.bars, store.staged())
+        preview = store.bars.read().take(PREVIEW_ROWS)
     log.info("Loaded %s and read %d rows back", store.bars.name, len(preview))
     return preview
 
@@ -58,14 +59,16 @@ def extract_bars(
     """
     report, quarantine = skipped_report(store).open(), element_quarantine(store).open()
     needed = saved.select("response_id", "load_no", "run_date", "ticker", "status", "body")
-    records = responses.explode_records(responses.distinct_responses(needed))
-    with cached(cleaning.screen_records(records)) as screened:
+    # Copies of a response are parsed like any other, and cancel out in each of the narrow results.
+    with cached(cleaning.screen_records(responses.unpack_responses(needed))) as screened:
         bars = cleaning.current_bars(cleaning.accepted(screened), RESPONSE_ORDER)
-        rejected = cleaning.rejected(screened)
+        rejected = cleaning.rejected(screened).select(*REJECTED_ELEMENT).distinct()
+        failures = screened.where(F.isnotnull("skip")).select("*", "skip.*")
+        skipped = failures.select(*responses.SKIPPED).distinct()
         run_together(
             store.spark,
             lambda: deliver(bars),
-            lambda: report.append_unseen(responses.skipped(needed), ["response_id"], run_dates),
+            lambda: report.append_unseen(skipped, ["response_id"], run_dates),
             lambda: quarantine.append_unseen(rejected, ["response_id", "position"], run_dates),
         )
     log.info("Skipped responses are in %s, rejected records in %s", report.name, quarantine.name)

@@ -7,8 +7,10 @@ from barflow.functions.numbers import shortest_spelling
 from barflow.functions.times import parse_date
 from barflow.operators import cleaning
 from barflow.operators.dates import dates_of
+from barflow.operators.joins import unmatched_rows
 from barflow.plans.store import BarStore, working_copy
 from barflow.schema import BAR, KEY, RECORD
+from barflow.scratch import materialize
 from barflow.session import run_together
 from barflow.sources import tables
 from barflow.sources.datasets import read_dataset
@@ -30,19 +32,21 @@ def import_export(
 ) -> None:
     """Add the export's bars whose key the table lacks; a stored bar is never changed.
 
-    Identical rows count once. Rows that can't be stored are quarantined. Importing again adds
-    nothing.
+    Identical rows count once. Rows that can't be stored are quarantined. The new bars arrive all
+    together or not at all, so importing again, after a stop or not, adds just what is missing.
     """
-    table = store.bars.open()
     screened = cleaning.screen_records(as_records(export).distinct(), date_pattern)
     bars = cleaning.accepted(screened).select(*BAR).distinct()
     rejected = cleaning.rejected(screened)
     dates = dates_of(export.select("date").distinct(), parse_date(F.col("date"), date_pattern))
-    run_together(
-        store.spark,
-        lambda: table.append_unseen(bars, KEY, dates - {None}),
-        lambda: tables.append_unseen(rejected, store.side_table("rejected_imports")),
-    )
+    with store.bars.writing() as table:
+        new, _ = run_together(
+            store.spark,
+            lambda: materialize(unmatched_rows(bars, table.read(dates - {None}), KEY)),
+            lambda: tables.append_unseen(rejected, store.side_table("rejected_imports")),
+        )
+        if parts := table.parts_of(new):
+            table.rewrite(table.read(parts).unionByName(new))
 
 
 def import_legacy_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,20 +22,20 @@ def remove_duplicates(store: BarStore) -> DataFrame:
     The row with the most volume is kept, as the most complete report of its minute. Rows without a
     usable key are moved to a quarantine first, so a stop at any point loses nothing.
     """
-    table = store.bars.open()
-    stored = table.read()
-    keyless = stored.where(~has_usable_key())
-    copies = stored.where(has_usable_key()).groupBy(*KEY).agg(F.count("*").alias("copies"))
-    repeats, keyless_dates, _ = run_together(
-        store.spark,
-        lambda: materialize(copies.where(F.col("copies") > 1)),
-        lambda: dates_of(keyless),
-        lambda: tables.append_unseen(keyless, store.side_table("keyless")),
-    )
-    dates = dates_of(repeats) | keyless_dates
-    if dates:
-        kept = greatest_per_key(table.read(dates).where(has_usable_key()), KEY, PREFERENCE)
-        table.rewrite(kept, may_empty=keyless_dates)
+    with store.bars.writing() as table:
+        stored = table.read()
+        keyless = stored.where(~has_usable_key())
+        copies = stored.where(has_usable_key()).groupBy(*KEY).agg(F.count("*").alias("copies"))
+        repeats, keyless_dates, _ = run_together(
+            store.spark,
+            lambda: materialize(copies.where(F.col("copies") > 1)),
+            lambda: dates_of(keyless),
+            lambda: tables.append_unseen(keyless, store.side_table("keyless")),
+        )
+        dates = dates_of(repeats) | keyless_dates
+        if dates:
+            kept = greatest_per_key(table.read(dates).where(has_usable_key()), KEY, PREFERENCE)
+            table.rewrite(kept, may_empty=keyless_dates)
     return table.read().join(repeats, KEY, "left").fillna(1, ["copies"])
 
 
@@ -45,7 +45,6 @@ def restore_open_prices(store: BarStore, records: DataFrame) -> DataFrame:
     An open that equals its low may be genuine. It is replaced only if the feed's current version of
     the bar has the same low, and so is the same revision, but another positive open.
     """
-    table = store.bars.open()
     current = cleaning.current_bars(cleaning.clean_records(records))
     telling = current.where((F.col("open_price") > 0) & (F.col("open_price") != F.col("low")))
     evidence = materialize(telling.select(*KEY, "low", F.col("open_price").alias("true_open")))
@@ -53,12 +52,13 @@ def restore_open_prices(store: BarStore, records: DataFrame) -> DataFrame:
 
     repaired = F.isnotnull("true_open") & F.col("open_price").eqNullSafe(F.col("low"))
     restored = F.when(repaired, F.col("true_open")).otherwise(F.col("open_price"))
-    matched = lookup(table.read(covered), evidence, [*KEY, "low"], bypass_hot=True)
-    checked = matched.withColumns({"repaired": repaired, "open_price": restored})
-    checked = materialize(checked.select(*BAR, "repaired"))
-    changed = dates_of(checked.where("repaired"))
-    if changed:
-        table.rewrite(checked.where(on_dates(changed)))
+    with store.bars.writing() as table:
+        matched = lookup(table.read(covered), evidence, [*KEY, "low"], bypass_hot=True)
+        checked = matched.withColumns({"repaired": repaired, "open_price": restored})
+        checked = materialize(checked.select(*BAR, "repaired"))
+        changed = dates_of(checked.where("repaired"))
+        if changed:
+            table.rewrite(checked.where(on_dates(changed)))
     unchecked = table.read().where(~on_dates(covered))
     return checked.unionByName(unchecked.withColumn("repaired", F.lit(False)))
 

@@ -22,7 +22,7 @@ def split_by_batch(target: DataFrame, batch: DataFrame) -> tuple[DataFrame, Data
 def staged_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bar table after the batch has gone through staging and been merged into it."""
     store = working_copy(spark, data_dir)
-    store.load(read_dataset(spark, data_dir, "staged_bars"))
+    store.load(read_dataset(spark, data_dir, "staged_bars"), batch_id="staged_bars")
     return store.bars.read()
 
 
@@ -35,14 +35,15 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_upsert_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merge with the faulty update of earlier loads, to compare with tables they wrote."""
     batch, reached, rest = _merge_inputs(spark, data_dir)
-    _report(reached, batch)
-    return merge.upsert(reached, batch, take_from=OPEN_FROM_LOW).unionByName(rest)
+    match = merge.Match(reached, batch)
+    _report(match.ambiguous())
+    return match.merged(take_from=OPEN_FROM_LOW).unionByName(rest)
 
 
 def merge_update_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch applied as corrections: stored bars are overwritten, and none is added."""
     batch, reached, rest = _merge_inputs(spark, data_dir)
-    _report(reached, batch)
+    _report(merge.ambiguous_rows(reached, batch))
     untouched = rest.withColumn("updated", F.lit(False))
     return merge.update_matched(reached, batch).unionByName(untouched)
 
@@ -65,6 +66,5 @@ def _merge_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return batch, *split_by_batch(read_dataset(spark, data_dir, "minute_bars"), batch)
 
 
-def _report(target: DataFrame, batch: DataFrame) -> None:
-    table = f"{scratch_database(batch.sparkSession)}.conflicts"
-    report_conflicts(merge.ambiguous_rows(target, batch), table)
+def _report(ambiguous: DataFrame) -> None:
+    report_conflicts(ambiguous, f"{scratch_database(ambiguous.sparkSession)}.conflicts")

@@ -1,18 +1,20 @@
 """The bar table, and the way batches get into it: empty staging, fill it, merge."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.operators import merge
-from barflow.operators.dates import Dates, dates_of
+from barflow.operators.limits import require_column_limits
 from barflow.schema import BAR
 from barflow.scratch import scratch_database
+from barflow.session import cached
 from barflow.sources import tables
 from barflow.sources.datasets import read_dataset
-from barflow.sources.dated_table import BATCH_PROPERTY, DatedTable
+from barflow.sources.dated_table import BATCH_PROPERTY, DatedTable, Parts
 
 log = logging.getLogger(__name__)
 
@@ -22,11 +24,16 @@ class BarStore:
 
     Staging carries the id of the batch that it holds, and the target that of the last batch merged
     into it. That is what makes a stopped load safe to start again.
+
+    A new target divides each date into ``buckets`` buckets of tickers. One suits daily batches of
+    all tickers; a stream of a few tickers at a time rewrites less with more.
     """
 
-    def __init__(self, spark: SparkSession, target: str, staging: str | None = None):
+    def __init__(
+        self, spark: SparkSession, target: str, staging: str | None = None, buckets: int = 1
+    ):
         self.spark = spark
-        self.bars = DatedTable(spark, target)
+        self.bars = DatedTable(spark, target, new_buckets=buckets)
         self.staging = staging or self.side_table("staging")
         self.conflicts = self.side_table("conflicts")
 
@@ -39,22 +46,41 @@ class BarStore:
         tables.create_table(self.spark, self.staging, BAR)
         return self
 
+    @contextmanager
+    def writing(self, wait: float = 0) -> Iterator["BarStore"]:
+        """Open the store, and keep other writers away from all its tables for a block.
+
+        If another writer still has it after ``wait`` seconds, ``TableBusyError`` is raised.
+        """
+        with self.bars.lease.held(wait):
+            yield self.open()
+
     def load(
         self,
         batch: DataFrame,
-        batch_id: str | None = None,
+        batch_id: str,
         take_from: Mapping[str, str] | None = None,
+        *,
+        check_limits: bool = False,
     ) -> None:
-        """Stage a typed batch and merge it. Repeating the call with its ``batch_id`` is safe."""
-        self.open()
-        self.stage(batch, batch_id)
-        self.merge_staged(take_from)
+        """Stage a typed batch and merge it. After a stop, repeat the call with the same id.
+
+        With ``check_limits``, a batch with over-long text or a malformed minute is refused whole.
+        """
+        if not batch_id:
+            raise ValueError("A batch needs an id, by which a restarted load recognises it")
+        if check_limits:
+            require_column_limits(batch)
+        with self.writing():
+            self.stage(batch, batch_id)
+            self.merge_staged(take_from)
 
     def stage(self, batch: DataFrame, batch_id: str | None = None) -> None:
         """Make a batch the only content of staging, where it stays until the next one."""
-        tables.set_property(self.spark, self.staging, BATCH_PROPERTY, "")
-        tables.write_table(batch.select(*BAR), self.staging, "truncate")
-        tables.set_property(self.spark, self.staging, BATCH_PROPERTY, batch_id or uuid4().hex)
+        with self.bars.lease.held():
+            tables.set_property(self.spark, self.staging, BATCH_PROPERTY, "")
+            tables.write_table(batch.select(*BAR), self.staging, "truncate")
+            tables.set_property(self.spark, self.staging, BATCH_PROPERTY, batch_id or uuid4().hex)
 
     def staged_batch(self) -> str:
         """The id of the staged batch; empty if staging was never filled, or only in part."""
@@ -72,27 +98,30 @@ class BarStore:
         Rows with a null key part are inserted by every merge, so a second merge of the same batch
         would double them. Calling this again, after a stop or not, only finishes the first.
         """
-        staged, batch_id = self.staged(), self.staged_batch()
-        if self.bars.open().last_batch() == batch_id:
-            log.info("Batch %s is in %s already", batch_id, self.bars.name)
-            return
-        stored = self.bars.read(dates_of(staged))
-        report_conflicts(merge.ambiguous_rows(stored, staged), self.conflicts)
-        self.bars.rewrite(merge.upsert(stored, staged, take_from=take_from), batch_id=batch_id)
-
-
-def upsert_current(table: DatedTable, bars: DataFrame, dates: Dates | None = None) -> None:
+        with self.bars.writing() as table:
+            staged, batch_id = self.staged(), self.staged_batch()
+            if table.last_batch() == batch_id:
+                log.info("Batch %s is in %s already", batch_id, table.name)
+                return
+            match = merge.Match(table.read(table.parts_of(staged)), staged)
+            with cached(match.rows):
+                report_conflicts(match.ambiguous(), self.conflicts)
+                table.rewrite(match.merged(take_from), batch_id=batch_id)
+
+
+def upsert_current(table: DatedTable, bars: DataFrame, parts: Parts | None = None) -> None:
     """Merge bars with distinct, complete keys into a table. Doing so twice changes nothing.
 
-    Bars for dates that the table doesn't hold yet, the usual daily case, need no join.
+    Bars for dates that the table doesn't hold yet, the usual daily case, need no matching. Passing
+    ``parts`` that cover the bars saves finding them.
     """
-    stored = table.dates()
-    if stored and dates is None:
-        dates = dates_of(bars)
-    if stored and not stored.isdisjoint(dates):
-        table.rewrite(merge.upsert(table.read(dates), bars, unique=True))
-    else:
-        table.add_dates(bars)
+    with table.lease.held():
+        if parts is None:
+            parts = table.parts_of(bars) if table.parts() else ()
+        if table.holds_any(parts):
+            table.rewrite(merge.upsert(table.read(parts), bars, unique=True))
+        else:
+            table.add_parts(bars)
 
 
 def report_conflicts(ambiguous: DataFrame, table: str) -> None:
@@ -102,8 +131,8 @@ def report_conflicts(ambiguous: DataFrame, table: str) -> None:
         log.warning("%d staged rows that match ambiguously are waiting in %s", waiting, table)
 
 
-def working_copy(spark: SparkSession, data_dir: str) -> BarStore:
+def working_copy(spark: SparkSession, data_dir: str, buckets: int = 1) -> BarStore:
     """A store in a scratch database whose target starts as the folder's ``minute_bars``."""
-    store = BarStore(spark, f"{scratch_database(spark)}.minute_bars")
+    store = BarStore(spark, f"{scratch_database(spark)}.minute_bars", buckets=buckets)
     store.bars.open().append(read_dataset(spark, data_dir, "minute_bars"))
     return store

@@ -28,7 +28,8 @@ def refresh_summary(summary: DatedTable, store: BarStore) -> None:
     touched = ticker_days(store.staged())
     dates = dates_of(touched)
     bars = lookup(store.bars.read(dates), touched, TICKER_DAY, "left_semi", bypass_hot=True)
-    summary.replace_groups(touched, summarize_days(bars), dates)
+    with summary.writing():
+        summary.replace_groups(touched, summarize_days(bars), dates)
 
 
 def refresh_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def refresh_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def merged_store() -> BarStore:
         store = working_copy(spark, data_dir)
-        store.load(read_dataset(spark, data_dir, "staged_bars"))
+        store.load(read_dataset(spark, data_dir, "staged_bars"), batch_id="staged_bars")
         return store
 
     starting = summarize_days(read_dataset(spark, data_dir, "minute_bars"))

@@ -6,6 +6,8 @@ loses no work. Every folder has a fresh name, and only such folders are ever rem
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,3 +66,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """The same for the length of a block, for applications that never end."""
+    folder = WorkFolder(rows.sparkSession)
+    try:
+        rows.write.parquet(f"{folder.path}/rows")
+        yield rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    finally:
+        folder.remove()

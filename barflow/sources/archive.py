@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barflow.operators.dates import Dates, dates_of, on_dates
 from barflow.operators.responses import distinct_responses
-from barflow.paths import exists, prepare_to_append
+from barflow.paths import APPEND_OPTIONS, exists
 from barflow.schema import RESPONSE, ddl
 
 # Spark's default format would cut timestamps to milliseconds.
@@ -27,8 +27,8 @@ def add_to_archive(responses: DataFrame, folder: str) -> None:
     if exists(spark, folder):
         archived = read_archive(spark, folder, dates_of(responses, "run_date"))
         fresh = fresh.join(archived, "response_id", "left_anti")
-    prepare_to_append(spark)
-    fresh.write.options(**_FORMAT).partitionBy("run_date").json(folder, mode="append")
+    writer = fresh.write.options(**_FORMAT, **APPEND_OPTIONS)
+    writer.partitionBy("run_date").json(folder, mode="append")
 
 
 def read_archive(spark: SparkSession, folder: str, run_dates: Dates | None = None) -> DataFrame:

@@ -1,35 +1,47 @@
-"""A catalog table that is partitioned by date and changed a few dates at a time.
+"""A catalog table that is partitioned by date and changed a few partitions at a time.
 
-Parquet has no MERGE, so changing a row means rewriting its date. Overwriting a partition from a
-query that reads it would lose the date if the job stopped half-way. A rewrite therefore takes two
+A table may also divide each date into buckets of tickers, so that a batch with a few tickers costs
+only their buckets. A *part* is a date, which stands for all its buckets, or a date and a bucket.
+
+Parquet has no MERGE, so changing a row means rewriting its partition. Overwriting a partition from
+a query that reads it would lose rows if the job stopped half-way. A rewrite therefore takes two
 steps:
 
 1. The new content is saved as the table ``NAME_pending``. Spark registers a table only after its
    files are complete, so a pending table that exists is whole.
-2. It is copied over the dates concerned, and dropped.
+2. It is copied over the partitions concerned, and dropped.
 
 A stop during the first step leaves the table untouched. The second step can be repeated any number
-of times, and :meth:`DatedTable.open` finishes it. A table takes one writer at a time.
+of times, and the next writer finishes it. A lease admits one writer at a time.
 """
 
 import datetime as dt
 import json
-from collections.abc import Sequence
+import re
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators.dates import Dates, dates_of, on_dates
 from barflow.operators.joins import unmatched_rows, unseen_rows
-from barflow.paths import prepare_to_append
+from barflow.paths import appending
 from barflow.schema import BAR, Schema
 from barflow.scratch import WorkFolder
 from barflow.session import cached, estimated_bytes
 from barflow.sources import tables
+from barflow.sources.lease import Lease
 from barflow.sources.tables import quoted
 
+Part = dt.date | None | tuple[dt.date | None, int]
+Parts = Collection[Part]
+
 BATCH_PROPERTY = "barflow.batch"
+BUCKET = "ticker_bucket"
 
 # A rewrite aims at files of this size, but a small one may make a few small files in parallel.
 _FILE_BYTES = 64 << 20
@@ -38,40 +50,96 @@ _SMALL_FILES = 8
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _OVERWRITE_MODE = "partitionOverwriteMode"
+_BUCKETS_OPTION = "ticker_buckets"
 
 
 @dataclass(frozen=True)
 class DatedTable:
-    """A table with one partition per ``date_column`` value, its files sorted by ``order``."""
+    """A table partitioned by ``date_column``, its files sorted by ``order``.
+
+    If it has to be created, each date gets ``new_buckets`` buckets. An existing one keeps its own.
+    """
 
     spark: SparkSession = field(repr=False)
     name: str
     schema: Schema = field(default_factory=BAR.copy)
     date_column: str = "date"
     order: Sequence[str] = ("minute", "ticker")
+    new_buckets: int = 1
+
+    @cached_property
+    def lease(self) -> Lease:
+        return Lease(self.spark, self.name)
+
+    @cached_property
+    def buckets(self) -> int:
+        """The number of buckets that the existing table has for each date."""
+        return int(_options(tables.describe_table(self.spark, self.name)).get(_BUCKETS_OPTION, 1))
+
+    @contextmanager
+    def writing(self, wait: float = 0) -> Iterator["DatedTable"]:
+        """Open the table and keep other writers out, from a job's first read to its last write.
+
+        If another writer still has it after ``wait`` seconds, ``TableBusyError`` is raised.
+        """
+        with self.lease.held(wait):
+            yield self.open()
 
     def open(self) -> "DatedTable":
-        """Get ready to write: create the table if it is absent, and finish a stopped rewrite."""
+        """Create the table if it is absent, and finish a rewrite whose writer has stopped."""
         if not tables.table_exists(self.spark, self.name):
-            layout = f"PARTITIONED BY (`{self.date_column}`) OPTIONS ({_OVERWRITE_MODE} 'dynamic')"
-            tables.create_table(self.spark, self.name, self.schema, layout)
+            bucket = {BUCKET: "int"} if self.new_buckets > 1 else {}
+            columns = ", ".join(f"`{name}`" for name in (self.date_column, *bucket))
+            options = f"{_OVERWRITE_MODE} 'dynamic', {_BUCKETS_OPTION} '{self.new_buckets}'"
+            layout = f"PARTITIONED BY ({columns}) OPTIONS ({options})"
+            tables.create_table(self.spark, self.name, {**self.schema, **bucket}, layout)
         elif tables.table_exists(self.spark, self._pending):
-            self._publish_pending()
+            with self.lease.held():
+                if tables.table_exists(self.spark, self._pending):
+                    self._publish_pending()
         return self
 
-    def dates(self) -> set[dt.date | None]:
-        """The dates that the table holds, from the catalog alone."""
+    def parts(self) -> set[Part]:
+        """The partitions that the table holds, from the catalog alone."""
         listed = self.spark.sql(f"SHOW PARTITIONS {quoted(self.name)}").collect()
-        values = (partition.split("=", 1)[1] for (partition,) in listed)
-        return {None if text == _NULL_PARTITION else dt.date.fromisoformat(text) for text in values}
+        return {_parsed(re.findall("=([^/]*)", partition)) for (partition,) in listed}
 
-    def holds_any(self, dates: Dates) -> bool:
-        return not self.dates().isdisjoint(dates)
-
-    def read(self, dates: Dates | None = None) -> DataFrame:
-        """All rows, or those of some dates; the files of other dates are not opened."""
-        rows = tables.read_table(self.spark, self.name).select(*self.schema)
-        return rows if dates is None else rows.where(on_dates(dates, self.date_column))
+    def dates(self) -> set[dt.date | None]:
+        return set(map(_date_of, self.parts()))
+
+    def parts_of(self, rows: DataFrame) -> set[Part]:
+        """The partitions that rows belong to. The calendar and the buckets bound their number."""
+        return self._distinct_parts(self._with_bucket(rows))
+
+    def in_same_buckets(self, partitions: Parts) -> set[Part]:
+        """The stored partitions, of any date, that can hold the tickers of these."""
+        if self.buckets == 1:
+            return self.parts()
+        buckets = {bucket for _, bucket in partitions}
+        return {(date, bucket) for date, bucket in self.parts() if bucket in buckets}
+
+    def holds_any(self, parts: Parts) -> bool:
+        return bool(self._held(parts))
+
+    def read(self, parts: Parts | None = None) -> DataFrame:
+        """All rows, or those of some parts; the files of other parts are not opened."""
+        rows = tables.read_table(self.spark, self.name)
+        return (rows if parts is None else rows.where(self._within(parts))).select(*self.schema)
+
+    def files_by_date(self) -> dict[dt.date | None, list[str]]:
+        """The names of each date's files, which every write makes afresh. None is opened."""
+        files = defaultdict(list)
+        for path in sorted(self.read().inputFiles()):
+            text, name = path.rpartition(f"/{self.date_column}=")[2].split("/", 1)
+            files[_parsed([text])].append(name)
+        return files
+
+    def fragmented(self, parts: Parts, max_writes: int) -> set[Part]:
+        """The partitions among these whose files come from more than so many writes."""
+        write = F.regexp_extract("_metadata.file_name", r"\w{8}(-\w{4}){3}-\w{12}", 0)
+        rows = tables.read_table(self.spark, self.name).where(self._within(parts))
+        counted = rows.groupBy(*self._partitioning).agg(F.count_distinct(write).alias("writes"))
+        return self._distinct_parts(counted.where(F.col("writes") > max_writes))
 
     def last_batch(self) -> str:
         """The ``batch_id`` of the latest rewrite that had one."""
@@ -79,11 +147,11 @@ class DatedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. After a stop, any part of them may have arrived."""
-        prepare_to_append(rows.sparkSession)
-        self._insert(self._in_ranges(rows), overwrite=False)
+        with appending(rows.sparkSession):
+            self._insert(self._in_ranges(rows), overwrite=False)
 
-    def add_dates(self, rows: DataFrame) -> None:
-        """Add rows whose dates the table doesn't hold. With nothing to lose, one write will do.
+    def add_parts(self, rows: DataFrame) -> None:
+        """Add rows whose partitions the table lacks. With nothing to lose, one write will do.
 
         It is an overwrite, because a stopped attempt may have left files that aren't listed yet.
         """
@@ -97,98 +165,149 @@ class DatedTable:
 
         Passing ``dates`` that cover the rows saves finding them.
         """
-        stored = self.dates()
-        if stored and dates is None:
+        stored = self.parts()
+        if stored and (dates is None or self.buckets > 1):
             with cached(rows):
-                self.append_unseen(rows, identity, dates_of(rows, self.date_column))
-        elif stored and not stored.isdisjoint(dates):
-            # Listing the new dates first brings any files of a stopped attempt into view.
-            self._alter_dates("ADD IF NOT EXISTS", set(dates) - stored)
-            self.append(unseen_rows(rows, self.read(dates), identity))
+                self._append_unseen(rows, identity, self.parts_of(rows), stored)
         else:
-            self.add_dates(rows)
+            self._append_unseen(rows, identity, dates or (), stored)
 
-    def replace_groups(self, groups: DataFrame, rows: DataFrame, dates: Dates) -> None:
+    def replace_groups(self, groups: DataFrame, rows: DataFrame, parts: Parts) -> None:
         """Let ``rows`` take the place of the stored rows that match a row of ``groups``.
 
-        A group without new rows disappears. ``dates`` must cover the old rows and the new.
+        A group without new rows disappears. ``parts`` must cover the old rows and the new.
         """
-        if self.holds_any(dates):
-            others = unmatched_rows(self.read(dates), groups, groups.columns)
-            self.rewrite(others.unionByName(rows.select(*self.schema)), may_empty=dates)
+        if self.holds_any(parts):
+            others = unmatched_rows(self.read(parts), groups, groups.columns)
+            self.rewrite(others.unionByName(rows.select(*self.schema)), may_empty=parts)
         else:
-            self.add_dates(rows)
+            self.add_parts(rows)
 
-    def rewrite(self, rows: DataFrame, may_empty: Dates = (), batch_id: str = "") -> None:
-        """Make ``rows``, which may be derived from the table, the whole content of their dates.
+    def rewrite(self, rows: DataFrame, may_empty: Parts = (), batch_id: str = "") -> None:
+        """Make ``rows``, which may come from the table, the whole content of their partitions.
 
-        Dates in ``may_empty`` for which there are no rows are removed. All others keep their files.
+        Partitions in ``may_empty`` that get no rows are removed. All others keep their files.
         """
         self._check_layout()
-        folder = WorkFolder(self.spark)
-        rows.select(*self.schema).write.saveAsTable(
-            quoted(self._pending),
-            "parquet",
-            path=f"{folder.path}/rows",
-            batch_id=batch_id,
-            may_empty=json.dumps([date and date.isoformat() for date in may_empty]),
-        )
-        self._publish_pending()
-        folder.remove()
+        with self.lease.held():
+            folder = WorkFolder(self.spark)
+            rows.select(*self.schema).write.saveAsTable(
+                quoted(self._pending),
+                "parquet",
+                path=f"{folder.path}/rows",
+                batch_id=batch_id,
+                may_empty=json.dumps(list(map(_spelled, may_empty))),
+            )
+            self._publish_pending()
+            folder.remove()
 
     @property
     def _pending(self) -> str:
         return f"{self.name}_pending"
 
+    @property
+    def _partitioning(self) -> list[str]:
+        return [self.date_column, BUCKET] if self.buckets > 1 else [self.date_column]
+
     @property
     def _sort_key(self) -> list[str]:
-        return [self.date_column, *self.order]
+        return [*self._partitioning, *self.order]
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        if self.buckets == 1:
+            return rows
+        return rows.withColumn(BUCKET, F.pmod(F.hash("ticker"), F.lit(self.buckets)))
+
+    def _distinct_parts(self, bucketed: DataFrame) -> set[Part]:
+        found = bucketed.select(*self._partitioning).distinct().collect()
+        return {tuple(row) if self.buckets > 1 else row[0] for row in found}
+
+    def _held(self, parts: Parts) -> set[Part]:
+        return {part for part in self.parts() if part in parts or _date_of(part) in parts}
+
+    def _within(self, parts: Parts) -> Column:
+        buckets = defaultdict(list)
+        for date, bucket in (part for part in parts if isinstance(part, tuple)):
+            buckets[date].append(str(bucket))
+        chosen = on_dates([part for part in parts if not isinstance(part, tuple)], self.date_column)
+        for date, some in buckets.items():
+            chosen |= on_dates([date], self.date_column) & F.expr(f"{BUCKET} IN ({','.join(some)})")
+        return chosen
+
+    def _append_unseen(
+        self, rows: DataFrame, identity: Sequence[str], parts: Parts, stored: set[Part]
+    ) -> None:
+        if stored.isdisjoint(parts):
+            self.add_parts(rows)
+        else:
+            # Listing the new partitions first brings any files of a stopped attempt into view.
+            self._alter_parts("ADD IF NOT EXISTS", set(parts) - stored)
+            self.append(unseen_rows(rows, self.read(parts), identity))
 
     def _publish_pending(self) -> None:
-        notes = tables.describe_table(self.spark, self._pending).get("storage_properties", {})
+        notes = _options(tables.describe_table(self.spark, self._pending))
         if "may_empty" not in notes:
             raise ValueError(f"Rewrites of {self.name} need the name {self._pending}; it is taken")
         rows = self.spark.table(quoted(self._pending))
         self._insert(self._in_file_sized_ranges(rows), overwrite=True)
-        listed = json.loads(notes["may_empty"])
-        if listed:
-            may_empty = {text and dt.date.fromisoformat(text) for text in listed}
-            self._alter_dates("DROP IF EXISTS", may_empty - dates_of(rows, self.date_column))
+        if may_empty := set(map(_parsed, json.loads(notes["may_empty"]))):
+            self._alter_parts("DROP IF EXISTS", self._held(may_empty) - self.parts_of(rows))
         if notes.get("batch_id"):
             tables.set_property(self.spark, self.name, BATCH_PROPERTY, notes["batch_id"])
         self.spark.sql(f"DROP TABLE {quoted(self._pending)}")
 
-    def _alter_dates(self, action: str, dates: Dates) -> None:
-        for date in dates:
-            partition = f"`{self.date_column}` = " + ("null" if date is None else f"'{date}'")
-            self.spark.sql(f"ALTER TABLE {quoted(self.name)} {action} PARTITION ({partition})")
+    def _alter_parts(self, action: str, parts: Parts) -> None:
+        for part in parts:
+            values = ("null" if text == _NULL_PARTITION else f"'{text}'" for text in _spelled(part))
+            spec = ", ".join(f"`{key}` = {text}" for key, text in zip(self._partitioning, values))
+            self.spark.sql(f"ALTER TABLE {quoted(self.name)} {action} PARTITION ({spec})")
 
     def _in_ranges(self, rows: DataFrame) -> DataFrame:
         """Cut rows into ranges of equal length, so that a large date is shared among many tasks.
 
         Copies of one row are told apart by the partition that they come from.
         """
-        return rows.select(*self.schema).repartitionByRange(*self._sort_key, F.spark_partition_id())
+        bucketed = self._with_bucket(rows.select(*self.schema))
+        return bucketed.repartitionByRange(*self._sort_key, F.spark_partition_id())
 
     def _in_file_sized_ranges(self, saved: DataFrame) -> DataFrame:
         """The same for the rows of a Parquet table, whose size tells how many files they make."""
         size = estimated_bytes(saved)
         tasks = 1 + max(size // _FILE_BYTES, min(size // _SMALL_FILE_BYTES, _SMALL_FILES - 1))
-        placed = saved.withColumn("_place", F.col(tables.PLACE_IN_FILE))
+        placed = self._with_bucket(saved.withColumn("_place", F.col(tables.PLACE_IN_FILE)))
         return placed.repartitionByRange(tasks, *self._sort_key, "_place").drop("_place")
 
     def _insert(self, ranges: DataFrame, overwrite: bool) -> None:
+        self.lease.confirm()
         ordered = tables.in_table_order(ranges, self.name).sortWithinPartitions(*self._sort_key)
         ordered.write.insertInto(quoted(self.name), overwrite)
 
     def _check_layout(self) -> None:
         """Refuse a table made elsewhere on which an overwrite would wipe out all other dates."""
         table = tables.describe_table(self.spark, self.name)
-        options = {key.lower(): value for key, value in table.get("storage_properties", {}).items()}
-        if table.get("partition_columns") != [self.date_column]:
-            raise ValueError(f"Table {self.name} must be partitioned by {self.date_column} alone")
-        if options.get(_OVERWRITE_MODE.lower(), "").lower() != "dynamic":
+        if table.get("partition_columns") != self._partitioning:
+            raise ValueError(f"Table {self.name} must be partitioned by just {self._partitioning}")
+        if _options(table).get(_OVERWRITE_MODE.lower(), "").lower() != "dynamic":
             raise ValueError(
                 f"Table {self.name} can't be rewritten date by date. Allow it with: ALTER TABLE "
                 f"{self.name} SET SERDEPROPERTIES ('{_OVERWRITE_MODE}' = 'dynamic')"
             )
+
+
+def _options(described: dict) -> dict[str, str]:
+    return {key.lower(): value for key, value in described.get("storage_properties", {}).items()}
+
+
+def _date_of(part: Part) -> dt.date | None:
+    return part[0] if isinstance(part, tuple) else part
+
+
+def _spelled(part: Part) -> list[str]:
+    """A part's values as they stand in folder names."""
+    values = part if isinstance(part, tuple) else [part]
+    return [_NULL_PARTITION if value is None else str(value) for value in values]
+
+
+def _parsed(texts: Sequence[str]) -> Part:
+    date = None if texts[0] == _NULL_PARTITION else dt.date.fromisoformat(texts[0])
+    return (date, int(texts[1])) if len(texts) > 1 else date

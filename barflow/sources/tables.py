@@ -1,14 +1,16 @@
 """Named Parquet tables in Spark's catalog."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators.joins import unseen_rows
-from barflow.paths import prepare_to_append
+from barflow.paths import appending
 from barflow.schema import Schema, ddl
+from barflow.scratch import WorkFolder
 
 WRITE_MODES = ("replace", "append", "fail", "truncate")
 
@@ -61,6 +63,9 @@ def write_table(rows: DataFrame, name: str, mode: str = "replace") -> None:
     ``append``    the rows are added, with columns matched by name
     ``fail``      :class:`TableExistsError` is raised
     ``truncate``  it keeps its definition and ends up with just these rows
+
+    Old rows go only once all new ones are saved in the shared folder. The rows may therefore come
+    from the table itself, and a failure to compute them leaves it as it was.
     """
     spark = rows.sparkSession
     exists = table_exists(spark, name)
@@ -68,13 +73,17 @@ def write_table(rows: DataFrame, name: str, mode: str = "replace") -> None:
     if not exists:
         create_table(spark, name, dict(rows.dtypes))
     elif mode == "replace":
-        rows.write.saveAsTable(quoted(name), "parquet", "overwrite")
+        with _saved_first(rows, name) as saved:
+            saved.write.saveAsTable(quoted(name), "parquet", "overwrite")
+        return
+    elif mode == "truncate" and read_table(spark, name).inputFiles():
+        # Converting now makes a value that the table can't hold fail before it is emptied.
+        converted = in_table_order(rows, name).to(spark.table(quoted(name)).schema)
+        with _saved_first(converted, name) as saved:
+            truncate_table(spark, name)
+            _append(saved, name)
         return
-    aligned = in_table_order(rows, name)
-    if mode == "truncate":
-        truncate_table(spark, name)
-    prepare_to_append(spark)
-    aligned.write.insertInto(quoted(name))
+    _append(rows, name)
 
 
 def append_unseen(rows: DataFrame, name: str, identity: Sequence[str] | None = None) -> None:
@@ -120,3 +129,26 @@ def get_property(spark: SparkSession, name: str, key: str) -> str:
 def set_property(spark: SparkSession, name: str, key: str, value: str) -> None:
     statement = "ALTER TABLE IDENTIFIER({table}) SET TBLPROPERTIES ({key} = {value})"
     spark.sql(statement, table=quoted(name), key=key, value=value)
+
+
+def _append(rows: DataFrame, name: str) -> None:
+    with appending(rows.sparkSession):
+        in_table_order(rows, name).write.insertInto(quoted(name))
+
+
+@contextmanager
+def _saved_first(rows: DataFrame, name: str) -> Iterator[DataFrame]:
+    """A saved copy of a table's new rows. It outlives a failing block, whose error names it."""
+    folder = WorkFolder(rows.sparkSession)
+    path = f"{folder.path}/rows"
+    try:
+        rows.write.parquet(path)
+    except Exception:
+        folder.remove()
+        raise
+    try:
+        yield rows.sparkSession.read.schema(rows.schema).parquet(path)
+    except Exception as failure:
+        failure.add_note(f"The complete new content of table {name} is kept in {path}")
+        raise
+    folder.remove()

@@ -2,7 +2,7 @@
 
 Records can be days late and still count, so no job uses a watermark. Without one, a state store
 that remembers every bar would grow for ever. These jobs instead keep their memory in tables that
-are partitioned by date, and a micro-batch reads only the dates that it touches.
+are partitioned by date and ticker bucket, and a micro-batch reads and rewrites only its own.
 
 Spark replays a micro-batch after a stop. Every job can therefore be applied to the same rows twice,
 and its result depends neither on their order nor on where batches begin and end.

@@ -2,31 +2,35 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 
 from barflow.operators.cleaning import current_bars
-from barflow.operators.dates import Dates, dates_of
 from barflow.schema import BAR, DELIVERY, RESPONSE, TICKER_DAY
 from barflow.session import cached, run_together
-from barflow.sources.dated_table import DatedTable
+from barflow.sources.dated_table import DatedTable, Parts
+
+# A partition of the log is compacted once more micro-batches than this have added to it.
+MAX_APPENDS = 8
 
 _ORDER_TYPES = DELIVERY | RESPONSE | {"position": "int"}
 
-# Called with the groups that a micro-batch touched, all their current bars, and their dates.
-Refresh = Callable[[DataFrame, DataFrame, Dates], object]
+# Called with the groups that a micro-batch touched, all their current bars, and their partitions.
+Refresh = Callable[[DataFrame, DataFrame, Parts], object]
 
 
 class DeliveryLog:
-    """An append-only table with each micro-batch's newest delivery of each bar.
+    """A table with each micro-batch's newest delivery of each bar, partitioned like its target.
 
     The current version of a bar is its greatest entry by ``order``, so an entry that a replay
     writes twice does no harm.
     """
 
-    def __init__(self, spark: SparkSession, name: str, order: list[str]):
+    def __init__(self, target: DatedTable, order: list[str]):
         self.order = order
-        schema = BAR | {column: _ORDER_TYPES[column] for column in order}
-        self.table = DatedTable(spark, name, schema).open()
+        name, schema = f"{target.name}_deliveries", BAR | {key: _ORDER_TYPES[key] for key in order}
+        self.table = DatedTable(target.spark, name, schema, new_buckets=target.buckets).open()
+        if self.table.buckets != target.buckets:
+            raise ValueError(f"Table {name} has other buckets than {target.name}, so isn't its log")
 
     def absorb(self, fresh: DataFrame, within_day: Mapping[str, Column], refresh: Refresh) -> None:
         """Log a micro-batch's current bars, and have what derives from them brought up to date.
@@ -35,21 +39,23 @@ class DeliveryLog:
         """
         group = [*TICKER_DAY, *within_day]
         with cached(fresh):
-            dates = dates_of(fresh)
-            if not dates:
+            parts = self.table.parts_of(fresh)
+            if not parts:
                 return
             touched = fresh.withColumns(within_day).select(*group).distinct()
             current = fresh
-            if self.table.holds_any(dates):
-                logged = self.table.read(dates).withColumns(within_day)
+            if self.table.holds_any(parts):
+                self._compact(self.table.fragmented(parts, MAX_APPENDS))
+                logged = self.table.read(parts).withColumns(within_day)
                 rivals = logged.join(touched, group, "left_semi").select(*fresh.columns)
                 current = current_bars(fresh.unionByName(rivals), self.order)
             run_together(
                 self.table.spark,
-                lambda: refresh(touched, current.withColumns(within_day), dates),
+                lambda: refresh(touched, current.withColumns(within_day), parts),
                 lambda: self.table.append(fresh),
             )
 
-    def compact(self, dates: Dates) -> None:
-        """Drop the outdated entries and small files of some dates, while the stream is stopped."""
-        self.table.rewrite(current_bars(self.table.read(dates), self.order))
+    def _compact(self, parts: Parts) -> None:
+        """Drop the outdated entries and small files of some partitions."""
+        if parts:
+            self.table.rewrite(current_bars(self.table.read(parts), self.order))

@@ -40,8 +40,8 @@ def follow_health(
     then counted again from that log, so neither a copy nor a replay is counted twice.
     """
     spark = responses.sparkSession
-    requests = DatedTable(spark, f"{table}_requests", LOGGED_REQUEST, order=["fetched_at"]).open()
-    health = DatedTable(spark, table, WINDOW_COUNTS, order=["window_start"]).open()
+    requests = DatedTable(spark, f"{table}_requests", LOGGED_REQUEST, order=["fetched_at"])
+    health = DatedTable(spark, table, WINDOW_COUNTS, order=["window_start"])
 
     def fold(batch: DataFrame) -> None:
         with cached(_classified(batch)) as fresh:
@@ -53,7 +53,9 @@ def follow_health(
             counts = _window_counts(logged).join(touched, _WINDOW, "left_semi")
             health.replace_groups(touched, counts, dates)
 
-    follow(responses, checkpoint, fold, every)
+    with health.writing():
+        requests.open()
+        follow(responses, checkpoint, fold, every)
     return health.read().drop("date")
 
 

@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators import cleaning
-from barflow.operators.dates import Dates
-from barflow.plans.intraday import extract_bars
+from barflow.plans.intraday import extract_bars, skipped_report
 from barflow.plans.records import open_quarantine, quarantine_records
 from barflow.plans.store import BarStore, upsert_current, working_copy
 from barflow.schema import BAR, DELIVERY, RESPONSE_ORDER
 from barflow.scratch import scratch_database, scratch_path
 from barflow.session import run_together, spread
-from barflow.sources.datasets import stream_dataset
-from barflow.sources.dated_table import DatedTable
+from barflow.sources.datasets import read_dataset, stream_dataset
+from barflow.sources.dated_table import DatedTable, Parts
 from barflow.streaming.deliveries import DeliveryLog
-from barflow.streaming.runner import follow
+from barflow.streaming.runner import buckets_for_feed, follow
+
+# How long a stream waits for a batch job to finish with the bar table.
+PATIENCE_SECONDS = 6 * 3600
 
 
 def follow_responses(
@@ -24,17 +26,22 @@ def follow_responses(
 ) -> DataFrame:
     """Upsert a stream of responses into the bar table, and return the table.
 
-    The newest delivery of a bar wins, even if an older one arrives after it.
+    The newest delivery of a bar wins, even if an older one arrives after it. The table is held for
+    one micro-batch at a time, and the stream waits while a batch job has it.
     """
-    bars = store.bars.open()
-    deliveries = DeliveryLog(store.spark, store.side_table("deliveries"), RESPONSE_ORDER)
 
-    def upsert(_: DataFrame, current: DataFrame, dates: Dates) -> None:
-        upsert_current(bars, current, dates)
+    def upsert(_: DataFrame, current: DataFrame, parts: Parts) -> None:
+        upsert_current(store.bars, current, parts)
+
+    def fold(batch: DataFrame) -> None:
+        with store.bars.writing(wait=PATIENCE_SECONDS) as table:
+            log, minute = DeliveryLog(table, RESPONSE_ORDER), {"minute": F.col("minute")}
+            extract_bars(batch, store, partial(log.absorb, within_day=minute, refresh=upsert))
 
-    deliver = partial(deliveries.absorb, within_day={"minute": F.col("minute")}, refresh=upsert)
-    follow(responses, checkpoint, lambda batch: extract_bars(batch, store, deliver), every)
-    return bars.read()
+    with store.bars.writing(wait=PATIENCE_SECONDS):
+        skipped_report(store).open()
+    follow(responses, checkpoint, fold, every)
+    return store.bars.read()
 
 
 def follow_records(
@@ -46,10 +53,9 @@ def follow_records(
     first time, so that date's partition is the only place to look for it.
     """
     spark = records.sparkSession
-    cleaned = DatedTable(spark, table, DELIVERY | BAR).open()
-    quarantine = open_quarantine(spark, f"{table}_rejected")
+    cleaned = DatedTable(spark, table, DELIVERY | BAR)
 
-    def fold(batch: DataFrame) -> None:
+    def fold(quarantine: DatedTable, batch: DataFrame) -> None:
         bars = cleaning.clean_records(spread(batch)).distinct()
         run_together(
             spark,
@@ -57,14 +63,17 @@ def follow_records(
             lambda: quarantine_records(batch, quarantine),
         )
 
-    follow(records, checkpoint, fold, every)
+    with cleaned.writing():
+        quarantine = open_quarantine(spark, f"{table}_rejected")
+        follow(records, checkpoint, partial(fold, quarantine), every)
     return cleaned.read()
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar table after all saved responses have been streamed into it."""
     responses = stream_dataset(spark, data_dir, "api_responses")
-    store = working_copy(spark, data_dir)
+    buckets = buckets_for_feed(read_dataset(spark, data_dir, "api_responses"))
+    store = working_copy(spark, data_dir, buckets)
     return follow_responses(responses, store, scratch_path(spark, "progress"))
 
 

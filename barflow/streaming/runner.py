@@ -4,6 +4,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from barflow.session import estimated_bytes
+
+# The buckets per date of a table that a stream creates, unless its caller knows better.
+STREAM_BUCKETS = 16
+
+_MIN_BUCKETS, _MAX_BUCKETS = 2, 1024
+# A bucket gets about this much of a feed, which holds a few weeks.
+_FEED_BYTES_PER_BUCKET = 1 << 30
+
+
+def buckets_for_feed(feed: DataFrame) -> int:
+    """How many buckets per date suit the tables that are kept from a stored feed."""
+    return min(max(estimated_bytes(feed) // _FEED_BYTES_PER_BUCKET, _MIN_BUCKETS), _MAX_BUCKETS)
+
 
 def follow(
     stream: DataFrame,

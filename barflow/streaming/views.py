@@ -1,6 +1,7 @@
 """Tables derived from the arriving raw feed: five-minute bars, volume alerts and a price board."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,15 +10,14 @@ from barflow.analytics.rollups import PRICE_SUMMARY
 from barflow.functions.times import interval_start, minute_of_day, minute_text
 from barflow.operators.bars import price_summary, totals, within_day
 from barflow.operators.cleaning import clean_records, current_bars
-from barflow.operators.dates import Dates
 from barflow.operators.keyed import greatest_per_key
 from barflow.schema import BAR, KEY, RECORD_ORDER, TICKER_DAY
-from barflow.scratch import scratch_database, scratch_path
+from barflow.scratch import materialized, scratch_database, scratch_path
 from barflow.session import spread
-from barflow.sources.datasets import stream_dataset
-from barflow.sources.dated_table import DatedTable
+from barflow.sources.datasets import read_dataset, stream_dataset
+from barflow.sources.dated_table import DatedTable, Parts
 from barflow.streaming.deliveries import DeliveryLog
-from barflow.streaming.runner import follow
+from barflow.streaming.runner import STREAM_BUCKETS, buckets_for_feed, follow
 
 BACKGROUND_MINUTES = 30
 MIN_BACKGROUND_BARS = 5
@@ -40,7 +40,12 @@ BOARD = BAR | {"load_no": "bigint"}
 
 
 def follow_intervals(
-    records: DataFrame, table: str, checkpoint: str, every: str | None = None, width: int = 5
+    records: DataFrame,
+    table: str,
+    checkpoint: str,
+    every: str | None = None,
+    width: int = 5,
+    buckets: int = STREAM_BUCKETS,
 ) -> DataFrame:
     """Keep a table of ``width``-minute bars, in which a revised minute replaces its old values."""
 
@@ -49,34 +54,49 @@ def follow_intervals(
             *price_summary(minute_of_day()), *totals("volume"), F.count("*").alias("bars")
         )
 
-    view = DatedTable(records.sparkSession, table, INTERVAL_BAR, order=["start_minute", "ticker"])
+    order = ["start_minute", "ticker"]
+    view = DatedTable(records.sparkSession, table, INTERVAL_BAR, order=order, new_buckets=buckets)
     interval = {"start_minute": minute_text(interval_start(minute_of_day(), width))}
     return _follow_view(records, view, interval, roll_up, checkpoint, every)
 
 
 def follow_alerts(
-    records: DataFrame, table: str, checkpoint: str, every: str | None = None
+    records: DataFrame,
+    table: str,
+    checkpoint: str,
+    every: str | None = None,
+    buckets: int = STREAM_BUCKETS,
 ) -> DataFrame:
     """Keep a table of :func:`volume_surges`. A correction can add, change or withdraw alerts."""
-    view = DatedTable(records.sparkSession, table, ALERT)
+    view = DatedTable(records.sparkSession, table, ALERT, new_buckets=buckets)
     return _follow_view(records, view, {}, volume_surges, checkpoint, every)
 
 
 def follow_board(
-    records: DataFrame, table: str, checkpoint: str, every: str | None = None
+    records: DataFrame,
+    table: str,
+    checkpoint: str,
+    every: str | None = None,
+    buckets: int = STREAM_BUCKETS,
 ) -> DataFrame:
     """Keep a table with the newest bar of every ticker.
 
-    One row per ticker is all there is to remember, so Spark's state store holds it.
+    One row per ticker is all there is to remember, so Spark's state store holds it. It passes on
+    the tickers of each micro-batch, and only the partitions that they leave or enter are rewritten.
     """
-    board = DatedTable(records.sparkSession, table, BOARD, order=["ticker"]).open()
+    board = DatedTable(records.sparkSession, table, BOARD, order=["ticker"], new_buckets=buckets)
 
-    def post(newest: DataFrame) -> None:
-        board.rewrite(newest, may_empty=board.dates())
+    def post(batch: DataFrame) -> None:
+        with materialized(batch) as changed:
+            if entered := board.parts_of(changed):
+                tickers = changed.select("ticker")
+                former = board.read(board.in_same_buckets(entered)).join(tickers, "ticker", "semi")
+                board.replace_groups(tickers, changed, entered | board.parts_of(former))
 
     bars = clean_records(records).select(*BAR, *RECORD_ORDER)
     newest = greatest_per_key(bars, ["ticker"], ["date", "minute", *RECORD_ORDER])
-    follow(newest, checkpoint, post, every, output_mode="complete")
+    with board.writing():
+        follow(newest, checkpoint, post, every, output_mode="update")
     return board.read()
 
 
@@ -119,21 +139,22 @@ def _follow_view(
     every: str | None,
 ) -> DataFrame:
     """Derive the view's rows afresh for each group of bars that a micro-batch touches."""
-    view.open()
-    deliveries = DeliveryLog(view.spark, f"{view.name}_deliveries", RECORD_ORDER)
 
-    def refresh(touched: DataFrame, current: DataFrame, dates: Dates) -> None:
-        view.replace_groups(touched, derive(current), dates)
+    def refresh(touched: DataFrame, current: DataFrame, parts: Parts) -> None:
+        view.replace_groups(touched, derive(current), parts)
 
-    def fold(batch: DataFrame) -> None:
+    def fold(deliveries: DeliveryLog, batch: DataFrame) -> None:
         deliveries.absorb(current_bars(clean_records(spread(batch))), grouping, refresh)
 
-    follow(records, checkpoint, fold, every)
+    with view.writing():
+        follow(records, checkpoint, partial(fold, DeliveryLog(view, RECORD_ORDER)), every)
     return view.read()
 
 
 def _run_on_feed(
-    spark: SparkSession, data_dir: str, job: Callable[[DataFrame, str, str], DataFrame], name: str
+    spark: SparkSession, data_dir: str, job: Callable[..., DataFrame], name: str
 ) -> DataFrame:
     records = stream_dataset(spark, data_dir, "raw_bars")
-    return job(records, f"{scratch_database(spark)}.{name}", scratch_path(spark, "progress"))
+    table = f"{scratch_database(spark)}.{name}"
+    buckets = buckets_for_feed(read_dataset(spark, data_dir, "raw_bars"))
+    return job(records, table, scratch_path(spark, "progress"), buckets=buckets)

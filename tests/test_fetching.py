@@ -3,17 +3,19 @@
 import io
 import json
 import urllib.error
+from functools import partial
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from barflow.plans import fetching
 from barflow.plans.fetching import fetch_once, fetch_to_archive
 from barflow.quality.fetches import requests_over_quota
 from barflow.schema import RESPONSE
 from barflow.sources.archive import add_to_archive, read_archive
 from barflow.sources.price_service import PriceService, Request, http_transport
-from tests.support import DAY, NEXT_DAY, bag, frame, response
+from tests.support import DAY, NEXT_DAY, bag, frame, response, stopped_at
 
 # The address and the token are made up for the tests.
 URL = "https://prices.example/v1/"
@@ -58,6 +60,24 @@ def test_failures_are_recorded_and_nothing_is_asked_twice(spark, tmp_path):
     assert sorted(calls.read_text().split()) == ["BUSY", "DOWN", "FINE"]
 
 
+def test_a_crash_costs_the_requests_of_one_chunk(spark, tmp_path):
+    calls, archive = tmp_path / "calls", str(tmp_path / "archive")
+
+    def counted(request):
+        with calls.open("a") as log:
+            log.write(f"{request.ticker}\n")
+        return 200, "[]"
+
+    names = [f"T{number}" for number in range(10)]
+    service = PriceService(URL, TOKEN, counted, requests_per_second=500)
+    fetch = partial(fetch_to_archive, tickers(spark, names), service, archive, DAY, load_no=1)
+    with stopped_at(fetching, "add_to_archive", after=True):
+        fetch(chunk_seconds=0.01)
+    assert 0 < read_archive(spark, archive).count() < len(names)
+    assert fetch().count() == len(names)
+    assert sorted(calls.read_text().split()) == names
+
+
 def test_all_workers_together_stay_within_the_quota(spark, tmp_path):
     service = PriceService(URL, TOKEN, lambda request: (200, "[]"), requests_per_second=9)
     listed = tickers(spark, [f"T{number}" for number in range(24)])

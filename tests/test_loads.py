@@ -1,10 +1,13 @@
 """The batch loads: what they set aside, and what happens when they are stopped or repeated."""
 
 import datetime as dt
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 
+from barflow.operators.limits import ColumnLimitError
 from barflow.plans import daily_runs, intraday
 from barflow.plans.backlog import load_backlog, load_strictly
 from barflow.plans.legacy import import_export
@@ -144,3 +147,62 @@ def test_importing_again_adds_nothing(spark, store):
         assert bag(store.bars.read()) == bag([*STORED, bar("NEW", value=0, label="0", high=2.675)])
         quarantine = tables.read_table(spark, store.side_table("rejected_imports"))
         assert quarantine.select("date", "reason").collect() == [("20240226", "null_key")]
+
+
+def test_a_merge_without_an_id_is_refused(spark, store):
+    with pytest.raises(ValueError, match="needs an id"):
+        store.load(frame(spark, BATCH), "")
+    assert bag(store.bars.read()) == bag(STORED)
+
+
+def test_column_limits_refuse_a_whole_batch_only_when_asked_to(spark, store):
+    fitting = [bar("é" * 10, label=None), bar("NEW", minute="23:59:59"), bar("NEW", minute=None)]
+    breaking = [bar("ELEVEN LONG", label=" " * 11), bar(minute="24:00:00"), bar(minute="9:30:00")]
+    with pytest.raises(ColumnLimitError) as refusal:
+        store.load(frame(spark, fitting + breaking), "first", check_limits=True)
+    assert refusal.value.breaches == {"long_tickers": 1, "long_labels": 1, "bad_minutes": 2}
+    assert not store.staged_batch()
+    store.load(frame(spark, fitting), "second", check_limits=True)
+    store.load(frame(spark, breaking), "third")
+    assert bag(store.bars.read()) == bag(STORED + fitting + breaking)
+
+
+def test_a_day_is_run_again_for_responses_archived_late(spark, store, saved):
+    daily_runs.load_days(saved, store, [DAY, NEXT_DAY])
+    refetched = response(7, [element(value=8), element("10:00")], load_no=5)
+    late = frame(spark, [refetched], "api_responses")
+    ledger = daily_runs.load_days(saved.union(late), store, [DAY, NEXT_DAY])
+    # The bar of 09:31 keeps the correction that the next day's run brought.
+    assert bag(store.bars.read()) == bag([bar(value=8)] * 2 + LOADED[2:] + [bar(minute="10:00:00")])
+    assert sorted(ledger.collect()) == [LEDGER[0], (DAY, 5, 1, 3, 1, 2, 8), LEDGER[1]]
+
+
+def test_a_run_counts_the_table_without_reading_untouched_dates(spark, store, saved):
+    daily_runs.load_day(saved, store, QUIET_DAY)
+    (old,) = (file for file in store.bars.read().inputFiles() if "2020-01-02" in file)
+    # The file is corrupted on purpose, so that any attempt to read it fails.
+    Path(urlparse(old).path).write_bytes(b"not a Parquet file")
+    store.bars.append(frame(spark, [bar(date=None), bar(date=dt.date(2021, 1, 4))]))
+    daily_runs.load_day(saved, store, DAY)
+    assert sorted(row.table_rows for row in daily_runs.read_ledger(store).collect()) == [5, 8]
+
+
+def test_an_older_strict_load_never_beats_a_newer_one(spark, database):
+    names = f"{database}.strict", f"{database}.refused"
+    first = [record(1, 9, "9"), record(2, 1, "1", ticker="BBB")]
+    second = [record(3, 2, "2", ticker=ticker) for ticker in ("AAA", "BBB", "CCC")]
+    for rows in (first, second):
+        loaded = load_strictly(frame(spark, rows, "raw_bars"), *names)
+    kept = sorted(loaded.select("ticker", "high", "load_no").collect())
+    assert kept == [("AAA", 9, 9), ("BBB", 2, 2), ("CCC", 2, 2)]
+
+
+def test_an_import_stopped_with_half_its_rows_written_loses_none(spark, store):
+    key = {"ticker": "NEW", "date": "20240226", "minute": "9:30"}
+    export = frame(spark, [key | {"high": 1.0}, key | {"high": 2.0}], "legacy_bars")
+    imported = [bar("NEW", value=0, label="0", high=high) for high in (1, 2)]
+    with MERGE_STOPS["before_overwriting"]():
+        import_export(export, store)
+    store.bars.append(frame(spark, imported[:1]))
+    import_export(export, store)
+    assert bag(store.bars.read()) == bag(STORED + imported)

@@ -21,7 +21,7 @@ from tests.support import (
 )
 
 
-@pytest.mark.parametrize("method", ["rewrite", "_insert", "_alter_dates"])
+@pytest.mark.parametrize("method", ["rewrite", "_insert", "_alter_parts"])
 def test_a_stop_while_removing_duplicates_loses_nothing(spark, store, method):
     kept = [bar(value=1, volume=9), bar(date=NEXT_DAY)]
     keyless = [bar(date=None), bar(date=None), bar(minute="9:30")]
@@ -51,7 +51,7 @@ def test_a_refresh_redoes_only_the_touched_ticker_days(spark, database, store):
     summary = open_summary(spark, f"{database}.daily")
     # A figure that a recomputation of BBB would change.
     summary.append(summarize_days(frame(spark, [bar(value=9), bar("BBB", value=77)])))
-    store.load(frame(spark, [bar(value=2), bar("CCC", NEXT_DAY)]))
+    store.load(frame(spark, [bar(value=2), bar("CCC", NEXT_DAY)]), "tuesday")
     for _ in range(2):
         refresh_summary(summary, store)
         highs = summary.read().select("ticker", "high")

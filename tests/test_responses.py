@@ -4,10 +4,12 @@ import json
 import math
 import random
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
 from barflow.operators import responses
+from barflow.operators.cleaning import clean_records
 from barflow.operators.columns import coerce_numbers
 from barflow.quality.feed import count_field_types
 from barflow.schema import SERVICE_FIELDS
@@ -108,3 +110,31 @@ def test_a_bad_value_costs_one_cell(spark):
     (row,) = coerce_numbers(records).collect()
     assert (row.ticker, row.label, row.low, row.average) == ("AAA", " ", -math.inf, 2.5)
     assert row.high is row.volume is row.notional is None
+
+
+def test_one_parse_gives_both_the_records_and_the_reasons(saved, bodies):
+    rows = responses.unpack_responses(saved)
+    reasons = dict(rows.select("response_id", "skip.reason").distinct().collect())
+    assert reasons == {number: expected_reason(body) for number, body in enumerate(bodies)}
+    records = rows.where("skip IS NULL").drop("skip")
+    assert Counter(records.collect()) == Counter(responses.explode_records(saved).collect())
+
+
+def test_numbers_keep_their_digits_with_or_without_quotes(spark):
+    cases = [
+        ("notional", "1234567890123456.7", "1234567890123456.7"),
+        ("high", "1.00049999999999999999", "1.000"),
+        ("high", "-100049999999999999999E-20", "-1.000"),
+        ("volume", "1e-400", "0"),
+        ("low", "0.5005", "0.501"),
+    ]
+    template = '[{"date":"2024-02-26", "label":":1e5,\\"", "%s" : %s , "minute":"9:30"}]'
+    rows = [
+        response(number, template % (field, spelling))
+        for number, (field, digits, _) in enumerate(cases)
+        for spelling in (digits, f'"{digits}"')
+    ]
+    bars = clean_records(responses.explode_records(frame(spark, rows, "api_responses"))).collect()
+    stored = [(row.response_id, row.label, row[cases[row.response_id][0]]) for row in bars]
+    expected = [(number, ':1e5,"', Decimal(case[2])) for number, case in enumerate(cases)]
+    assert sorted(stored) == sorted(expected * 2)

@@ -1,23 +1,26 @@
 """The properties of query plans that decide whether they hold up on a large cluster."""
 
 import re
+from collections import Counter
 from contextlib import ExitStack
+from itertools import combinations
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from barflow.analytics import comovement, risk
-from barflow.operators import cleaning
+from barflow.operators import cleaning, merge
 from barflow.operators.bars import half_hour_volumes
-from barflow.operators.joins import lookup
+from barflow.operators.joins import hot_keys, lookup, salted_join
 from barflow.operators.responses import explode_records
-from barflow.plans import layout
+from barflow.plans import intraday, layout
 from barflow.queries import QUERIES
 from barflow.schema import KEY
-from barflow.session import setting, spread
+from barflow.session import estimated_bytes, setting, spread
 from barflow.sources import tables
 from barflow.sources.datasets import read_dataset
+from barflow.sources.dated_table import DatedTable
 from tests.support import (
     DAY,
     NEXT_DAY,
@@ -51,7 +54,23 @@ def test_responses_become_bars_in_one_stage_that_parses_once(spark, sample_dir):
     with setting(spark, "spark.sql.debug.maxToStringFields", "1000"):
         plan = final_plan(cleaning.clean_records(records))
     assert "Exchange" not in plan and "Python" not in plan
-    assert (plan.count("from_json"), plan.count("RLIKE")) == (1, 10)
+    assert (plan.count("from_json"), plan.count("RLIKE")) == (1, 11)
+
+
+def test_a_load_parses_each_body_once_and_shuffles_none(spark, store, sample_dir):
+    plans = []
+
+    def note(rows, *identity_and_dates):
+        plans.append(plan_of(rows))
+
+    with mock.patch.object(DatedTable, "append_unseen", staticmethod(note)):
+        intraday.extract_bars(read_dataset(spark, sample_dir, "api_responses"), store, note)
+    assert len(plans) == 3
+    for plan in plans:
+        after_parsing, parsing = plan.split("InMemoryRelation")
+        assert "Exchange" in after_parsing and not re.search("body#|FileScan", after_parsing)
+        assert "Exchange" not in parsing
+        assert parsing.count("from_json(StructField(items,ArrayType(ArrayType") == 1
 
 
 def test_only_an_input_with_few_splits_is_spread(spark):
@@ -83,6 +102,44 @@ def test_hot_keys_bypass_the_shuffle_without_changing_the_result(spark, skewed,
     assert_same_table(joined.toArrow(), skewed.join(per_key, "k", how).toArrow())
 
 
+def test_the_more_tasks_there_are_the_sooner_a_key_is_hot(spark):
+    rows = spark.range(200_000).selectExpr("if(id % 200 = 0, 0, id) AS k", "id AS salt")
+    assert not hot_keys(rows, ["k"])
+    with setting(spark, "spark.sql.shuffle.partitions", "2000"):
+        assert list(hot_keys(rows, ["k"]).values()) == [pytest.approx(0.005, rel=0.05)]
+        plan = plan_of(salted_join(rows, rows.where("salt = 0"), ["k"], "salt"))
+    assert re.search(r"THEN 1[01] END", plan)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_merge_takes_one_sketch_and_one_shuffle(spark):
+    target = spark.range(3000).selectExpr("id AS k", "0 AS v")
+    source = spark.range(2000, 4000).selectExpr("id AS k", "1 AS v")
+    with mock.patch.object(merge, "hot_keys", wraps=hot_keys) as sketch:
+        plan = final_plan(merge.upsert(target, source, ["k"]))
+    assert (sketch.call_count, plan.count("Exchange"), plan.count("Range (")) == (1, 1, 2)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_hot_keys_stay_out_of_the_shuffle_of_a_merge(spark):
+    target = [(1, 0)] * 50 + [(2, 0), (3, 0)] + [(None, 0)] * 50
+    source = [(1, 1), (3, 1), (4, 1)] + [(2, 1), (5, 1), (None, 1)] * 50
+    sides = (spark.createDataFrame(rows, "k int, v int") for rows in (target, source))
+    match = merge.Match(*sides, ["k"])
+    assert "BroadcastHashJoin" in plan_of(match.rows)
+    merged = [(1, 1), (None, 0), (5, 1), (None, 1)] * 50 + [(2, 0), (3, 1), (4, 1)]
+    assert Counter(match.merged().collect()) == Counter(merged)
+    assert match.ambiguous().collect() == [(2, 1)] * 50
+
+
+def test_the_number_of_buckets_follows_the_size_of_the_input(spark, sample_dir):
+    stored = read_dataset(spark, sample_dir, "minute_bars")
+    fiftieth = -(-estimated_bytes(stored) // 50)
+    assert layout.bucket_count(stored) == layout.MIN_BUCKETS
+    assert layout.bucket_count(stored, bucket_bytes=fiftieth) == 50
+    assert layout.bucket_count(stored, stored, bucket_bytes=fiftieth) == 100
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     "name",
@@ -134,6 +191,15 @@ def test_a_long_index_history_is_joined_rather_than_broadcast(spark, awkward_dir
     assert_same_table(fits.toArrow(), stated_result(awkward_dir, "beta_to_index"))
 
 
+@pytest.mark.parametrize("tile_size", [2, 100])
+def test_a_pair_meets_once_however_many_lists_it_shares(spark, tile_size):
+    lists = {1: "ABCDE", 2: "ABCDE", 3: "DEFG"}
+    entries = [{"list_id": number, "ticker": t} for number, names in lists.items() for t in names]
+    pairs = comovement._pairs(frame(spark, entries, "watchlists"), tile_size).collect()
+    expected = {pair for names in lists.values() for pair in combinations(names, 2)}
+    assert sorted(tuple(sorted([row.ticker, row.partner])) for row in pairs) == sorted(expected)
+
+
 def test_cutting_lists_into_tiles_loses_no_pair(spark, awkward_dir):
     inputs = (read_dataset(spark, awkward_dir, name) for name in ("minute_bars", "watchlists"))
     pairs = comovement.correlate_listed(*inputs, tile_size=2)

@@ -1,21 +1,29 @@
 """The streams, fed in shuffled instalments with repeats, a stop and restarts."""
 
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
 
 from barflow.plans.intraday import skipped_report
-from barflow.plans.store import working_copy
-from barflow.schema import RECORD_ORDER
+from barflow.plans.store import BarStore, working_copy
 from barflow.sources.datasets import DATASETS, stream_dataset
 from barflow.sources.dated_table import DatedTable
 from barflow.sources.tables import read_table
-from barflow.streaming.deliveries import DeliveryLog
+from barflow.streaming import deliveries
 from barflow.streaming.health import follow_health
 from barflow.streaming.loads import follow_records, follow_responses
 from barflow.streaming.views import follow_alerts, follow_board, follow_intervals
-from tests.support import DAY, arrow_table, assert_same_table, record, stated_result, stopped_at
+from tests.support import (
+    arrow_table,
+    assert_same_table,
+    element,
+    record,
+    response,
+    stated_result,
+    stopped_at,
+)
 
 
 class Inbox:
@@ -86,7 +94,8 @@ def test_late_responses_never_undo_newer_ones(spark, in_instalments, awkward_dir
     assert_same_table(skipped, stated_result(awkward_dir, "skipped_responses"))
 
 
-def test_a_correction_withdraws_an_alert_for_good(spark, tmp_path, database):
+def test_a_correction_withdraws_an_alert_for_good(spark, tmp_path, database, monkeypatch):
+    monkeypatch.setattr(deliveries, "MAX_APPENDS", 1)
     inbox, table = Inbox(spark, tmp_path, "raw_bars"), f"{database}.alerts"
 
     def alerts_after(rows):
@@ -98,7 +107,40 @@ def test_a_correction_withdraws_an_alert_for_good(spark, tmp_path, database):
     assert alerts_after([*calm, record(5, 1, "5.1", minute="10:30")]) == [5.1]
     assert alerts_after([record(6, 3, "5", minute="10:30")]) == []
 
-    deliveries = DeliveryLog(spark, f"{table}_deliveries", RECORD_ORDER)
-    deliveries.compact([DAY])
-    assert deliveries.table.read().count() == 6
+    assert read_table(spark, f"{table}_deliveries").count() == 7
     assert alerts_after([record(7, 2, "900", minute="10:30")]) == []
+    # The log has compacted itself, and forgotten the delivery that was corrected.
+    logged = read_table(spark, f"{table}_deliveries").collect()
+    assert sorted(row.row_id for row in logged) == [0, 1, 2, 3, 4, 6, 7]
+
+
+@pytest.mark.parametrize("job", [follow_intervals, follow_alerts, follow_board, follow_responses])
+def test_a_batch_of_one_ticker_leaves_other_buckets_alone(spark, tmp_path, database, job):
+    table, tickers = f"{database}.kept", [f"T{number}" for number in range(12)]
+    dataset = "api_responses" if job is follow_responses else "raw_bars"
+    inbox = Inbox(spark, tmp_path, dataset)
+
+    def files_after(load_no, tickers):
+        volumes = {f"10:{at}": 1 if at < 6 else 10 * load_no for at in range(7)}
+        if job is follow_responses:
+            body = [element(minute, volume) for minute, volume in volumes.items()]
+            rows = [response(body=body, ticker=ticker) for ticker in tickers]
+        else:
+            day = [record(value=str(volume), minute=minute) for minute, volume in volumes.items()]
+            rows = [row | {"ticker": ticker} for ticker in tickers for row in day]
+        for number, row in enumerate(rows, 1000 * load_no):
+            row.update(row_id=number, response_id=number, load_no=load_no)
+        inbox.deliver(arrow_table(rows, DATASETS[dataset]))
+        if job is follow_responses:
+            job(inbox.stream, BarStore(spark, table, buckets=4), inbox.checkpoint)
+        else:
+            job(inbox.stream, table, inbox.checkpoint, buckets=4)
+        names = [table] if job is follow_board else [table, f"{table}_deliveries"]
+        return {file for name in names for file in read_table(spark, name).inputFiles()}
+
+    def buckets(files):
+        return {re.search(r"ticker_bucket=(\d+)", file)[1] for file in files}
+
+    before = files_after(1, tickers)
+    after = files_after(2, tickers[:1])
+    assert (len(buckets(before)), len(buckets(before ^ after))) == (4, 1)

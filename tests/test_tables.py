@@ -1,6 +1,7 @@
 """Catalog tables: write modes, layout, and rewrites that survive a stop."""
 
 import datetime as dt
+from contextlib import ExitStack
 from functools import partial
 from unittest import mock
 from urllib.parse import urlparse
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barflow import scratch
+from barflow.paths import APPEND_OPTIONS, appending
 from barflow.plans.layout import preview_table
 from barflow.plans.store import upsert_current
 from barflow.schema import BAR, KEY
@@ -57,6 +59,49 @@ def test_refused_writes_leave_the_table_alone(spark, database):
     assert bag(tables.read_table(spark, name)) == bag(OLD)
 
 
+@pytest.mark.parametrize("mode", ["replace", "truncate"])
+def test_old_rows_go_only_once_the_new_ones_exist(spark, database, mode):
+    name = f"{database}.bars"
+    tables.write_table(frame(spark, OLD), name)
+    broken = frame(spark, NEW).withColumn("label", F.raise_error("broken row").cast("string"))
+    with pytest.raises(Exception, match="broken row"):
+        tables.write_table(broken, name, mode)
+    assert bag(tables.read_table(spark, name)) == bag(OLD)
+    tables.write_table(tables.read_table(spark, name).where("high > 1"), name, mode)
+    assert bag(tables.read_table(spark, name)) == bag(OLD[1:])
+
+
+def test_a_swap_that_fails_keeps_the_new_rows_and_says_where(spark, database):
+    name = f"{database}.bars"
+    tables.write_table(frame(spark, OLD), name)
+    with mock.patch.object(tables, "_append", side_effect=OSError), pytest.raises(OSError) as stop:
+        tables.write_table(tables.read_table(spark, name), name, "truncate")
+    assert bag(spark.read.parquet(stop.value.__notes__[0].split()[-1])) == bag(OLD)
+
+
+def test_appends_leave_the_session_as_they_found_it(spark, dated):
+    (key,) = APPEND_OPTIONS
+    assert spark.conf.get(key, None) is None
+    first, second = appending(spark), appending(spark)
+    with ExitStack() as longer:
+        with first:
+            longer.enter_context(second)
+        assert spark.conf.get(key) == APPEND_OPTIONS[key]
+    assert spark.conf.get(key, None) is None
+
+
+def test_a_table_with_buckets_is_read_and_emptied_by_bucket_or_by_date(spark, database):
+    rows = [bar(ticker, date) for ticker in ("AAA", "BBB", "CCC", None) for date in (DAY, None)]
+    DatedTable(spark, f"{database}.split", new_buckets=64).open().append(frame(spark, rows[:-1]))
+    table = DatedTable(spark, f"{database}.split")
+    table.append_unseen(frame(spark, rows), KEY, [DAY, None])
+    assert (table.buckets, len(table.parts()), table.dates()) == (64, 8, {DAY, None})
+    first = table.parts_of(frame(spark, rows[:1]))
+    assert bag(table.read([*first, None])) == bag(rows[:1] + rows[1::2])
+    table.rewrite(frame(spark, rows[1:2]), may_empty=[*first, None])
+    assert bag(table.read()) == bag(rows[1:2] + rows[2::2])
+
+
 def test_properties_take_any_text(spark, dated):
     tables.set_property(spark, dated.name, "note", "it's {1} \\ `x`")
     assert tables.get_property(spark, dated.name, "note") == "it's {1} \\ `x`"
