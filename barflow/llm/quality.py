@@ -7,13 +7,14 @@ Learning with Non-Negative Risk Estimator", 2017). The good share, or class prio
 the texts that look most like the trusted ones (Garg et al., "Mixture Proportion Estimation and PU
 Learning", 2021).
 
-The model is linear in statistics of the whole text that hold for any language with spaces. A null
-text is scored as an empty one. Without trusted or without unlabelled texts nothing can be told
-apart, and every text scores 0.5. Every row is scored by itself, and an empty table gives an empty
-result.
+The model is linear in features of the whole text: statistics of its form that hold for any language
+with spaces, and its hashed word frequencies. A null text is scored as an empty one. Without trusted
+or without unlabelled texts nothing can be told apart, and every text scores 0.5. Every row is
+scored by itself, and an empty table gives an empty result.
 """
 
 import string
+import zlib
 from collections import Counter
 from dataclasses import dataclass
 from operator import eq
@@ -38,6 +39,8 @@ _BYTE_KINDS = [
     "\n",
 ]
 _IS_OF_KIND = np.array([[chr(byte) in kind for byte in range(256)] for kind in _BYTE_KINDS], float)
+_FORM_STATISTICS = len(_BYTE_KINDS) + 6
+_WORD_BUCKETS = 256
 _NON_LETTERS = (string.punctuation + string.digits).encode()
 # Shares are taken as if every text went on for this many plain words, which calms short texts.
 _CALM_WORDS = 10
@@ -45,13 +48,12 @@ _CALM_BYTES = 6 * _CALM_WORDS
 # A statistic counts against a text only beyond this many standard deviations of the trusted ones.
 _USUAL_SPREADS = 2
 _LEAST_SPREAD = 0.01
-_DECAY = 0.002
 _FOLDS = 3
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """``coefficients`` for how far each statistic is from its ``typical`` value, and a bias."""
+    """``coefficients`` for features that set a text's statistics against the ``typical`` ones."""
 
     typical: np.ndarray
     spread: np.ndarray
@@ -104,7 +106,8 @@ def train_quality_model(
     """Fit the model to the :func:`text_statistics` of both kinds of texts."""
     if not len(trusted) or not len(unlabelled):
         neutral = np.ones(trusted.shape[1])
-        return QualityModel(neutral, neutral, np.zeros(2 * len(neutral) + 1), 1.0)
+        coefficients = np.zeros(_features(trusted, neutral, neutral).shape[1])
+        return QualityModel(neutral, neutral, coefficients, 1.0)
     typical, spread = np.median(trusted, axis=0), trusted.std(axis=0) + _LEAST_SPREAD
     positives, mixture = (_features(rows, typical, spread) for rows in (trusted, unlabelled))
     prior = estimate_prior(positives, mixture) if prior is None else prior
@@ -112,23 +115,22 @@ def train_quality_model(
 
 
 def minimise_risk(
-    positives: np.ndarray, mixture: np.ndarray, prior: float, steps: int = 300
+    positives: np.ndarray, mixture: np.ndarray, prior: float, steps: int = 300, decay: float = 2e-4
 ) -> np.ndarray:
-    """The coefficients with the least non-negative risk under the logistic loss."""
+    """The coefficients with the least non-negative risk under the sigmoid loss."""
     weights = {"linear": np.zeros(positives.shape[1])}
     linear, optimiser = weights["linear"], Adam(weights)
     for step in range(steps):
-        on_positives, on_mixture = positives @ linear, mixture @ linear
-        bad_risk = np.logaddexp(0, on_mixture).mean() - prior * np.logaddexp(0, on_positives).mean()
-        as_bad = prior * _sigmoid(on_positives) @ positives / len(positives)
-        by_good_risk = as_bad - prior * positives.mean(axis=0)
-        by_bad_risk = _sigmoid(on_mixture) @ mixture / len(mixture) - as_bad
+        on_positives, on_mixture = _sigmoid(positives @ linear), _sigmoid(mixture @ linear)
+        by_positives = prior * (on_positives * (1 - on_positives)) @ positives / len(positives)
+        by_bad_risk = (on_mixture * (1 - on_mixture)) @ mixture / len(mixture) - by_positives
+        bad_risk = on_mixture.mean() - prior * on_positives.mean()
         # A negative estimate is overfitting, and the step undoes it instead.
-        gradient = by_good_risk + by_bad_risk if bad_risk >= 0 else -by_bad_risk
-        gradient[:-1] += _DECAY * linear[:-1]
-        optimiser.step({"linear": gradient}, 0.2 * (1 - step / steps))
-        # Being unlike the trusted texts is never a merit.
-        np.minimum(linear[:-1], 0, out=linear[:-1])
+        gradient = by_bad_risk - by_positives if bad_risk >= 0 else -by_bad_risk
+        gradient[:-1] += decay * linear[:-1]
+        optimiser.step({"linear": gradient}, 0.1 * (1 - step / steps))
+        # A form far outside that of the trusted texts is never a merit.
+        linear[: 2 * _FORM_STATISTICS] = linear[: 2 * _FORM_STATISTICS].clip(max=0)
     return linear
 
 
@@ -142,7 +144,10 @@ def estimate_prior(positives: np.ndarray, mixture: np.ndarray) -> float:
     folds = [np.random.default_rng(0).permutation(len(part)) % _FOLDS for part in scores]
     for fold in range(_FOLDS if min(map(len, scores)) >= _FOLDS else 0):
         unseen = [own == fold for own in folds]
-        ranking = minimise_risk(positives[~unseen[0]], mixture[~unseen[1]], prior=0.5, steps=100)
+        # With a prior of one half, the risk is that of telling the two samples apart.
+        ranking = minimise_risk(
+            positives[~unseen[0]], mixture[~unseen[1]], prior=0.5, steps=100, decay=1e-3
+        )
         for part, rows, chosen in zip(scores, (positives, mixture), unseen):
             part[chosen] = rows[chosen, :-1] @ ranking[:-1]
     cuts = np.unique(scores[0])
@@ -154,13 +159,20 @@ def estimate_prior(positives: np.ndarray, mixture: np.ndarray) -> float:
 
 
 def text_statistics(texts: Block) -> np.ndarray:
-    """Texts by statistics: shares of kinds of bytes, and of odd or repeated words and lines."""
-    rows = np.zeros((len(texts), len(_BYTE_KINDS) + 6))
+    """Texts by statistics: first those of form, then the roots of the hashed words' shares.
+
+    Form is the shares of kinds of bytes; of words without letters, direct repeats and the commonest
+    word; the variety and the length of words; and the share of repeated lines.
+    """
+    rows = np.zeros((len(texts), _FORM_STATISTICS + _WORD_BUCKETS))
     for row, text in zip(rows, texts):
         words, lines = text.lower().split(), list(filter(bytes.strip, text.splitlines()))
         counts, size = Counter(words), len(words) + _CALM_WORDS
         histogram = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
-        row[:] = (
+        buckets = np.fromiter(map(zlib.crc32, counts), np.int64, len(counts)) % _WORD_BUCKETS
+        frequencies = np.bincount(buckets, np.fromiter(counts.values(), float), _WORD_BUCKETS)
+        row[_FORM_STATISTICS:] = np.sqrt(frequencies / size)
+        row[:_FORM_STATISTICS] = (
             *_IS_OF_KIND @ histogram / (len(text) + _CALM_BYTES),
             (len(words) - len(text.translate(None, _NON_LETTERS).split())) / size,
             sum(map(eq, words, words[1:])) / size,
@@ -173,10 +185,13 @@ def text_statistics(texts: Block) -> np.ndarray:
 
 
 def _features(statistics: np.ndarray, typical: np.ndarray, spread: np.ndarray) -> np.ndarray:
-    """How far each statistic lies above and below its usual range, on a log scale, and a 1."""
-    distance = (statistics - typical) / spread
-    beyond = np.log(np.maximum(np.hstack([distance, -distance]) / _USUAL_SPREADS, 1))
-    return np.column_stack([beyond, np.ones(len(beyond))])
+    """How far the form lies above and below its usual range, gentler signed deviations, and a 1."""
+    form, words = np.hsplit(statistics - typical, [_FORM_STATISTICS])
+    distance = form / (_USUAL_SPREADS * spread[:_FORM_STATISTICS])
+    beyond = np.log(np.maximum(np.hstack([distance, -distance]), 1))
+    # Centring leaves which words a text prefers, and takes out how many it has.
+    vocabulary = words - words.mean(axis=1, keepdims=True)
+    return np.column_stack([beyond, np.tanh(distance) / 2, vocabulary, np.ones(len(form))])
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

@@ -133,7 +133,7 @@ def test_the_risk_on_bad_text_is_not_pushed_below_zero():
     rng = np.random.default_rng(0)
     positives, mixture = np.dstack([rng.normal(size=(2, 30, 200)), np.ones((2, 30, 1))])
     linear = quality.minimise_risk(positives, mixture, prior=0.7)
-    as_bad = [np.logaddexp(0, rows @ linear).mean() for rows in (mixture, positives)]
+    as_bad = [np.mean(1 / (1 + np.exp(-rows @ linear))) for rows in (mixture, positives)]
     assert as_bad[0] - 0.7 * as_bad[1] > -0.05
 
 
