@@ -6,7 +6,7 @@ together. A misspelling that was never seen still shares most n-grams, and so ve
 that it disguises.
 
 A few words make a long text toxic, and their signal would drown among a million free vectors. Only
-n-grams that are significantly commoner in toxic texts get one; the others count as zero.
+n-grams whose presence depends significantly on the label get one; the others count as zero.
 
 A null or empty text gets the score of an empty bag. With examples of just one label, every text
 gets that label, and with none, none is toxic. Every row is scored by itself, and an empty table
@@ -34,8 +34,9 @@ _SPACE = ord(" ")
 _CHARACTERS_AT_ONCE = 1 << 16
 # Every bag is padded with this many zero vectors, so one chance n-gram can't decide a short text.
 _PADDING = 1500
-# The G statistic that chance exceeds for about one n-gram in a hundred.
-_SIGNIFICANT = 6
+# The G statistic that an n-gram needs to speak for toxicity, and to speak against it. Chance
+# exceeds the first for about one n-gram in a hundred, and the second for one in a hundred thousand.
+_SIGNIFICANT_FOR, _SIGNIFICANT_AGAINST = 6, 20
 _VECTOR_SCALE = 10
 
 
@@ -117,21 +118,22 @@ def train_toxicity_model(
 
 
 def _telling_buckets(texts: Block, labels: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that toxic texts most clearly hold more often, and the log odds ratio of each."""
+    """The buckets whose presence says most about the label, and their absolute log odds ratios."""
     holders = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
     for text, label in zip(texts, labels):
         found = [buckets[real] for _, buckets, real in _ngrams(_characters([text])[0])]
         holders[label][np.concatenate(found)] += 1
-    seen = np.flatnonzero(holders[1] > 1)
+    seen = np.flatnonzero(holders.max(axis=0) > 1)
     sizes = np.bincount(labels, minlength=2)[:, None]
     smoothing = (sizes + 1) / (sizes + 1).sum()
     table = np.stack([holders[:, seen], sizes - holders[:, seen]]) + smoothing
     expected = table.sum(axis=0) * table.sum(axis=1, keepdims=True) / table.sum(axis=(0, 1))
     log_odds = np.diff(np.log(table[0] / table[1]), axis=0)[0]
-    significance = 2 * (table * np.log(table / expected)).sum(axis=(0, 1)) * (log_odds > 0)
+    significance = 2 * (table * np.log(table / expected)).sum(axis=(0, 1))
+    significance -= np.where(log_odds > 0, _SIGNIFICANT_FOR, _SIGNIFICANT_AGAINST)
     chosen = np.argsort(-significance, kind="stable")[:limit]
-    chosen = chosen[significance[chosen] >= _SIGNIFICANT]
-    return seen[chosen], log_odds[chosen]
+    chosen = chosen[significance[chosen] >= 0]
+    return seen[chosen], np.abs(log_odds[chosen])
 
 
 def _shares(texts: Block, buckets: np.ndarray) -> np.ndarray:
