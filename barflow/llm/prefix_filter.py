@@ -42,7 +42,8 @@ def candidates_between_groups(docs: DataFrame, width: int, percent: int) -> Data
     groups = smaller.groupBy("shingle", "other_group").agg(
         F.min("other_size").alias("least_size"), F.max("other_rest").alias("most_rest")
     )
-    probes = prefixes.join(groups, "shingle").where(
+    # Read back, the summaries let Spark split this join at a shingle that a crowd of copies shares.
+    probes = prefixes.join(materialize(groups), "shingle").where(
         (F.col("group") != F.col("other_group")) & can_be_similar("least_size", "most_rest")
     )
     pairs = probes.join(smaller, ["shingle", "other_group"])
