@@ -24,22 +24,20 @@ _STRING = r'"[^"\\]*(?:"|(?:\\.[^"\\]*)++")'
 _NEXT_STRING_VALUE = rf'\G([^"]*(?:{_STRING}{_SPACE}:[^"]*)*+){_STRING}'
 _NEXT_NUMBER = rf'\G([^"0-9-]*(?:{_STRING}[^"0-9-]*)*+)[0-9-][0-9.eE+-]*'
 # A double holds a plain number of up to 15 characters exactly enough to spell it again.
-_SHORT_NUMBER = r"[0-9.-]{1,15}+(?![0-9.eE+-])"
+_BEFORE_LONG_NUMBER = rf":{_SPACE}+(?=[0-9.-]{{1,15}}+[0-9.eE])"
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_NEXT_LONG_NUMBER = (
-    rf'\G((?:[^"0-9-]++|{_STRING}|{_SHORT_NUMBER})*+)({_JSON_NUMBER})(?={_SPACE}[,\]}}])'
-)
-_SOME_LONG_NUMBER = rf":{_SPACE}+[0-9.-]{{1,15}}+[0-9.eE]"
+# A quote right after a letter or digit can only close a string, so what follows is outside any.
+_LONG_FIELD_VALUE = rf'(\w"{_SPACE}{_BEFORE_LONG_NUMBER})({_JSON_NUMBER})(?={_SPACE}[,}}])'
 
 
 def with_exact_numbers(body: Column) -> Column:
     """A body with quotes around each number that would lose digits in Spark's JSON reader.
 
-    The reader passes unquoted numbers through a double. Only well-formed numbers in the place of a
+    The reader passes unquoted numbers through a double. Only well-formed numbers that are a field's
     value are quoted, so a malformed body stays malformed.
     """
-    quoted = F.regexp_replace(body, _NEXT_LONG_NUMBER, '$1"$2"')
-    return F.when(body.rlike(_SOME_LONG_NUMBER), quoted).otherwise(body)
+    quoted = F.regexp_replace(body, _LONG_FIELD_VALUE, '$1"$2"')
+    return F.when(body.rlike(_BEFORE_LONG_NUMBER), quoted).otherwise(body)
 
 
 def parse_envelope(body: Column, fields: Sequence[str]) -> Column:

@@ -27,7 +27,7 @@ from barflow.operators.responses import explode_records
 from barflow.plans.intraday import extract_bars, skipped_report
 from barflow.plans.store import BarStore, upsert_current, working_copy
 from barflow.schema import KEY, RESPONSE_ORDER, ddl
-from barflow.session import run_together
+from barflow.session import run_together, spread
 from barflow.sources import tables
 from barflow.sources.datasets import read_dataset
 
@@ -166,7 +166,7 @@ def _stage(saved: DataFrame, store: BarStore, run: _Run, ledger: list[Row]) -> N
 
     if store.staged_batch() != batch_id:
         day = saved.where(F.col("run_date") == run.run_date)
-        extract_bars(day, store, deliver, [run.run_date])
+        extract_bars(spread(day), store, deliver, [run.run_date])
 
 
 def _batch_counts(

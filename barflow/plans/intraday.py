@@ -12,7 +12,7 @@ from barflow.operators.joins import lookup
 from barflow.operators.tickers import listed_tickers
 from barflow.plans.store import BarStore, upsert_current, working_copy
 from barflow.schema import RECORD, RESPONSE_ORDER
-from barflow.session import cached, run_together
+from barflow.session import cached, run_together, spread
 from barflow.sources.datasets import read_dataset
 from barflow.sources.dated_table import DatedTable
 
@@ -36,7 +36,8 @@ def load_intraday(watchlists: DataFrame, saved: DataFrame, store: BarStore) -> l
     Failed requests and records that can't be stored are set aside, and the load goes on. Of several
     deliveries of a bar the newest wins. Running the load again changes nothing.
     """
-    listed = lookup(saved, listed_tickers(watchlists), ["ticker"], "left_semi", bypass_hot=True)
+    tickers = listed_tickers(watchlists)
+    listed = lookup(spread(saved), tickers, ["ticker"], "left_semi", bypass_hot=True)
     with store.writing():
         extract_bars(listed, store, deliver=store.stage)
         upsert_current(store.bars, store.staged())

@@ -76,7 +76,7 @@ def write_table(rows: DataFrame, name: str, mode: str = "replace") -> None:
         with _saved_first(rows, name) as saved:
             saved.write.saveAsTable(quoted(name), "parquet", "overwrite")
         return
-    elif mode == "truncate" and read_table(spark, name).inputFiles():
+    elif mode == "truncate" and not read_table(spark, name).isEmpty():
         # Converting now makes a value that the table can't hold fail before it is emptied.
         converted = in_table_order(rows, name).to(spark.table(quoted(name)).schema)
         with _saved_first(converted, name) as saved:

@@ -36,7 +36,8 @@ def follow_responses(
     def fold(batch: DataFrame) -> None:
         with store.bars.writing(wait=PATIENCE_SECONDS) as table:
             log, minute = DeliveryLog(table, RESPONSE_ORDER), {"minute": F.col("minute")}
-            extract_bars(batch, store, partial(log.absorb, within_day=minute, refresh=upsert))
+            deliver = partial(log.absorb, within_day=minute, refresh=upsert)
+            extract_bars(spread(batch), store, deliver)
 
     with store.bars.writing(wait=PATIENCE_SECONDS):
         skipped_report(store).open()
