@@ -79,15 +79,7 @@ class Forest:
         sample = lookup(rows, materialize(crowded), ["node"], "inner", bypass_hot=True).where(
             F.pmod(F.xxhash64("draw", "node"), F.col("count")) < self.sample_size
         )
-
-        def fit(node: pa.Table) -> pa.Table:
-            heights = node["heights"].combine_chunks().flatten().to_numpy()
-            least = self.leaf_size * len(node) / node["count"][0].as_py()
-            cuts = _fit_cuts(heights.reshape(len(node), -1), margin, least)
-            return pa.table({"node": node["node"][:1], "cuts": pa.array([cuts], _FLOATS)})
-
-        subtrees = sample.select("node", "count", "heights").groupBy("node")
-        cuts = materialize(subtrees.applyInArrow(fit, "node long, cuts array<float>"))
+        cuts = materialize(_subtrees(sample, margin, self.leaf_size))
         places = F.explode(_route(F.col("heights"), F.col("cuts"), margin))
         return (
             lookup(rows, cuts, ["node"], bypass_hot=True)
@@ -127,6 +119,19 @@ def as_matrix(vectors: pa.ListArray) -> np.ndarray:
     return np.ldexp(matrix, -exponents)
 
 
+def _subtrees(sample: DataFrame, margin: float, leaf_size: int) -> DataFrame:
+    """The ``cuts`` of each ``node``, from the ``heights`` of some of its ``count`` rows."""
+
+    def fit(node: pa.Table) -> pa.Table:
+        heights = node["heights"].combine_chunks().flatten().to_numpy()
+        least = leaf_size * len(node) / node["count"][0].as_py()
+        cuts = _fit_cuts(heights.reshape(len(node), -1), margin, least)
+        return pa.table({"node": node["node"][:1], "cuts": pa.array([cuts], _FLOATS)})
+
+    nodes = sample.select("node", "count", "heights").groupBy("node")
+    return nodes.applyInArrow(fit, "node long, cuts array<float>")
+
+
 def _fit_cuts(heights: np.ndarray, margin: float, least: float) -> list[float | None]:
     """A subtree's cuts by place: the root is 1, and place p has the children 2p and 2p + 1."""
     cuts = [None] * 2 ** heights.shape[1]
