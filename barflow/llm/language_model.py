@@ -7,7 +7,7 @@ letters and share their class's probability by corpus counts, so the vocabulary
 such class keeps half a count for words never seen.
 
 Every task trains on its partition by truncated backpropagation through time, and the tasks' weights
-are averaged between rounds. Together the rounds read every training document. State is carried from
+are averaged between phases. Together the phases read every training document. State is carried from
 window to window and cleared only between documents, so a score covers the complete text.
 
 A null or empty text is just the end token. Repeated rows are learned from and scored one by one,
@@ -40,9 +40,9 @@ from barflow.llm.tasks import MEGABYTE, Block, map_texts, offsets_of, owners_of,
 from barflow.operators.joins import lookup
 from barflow.scratch import materialize
 
-# The sixteenths of the documents at which rounds end. Early ones are short, since tasks that start
+# The sixteenths of the documents at which phases end. Early ones are short, since tasks that start
 # from fresh weights drift apart, and their average is then worse than each.
-_ROUND_ENDS = (1, 4, 16)
+_PHASE_ENDS = (1, 4, 16)
 _MAX_LANES, _MIN_UPDATES = 512, 32
 _BLOCK_BYTES = 8 * MEGABYTE
 _SCORED_AT_ONCE = 8192
@@ -218,14 +218,14 @@ def fit_language_model(
     counts = materialize(count_tokens(texts))
     network = Network.untrained(build_lexicon(counts, **lexicon_sizes), width, seed)
     for epoch in range(epochs):
-        turn = F.pmod(F.xxhash64(F.lit(seed), F.lit(epoch), "text"), F.lit(_ROUND_ENDS[-1]))
-        for number, (start, end) in enumerate(pairwise((0, *_ROUND_ENDS)), 1):
+        turn = F.pmod(F.xxhash64(F.lit(seed), F.lit(epoch), "text"), F.lit(_PHASE_ENDS[-1]))
+        for number, (start, end) in enumerate(pairwise((0, *_PHASE_ENDS)), 1):
             share = texts.where(turn.between(start, end - 1))
-            network = _train_round(network, share, window, rate / number)
+            network = _train_phase(network, share, window, rate / number)
     return LanguageModel(network, counts)
 
 
-def _train_round(network: Network, texts: DataFrame, window: int, rate: float) -> Network:
+def _train_phase(network: Network, texts: DataFrame, window: int, rate: float) -> Network:
     """Train a copy on each partition, and average the copies by the tokens that they read."""
     lexicon, shapes = network.lexicon, {name: w.shape for name, w in network.weights.items()}
     start = np.concatenate([weights.ravel() for weights in network.weights.values()])

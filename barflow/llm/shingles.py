@@ -51,12 +51,12 @@ def are_similar(one: Column | str, other: Column | str, width: int, percent: int
         # One text of a pair is often that of the pair before.
         set_of = lru_cache(maxsize=4)(lambda text: shingle_set(text, width))
         for ones, others in batches:
-            verdicts = []
+            similar = []
             for texts in zip(ones, others):
                 first, second = (set_of(text.as_py()) for text in texts)
                 shared = len(first & second)
                 union = len(first) + len(second) - shared
-                verdicts.append(shared > 0 and 100 * shared >= percent * union)
-            yield pa.array(verdicts, pa.bool_())
+                similar.append(shared > 0 and 100 * shared >= percent * union)
+            yield pa.array(similar, pa.bool_())
 
     return F.arrow_udf(compare, "boolean").asNondeterministic()(one, other)

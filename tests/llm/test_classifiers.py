@@ -141,9 +141,9 @@ def test_odd_rows_are_scored_one_by_one(spark, insults, identifier):
     docs = odd_documents(spark)
     judge = quality.train_quality_model(web_statistics(90, 0)[0], web_statistics(90, 30)[0])
     operators = [insults.score, judge.score, identifier.label]
-    for apply, verdict in zip(operators, ["predicted", "predicted", "lang_pred"]):
+    for apply, decision in zip(operators, ["predicted", "predicted", "lang_pred"]):
         scored = apply(docs)
-        assert_carries_its_input(scored, docs, replaced=["score", verdict])
+        assert_carries_its_input(scored, docs, replaced=["score", decision])
         rows = scored.collect()
         assert [tuple(row[:4]) for row in rows] == ODD_ROWS
         assert all(0 <= row.score <= 1 for row in rows)
