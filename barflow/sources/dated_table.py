@@ -27,7 +27,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.operators.dates import Dates, dates_of, on_dates
+from barflow.operators.dates import Dates, on_dates
 from barflow.operators.joins import unmatched_rows, unseen_rows
 from barflow.paths import appending
 from barflow.schema import BAR, Schema
