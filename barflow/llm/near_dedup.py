@@ -34,6 +34,7 @@ from barflow.operators.joins import lookup
 from barflow.scratch import materialize
 
 _SHINGLES_AT_ONCE = 2048
+_BITMAP_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -118,13 +119,41 @@ def drop_near_copies(
     text_col: str = "text",
 ) -> DataFrame:
     """One row of each component, that with the smallest id, with all its columns unchanged."""
-    doc, row = spare_name(docs, "doc"), spare_name(docs, "row")
-    dropped = _with_roots(docs, hashing, id_col, text_col).where(F.col("doc") != F.col("root"))
-    distinct = docs.groupBy(_identity(id_col, text_col).alias(doc)).agg(
-        F.min_by(F.struct("*"), content_hash(docs)).alias(row)
+    doc, row, flag = (spare_name(docs, stem) for stem in ("doc", "row", "flag"))
+    rooted = _with_roots(docs, hashing, id_col, text_col).groupBy("doc", "root").count()
+    loses = F.col("doc") != F.col("root")
+    affected = materialize(rooted.where(loses | (F.col("count") > 1)))
+    losers = affected.where(loses).select(F.col("doc").alias(doc))
+
+    identity = _identity(id_col, text_col)
+    flagged = _flag_possible(docs, identity["key"], affected.select("doc.key"), flag)
+    distinct = (
+        flagged.where(flag)
+        .drop(flag)
+        .groupBy(identity.alias(doc))
+        .agg(F.min_by(F.struct("*"), content_hash(docs)).alias(row))
     )
-    losers = dropped.select(F.col("doc").alias(doc)).distinct()
-    return distinct.join(losers, doc, "left_anti").select(f"{row}.*")
+    survivors = distinct.join(losers, doc, "left_anti").select(f"{row}.*")
+    return flagged.where(~F.col(flag)).drop(flag).union(survivors)
+
+
+def _flag_possible(rows: DataFrame, key: Column, wanted: DataFrame, flag: str) -> DataFrame:
+    """Add a ``flag`` that is false only where a row's hash is certainly not among the wanted ones.
+
+    Most texts need not be shuffled just to learn that. The answer comes from a broadcast bitmap of
+    fixed size, which lets more and more rows through as it fills.
+    """
+
+    def word_and_bit(hashed: Column) -> tuple[Column, Column]:
+        return F.pmod(F.shiftright(hashed, 6), _BITMAP_WORDS), F.pmod(hashed, 64).cast("int")
+
+    word, bit = word_and_bit(wanted[0])
+    place = spare_name(rows, "place")
+    ones = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = wanted.groupBy(word.alias(place)).agg(F.bit_or(ones).alias(flag))
+    word, bit = word_and_bit(key)
+    probed = rows.join(F.broadcast(bitmap), word == F.col(place), "left").drop(place)
+    return probed.withColumn(flag, F.getbit(F.zeroifnull(flag), bit) == 1)
 
 
 def _identity(id_col: str, text_col: str) -> Column:
@@ -170,13 +199,14 @@ def _suspects(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """The nodes that share any ``buckets``, with their text and the ``company`` they have there."""
     bands = nodes.select(F.col("node.key").alias("node"), F.explode("buckets").alias("bucket"))
     shared = materialize(bands.groupBy("bucket").count().where("count > 1"))
-    colliding = (
+    colliding = materialize(
         lookup(bands, shared, ["bucket"], "inner", bypass_hot=True)
         .groupBy("node")
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("company"))
     )
     keyed = texts.withColumn("node", F.col("doc.key"))
-    return lookup(keyed, colliding.hint("shuffle_hash"), ["node"], "inner").dropDuplicates(["doc"])
+    likely = _flag_possible(keyed, F.col("node"), colliding.select("node"), "flag").where("flag")
+    return lookup(likely.drop("flag"), colliding, ["node"], "inner").dropDuplicates(["doc"])
 
 
 def _with_pivots(suspects: DataFrame) -> DataFrame:
