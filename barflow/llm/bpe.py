@@ -30,7 +30,7 @@ from barflow.llm.tasks import MEGABYTE, Block, map_texts, offsets_of
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The text whose words are replayed together. More shares more work, and takes more memory.
-REPLAY_BYTES = 8 * MEGABYTE
+REPLAY_BYTES = 3 * MEGABYTE
 
 _DECODED_ROWS = 256
 

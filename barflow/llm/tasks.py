@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm.columns import utf8
@@ -18,6 +18,17 @@ _ROW_BYTES = 128
 _SLICE_LENGTH = 1 << 14
 
 
+def limit_batches(spark: SparkSession, batch_bytes: int = 2 * MEGABYTE) -> None:
+    """Have a session hand rows to Python in small batches, unless it has a limit of its own.
+
+    Spark's default lets texts pile up to tens of megabytes, in several copies outside the heap. The
+    setting stays in force, because results are computed only when they are used.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, batch_bytes)
+
+
 def blocks(batches: Iterable[pa.Array], block_bytes: int) -> Iterator[Block]:
     """Regroup texts into blocks that end with the text that fills them. No text is cut."""
     block, size = [], 0
@@ -42,6 +53,8 @@ def map_texts(
 
     def per_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(compute, blocks(batches, block_bytes))
+        # The worker lives on, and would sit on this memory through later stages.
+        pa.default_memory_pool().release_unused()
 
     # The mark stops the optimiser from repeating the call wherever its result is used.
     return F.arrow_udf(per_block, result_type).asNondeterministic()(utf8(text))
