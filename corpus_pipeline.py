@@ -12,11 +12,13 @@ from barflow.llm import queries
 from barflow.llm.columns import spare_name, utf8, word_count
 from barflow.llm.exact_dedup import drop_exact_copies
 from barflow.llm.near_dedup import MinMaxHashing, drop_near_copies
+from barflow.llm.tasks import limit_batches
 from barflow.scratch import materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's trusted ones rejects."""
+    limit_batches(spark)
     model = queries.production_quality_model(docs, queries.read_table(spark, sf_dir, "labels"))
     return model.keep(docs, threshold=queries.QUALITY_THRESHOLD)
 
@@ -28,6 +30,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group linked by sharing 80 % of their five-word shingles."""
+    limit_batches(spark)
     return drop_near_copies(docs, MinMaxHashing(width=5, percent=80))
 
 
@@ -38,6 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens``, and ``round_trip``: whether the ids decode to the text."""
+    limit_batches(spark)
     coded = spare_name(docs, "coded")
     results = {
         "token_ids": F.col(coded)["ids"],
