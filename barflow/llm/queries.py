@@ -21,6 +21,7 @@ from barflow.llm.mixing import MixPlan, cyclic_weights, plan_mix
 from barflow.llm.near_dedup import MinMaxHashing, find_near_copies
 from barflow.llm.quality import QualityModel, fit_quality_model
 from barflow.llm.sharding import assign_shards, equal_shards, shard_of
+from barflow.llm.tasks import limit_batches
 from barflow.llm.toxicity import fit_toxicity_model
 from barflow.scratch import materialize
 
@@ -84,13 +85,14 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every text and decode it again; report the token count and digests of both."""
-    codec = production_codec()
+    limit_batches(spark)
     docs = read_table(spark, data_dir, "documents")
-    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
+    coded = docs.select("doc_id", production_codec().round_trip("text").alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
