@@ -1,10 +1,10 @@
 """Near-duplicate embeddings, found in the leaves of a random-projection forest.
 
-Identical vectors become one point. The points of each leaf are compared by their exact cosine, and
-a pair that shares several leaves counts in the least of them only. No pair is ever written out: a
-comparison gives each point its number of links and one edge, and the edges are joined into
-components. A leaf that no cut can split, such as a crowd of near copies, is compared in tiles that
-spread over the cluster.
+Identical vectors become one point. The points of each leaf are screened by short sketches, and only
+the cells that remain are compared by their exact cosine. A pair that shares several cells counts in
+the least of them only. No pair is ever written out: a comparison gives each point its number of
+links and one edge, and the edges are joined into components. A large cell, such as a crowd of near
+copies that no cut can split, is compared in tiles that spread over the cluster.
 
 Vectors are compared only if they have the same length and the same non-null group. A vector that is
 null, empty or zero, or has a null or non-finite component, links with nothing. Rows that share an
@@ -16,18 +16,22 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barflow.llm.columns import seniority
 from barflow.llm.forest import Forest, as_matrix
+from barflow.llm.screening import close_cells, least_connected, sign_sketch
 from barflow.operators.graph import connected_components
 from barflow.operators.joins import lookup
 from barflow.scratch import materialize
 
 TILE_SIZE = 384
 
+# Sketches are small, so a task screens a leaf of up to this many tiles at once.
+_SCREENED_TILES = 5
+
 
 def find_near_vectors(
     vectors: DataFrame,
@@ -58,27 +62,31 @@ def find_near_vectors(
         .groupBy("content")
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
         .withColumn("point", F.monotonically_increasing_id())
+        .select("*", _digest(), sign_sketch("content.vector", forest.seed).alias("sketch"))
     ).select(
-        "content",
+        "digest",
+        "sketch",
         "content.vector",
         "copies",
         "point",
         seniority("id", F.col("point")).alias("node"),
         F.struct("content.group", F.size("content.vector").alias("length")).alias("space"),
     )
-    tiles = _tiles(points, forest.leaves(points, threshold), tile_size)
-    found = materialize(_compare_tiles(tiles, threshold))
+    # A sketch passes through the forest as part of its point's name, which saves joining it back.
+    leaves = forest.leaves(points.withColumn("point", F.struct("point", "sketch")), threshold)
+    cells = close_cells(leaves.select("leaf", "point.*"), threshold, _SCREENED_TILES * tile_size)
+    found = materialize(_compare_tiles(_tiles(points, cells, tile_size), threshold))
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     roots = connected_components(found, "node", "anchor")
     outcomes = points.join(degrees, "node", "left").join(roots, "node", "left").select(
-        "content",
+        "digest",
         (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
         F.coalesce("root", "node")["id"].alias("root"),
     )
     component = F.coalesce("root", "id")
     linked = materialize(outcomes.where("n_links > 0"))
-    return lookup(rows, linked, ["content"], bypass_hot=True).select(
+    return lookup(rows.select("id", _digest()), linked, ["digest"], bypass_hot=True).select(
         F.col("id").alias(id_col),
         F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),
@@ -86,20 +94,25 @@ def find_near_vectors(
     )
 
 
-def _tiles(points: DataFrame, leaves: DataFrame, tile_size: int) -> DataFrame:
-    """Deal each leaf's points into ``tile``s, and copy each to every ``meeting`` of two tiles."""
-    sizes = leaves.groupBy("leaf").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    sized = lookup(leaves, materialize(sizes.where("tiles > 1")), ["leaf"], bypass_hot=True)
-    place = F.struct("leaf", F.coalesce("tiles", F.lit(1)).alias("tiles"))
+def _digest() -> Column:
+    """128 bits that stand for a row's ``content`` where results are joined back to it."""
+    return F.array(*(F.xxhash64(F.lit(half), "content") for half in range(2))).alias("digest")
+
+
+def _tiles(points: DataFrame, cells: DataFrame, tile_size: int) -> DataFrame:
+    """Deal each cell's points into ``tile``s, and copy each to every ``meeting`` of two tiles."""
+    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    sized = lookup(cells, materialize(sizes.where("tiles > 1")), ["cell"], bypass_hot=True)
+    place = F.struct("cell", F.coalesce("tiles", F.lit(1)).alias("tiles"))
     places = sized.groupBy("point").agg(F.collect_list(place).alias("places"))
     return (
         points.select("point", "node", "copies", "vector")
         .join(places, "point")
-        .select("*", F.col("places.leaf").alias("leaves"), F.inline("places"))
+        .select("*", F.col("places.cell").alias("cells"), F.inline("places"))
         .withColumn("tile", F.pmod(F.xxhash64("point"), F.col("tiles")))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumn("meeting", F.sort_array(F.array("tile", "partner")))
-        .select("leaf", "meeting", "tile", "node", "copies", "vector", "leaves")
+        .select("cell", "meeting", "tile", "node", "copies", "vector", "cells")
     )
 
 
@@ -121,32 +134,22 @@ def _compare_tiles(tiles: DataFrame, threshold: float) -> DataFrame:
             order = pc.sort_indices(nodes, keys).to_numpy()
             rows, linked = rows.take(order), linked[np.ix_(order, order)]
             links = (linked & _counted_here(rows)) @ rows["copies"].to_numpy()
-            anchors = _least_connected(linked)
+            anchors = least_connected(linked)
         columns = [rows["node"], links, rows["node"].take(anchors)]
         return pa.table(columns, ["node", "links", "anchor"])
 
     node = tiles.schema["node"].dataType
     schema = StructType().add("node", node).add("links", "long").add("anchor", node)
-    return tiles.groupBy("leaf", "meeting").applyInArrow(compare, schema)
+    return tiles.groupBy("cell", "meeting").applyInArrow(compare, schema)
 
 
 def _counted_here(rows: pa.Table) -> np.ndarray:
-    """Which pairs belong to this meeting of tiles, and share no lesser leaf."""
-    leaves = rows["leaves"].combine_chunks()
-    names, owners = leaves.flatten().to_numpy(), leaves.value_parent_indices().to_numpy()
-    lesser = names < rows["leaf"][0].as_py()
+    """Which pairs belong to this meeting of tiles, and share no lesser cell."""
+    cells = rows["cells"].combine_chunks()
+    names, owners = cells.flatten().to_numpy(), cells.value_parent_indices().to_numpy()
+    lesser = names < rows["cell"][0].as_py()
     distinct, columns = np.unique(names[lesser], return_inverse=True)
     membership = np.zeros((len(rows), len(distinct)), np.float32)
     membership[owners[lesser], columns] = 1
     tile, (one, other) = rows["tile"].to_numpy(), rows["meeting"][0].as_py()
     return (membership @ membership.T == 0) & ((tile[:, None] != tile) | (one == other))
-
-
-def _least_connected(linked: np.ndarray) -> np.ndarray:
-    """For each row of an adjacency matrix, the first row of its component."""
-    labels = np.arange(len(linked), dtype=np.int32)
-    while True:
-        lowered = np.where(linked, labels, labels[:, None]).min(axis=1)
-        if (lowered == labels).all():
-            return labels
-        labels = lowered[lowered]

@@ -52,29 +52,25 @@ class Forest:
         Every space has trees of its own. ``threshold`` is the least cosine of a link.
         """
         margin = self.spill * math.sqrt(2 - 2 * threshold)
-        trees = F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1))).alias("tree")
-        pending = points.select("point", "space", trees).select(
-            "point", "tree", F.xxhash64("space", "tree").alias("node")
+        roots = F.transform(
+            F.sequence(F.lit(0), F.lit(self.trees - 1)),
+            lambda tree: F.struct(tree.alias("tree"), F.xxhash64("space", tree).alias("node")),
         )
-        settled = []
+        pending, settled = points.withColumn("nodes", roots), []
         for number in count():
-            routed = materialize(self._descend(points, pending, margin, number))
+            routed = materialize(self._descend(pending, margin, number))
             settled.append(routed.where("NOT open").select("point", F.col("node").alias("leaf")))
-            pending = routed.where("open").drop("open")
-            if pending.isEmpty():
+            if routed.where("open").isEmpty():
                 return reduce(DataFrame.union, settled)
+            nodes = F.collect_list(F.struct("tree", "node")).alias("nodes")
+            pending = points.join(routed.where("open").groupBy("point").agg(nodes), "point")
 
-    def _descend(
-        self, points: DataFrame, pending: DataFrame, margin: float, number: int
-    ) -> DataFrame:
-        """Move rows down one subtree. Those that reach its last level are still ``open``."""
-        active = points.join(pending, "point", "left_semi") if number else points
-        projected = active.select(
-            "point",
-            F.xxhash64("vector").alias("draw"),
-            F.posexplode(self._heights("vector", number)).alias("tree", "heights"),
+    def _descend(self, pending: DataFrame, margin: float, number: int) -> DataFrame:
+        """Move points down a subtree from each of their ``nodes``. Its last level stays ``open``."""
+        projected = pending.withColumn("heights", self._heights("vector", number)).select(
+            "point", F.xxhash64("vector").alias("draw"), "heights", F.inline("nodes")
         )
-        rows = materialize(pending.join(projected, ["point", "tree"]))
+        rows = materialize(projected.withColumn("heights", F.get("heights", F.col("tree"))))
         crowded = rows.groupBy("node").count().where(F.col("count") > self.leaf_size)
         sample = lookup(rows, materialize(crowded), ["node"], "inner", bypass_hot=True).where(
             F.pmod(F.xxhash64("draw", "node"), F.col("count")) < self.sample_size
@@ -98,20 +94,24 @@ class Forest:
 
         def project(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for vectors in batches:
-                lengths = vectors.value_lengths().to_numpy()
-                heights = np.empty((len(vectors), trees * levels), np.float32)
-                for length in np.unique(lengths):
-                    random = np.random.default_rng([seed, number])
-                    directions = random.normal(size=(length, trees * levels))
-                    matrix = as_matrix(vectors.filter(lengths == length))
-                    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-                    heights[lengths == length] = matrix @ directions
+                heights = random_heights(vectors, trees * levels, [seed, number])
                 per_tree = pa.FixedSizeListArray.from_arrays(heights.ravel(), levels)
                 yield pa.FixedSizeListArray.from_arrays(per_tree, trees).cast(pa.list_(_FLOATS))
 
         return F.arrow_udf(project, "array<array<float>>").asNondeterministic()(vector)
 
 
+def random_heights(vectors: pa.ListArray, directions: int, seed: list[int]) -> np.ndarray:
+    """The unit vectors' heights along so many directions, which their length and the seed fix."""
+    lengths = vectors.value_lengths().to_numpy()
+    heights = np.empty((len(vectors), directions), np.float32)
+    for length in np.unique(lengths):
+        axes = np.random.default_rng(seed).normal(size=(length, directions))
+        matrix = as_matrix(vectors.filter(lengths == length))
+        heights[lengths == length] = matrix @ axes / np.linalg.norm(matrix, axis=1, keepdims=True)
+    return heights
+
+
 def as_matrix(vectors: pa.ListArray) -> np.ndarray:
     """Equally long vectors in double precision, scaled exactly so that no square overflows."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)

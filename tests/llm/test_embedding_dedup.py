@@ -8,6 +8,7 @@ import pytest
 from barflow.llm import queries
 from barflow.llm.embedding_dedup import find_near_vectors
 from barflow.llm.forest import Forest
+from barflow.llm.screening import close_cells, sign_sketch
 from tests.llm.support import least_reachable, rows_of, sample_table, with_clashes
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -37,7 +38,8 @@ def test_the_query_finds_the_links_of_all_pairs(spark, sample_dir):
     assert rows_of(queries.near_vectors(spark, sample_dir)) == expected
 
 
-def test_each_link_counts_once_across_trees_spills_passes_and_tiles(spark):
+@pytest.mark.parametrize("tile_size", [100, 50], ids=["screened crowd", "unscreened crowd"])
+def test_each_link_counts_once_across_trees_spills_passes_and_tiles(spark, tile_size):
     rng = np.random.default_rng(1)
     scattered = unit(rng.normal(size=(500, 24)))
     partners = at_cosine(scattered[:200], rng.uniform(0.975, 0.99, (200, 1)), rng)
@@ -46,7 +48,7 @@ def test_each_link_counts_once_across_trees_spills_passes_and_tiles(spark):
     ids, labels = np.arange(len(matrix)), (rng.random(len(matrix)) < 0.1).astype(int)
     vectors = spark.createDataFrame(zip(ids.tolist(), matrix.tolist(), labels.tolist()), SCHEMA)
     forest = Forest(trees=5, leaf_size=40, levels=4, sample_size=200)
-    found = find_near_vectors(vectors, forest=forest, tile_size=100)
+    found = find_near_vectors(vectors, forest=forest, tile_size=tile_size)
     assert rows_of(found) == by_all_pairs(ids, matrix, labels)
 
 
@@ -62,6 +64,20 @@ def test_the_forest_keeps_the_hardest_pairs_together_and_few_others(spark):
     assert leaves.groupby("leaf").size().max() < 2 * Forest().leaf_size
 
 
+def test_screening_leaves_one_cell_for_each_pair_and_large_leaves_whole(spark):
+    rng = np.random.default_rng(3)
+    first = unit(rng.normal(size=(400, 64)))
+    matrix = np.vstack([first, at_cosine(first[:300], np.array(0.98), rng)])
+    members = {-1: range(650), -2: range(650), -3: range(700), -4: [0], -5: [0, 1]}
+    rows = [(leaf, at, matrix[at].tolist()) for leaf, points in members.items() for at in points]
+    leaves = spark.createDataFrame(rows, "leaf long, point long, vector array<double>")
+    sketched = leaves.select("leaf", "point", sign_sketch("vector").alias("sketch"))
+    cells = close_cells(sketched, 0.98, max_size=650).toArrow().to_pandas()
+    found = cells.groupby("cell").point.agg(sorted)
+    assert found.pop(-3) == list(range(700))
+    assert sorted(found) == [[point, point + 400] for point in range(250)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(at, vector, 1) for at, vector in enumerate(unusable * 2, 100)]
