@@ -66,7 +66,7 @@ class Forest:
             pending = points.join(routed.where("open").groupBy("point").agg(nodes), "point")
 
     def _descend(self, pending: DataFrame, margin: float, number: int) -> DataFrame:
-        """Move points down a subtree from each of their ``nodes``. Its last level stays ``open``."""
+        """Move points down a subtree from each of their ``nodes``. Its last level is ``open``."""
         projected = pending.withColumn("heights", self._heights("vector", number)).select(
             "point", F.xxhash64("vector").alias("draw"), "heights", F.inline("nodes")
         )

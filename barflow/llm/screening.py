@@ -2,7 +2,7 @@
 
 A point lies in a dozen leaves or more. In place of its vector it sends them a sketch: the signs of
 its heights along random directions. Two sketches differ in each bit with the probability of the
-vectors' angle over pi (Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002).
+angle over pi (Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002).
 
 The points of a leaf that close sketches connect form a cell, and all other points drop out. A cell
 is named by its members, so one that many trees find has its vectors fetched and compared once.
