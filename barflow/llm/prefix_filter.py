@@ -52,6 +52,11 @@ def candidates_between_groups(docs: DataFrame, width: int, percent: int) -> Data
     )
 
 
+def count_as_byte(counts: np.ndarray) -> np.ndarray:
+    """Small counts as they are, and large ones in eight steps per doubling; the order stays."""
+    return np.minimum(counts, 8 * np.log2(counts + 1)).clip(max=255).astype(np.uint8)
+
+
 def _prefix(docs: DataFrame, width: int, percent: int) -> Column:
     """Each ``shingle`` of a text's prefix, the set's ``size``, and the ``rest`` from there on."""
 
@@ -62,7 +67,7 @@ def _prefix(docs: DataFrame, width: int, percent: int) -> Column:
             np.add.at(counters, shingles % COUNTERS, np.int32(1))
         return counters
 
-    counts = sum_over_tasks(docs, count, COUNTERS).astype(np.float32)
+    counts = sum_over_tasks(docs, count, COUNTERS, condense=count_as_byte)
 
     def prefixes(texts: Block) -> pa.Array:
         entries = []

@@ -65,11 +65,13 @@ def sum_over_tasks(
     compute: Callable[[Iterator[Block]], np.ndarray],
     length: int,
     block_bytes: int = MEGABYTE,
+    condense: Callable[[np.ndarray], np.ndarray] = np.asarray,
 ) -> np.ndarray:
     """Add up the vectors that ``compute`` makes of each partition of the column ``text``.
 
     The vectors travel as the non-zero entries of short slices, and each slice is summed as a
-    stream. Only the total is collected, however many partitions there are.
+    stream. Only the total is collected, however many partitions there are. Before that,
+    ``condense`` may turn each sum into a number of a smaller type.
     """
 
     def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,15 +93,15 @@ def sum_over_tasks(
                     sums[start] = np.zeros(min(_SLICE_LENGTH, length - start))
                 sums[start][places.values.to_numpy()] += values.values.to_numpy()
         for start, values in sums.items():
-            yield pa.record_batch({"start": [start], "values": [values.tobytes()]})
+            yield pa.record_batch({"start": [start], "values": [condense(values).tobytes()]})
 
     slices = texts.select(utf8("text")).mapInArrow(
         sliced, "start long, places array<short>, values array<float>"
     )
     sums = slices.repartition("start").mapInArrow(summed, "start long, values binary")
-    total = np.zeros(length)
+    total = np.repeat(condense(np.zeros(1)), length)
     for start, values in sums.collect():
-        total[start : start + _SLICE_LENGTH] = np.frombuffer(values)
+        total[start : start + _SLICE_LENGTH] = np.frombuffer(values, total.dtype)
     return total
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from barflow.llm import queries
 from barflow.llm.near_dedup import MinMaxHashing, drop_near_copies, find_near_copies
-from barflow.llm.prefix_filter import candidates_between_groups
+from barflow.llm.prefix_filter import candidates_between_groups, count_as_byte
 from barflow.llm.shingles import shingle_hashes
 from tests.llm.support import (
     LONG_TEXT,
@@ -83,6 +83,12 @@ def test_the_prefix_filter_loses_no_link_and_pairs_up_no_crowd(spark):
     assert min(candidates) >= (2000, 0)
 
 
+def test_counts_as_bytes_keep_their_order_and_their_small_values():
+    counts = np.concatenate([np.arange(100), np.geomspace(100, 1e15, 500)])
+    coded = count_as_byte(counts).tolist()
+    assert coded == sorted(coded) and coded[:40] == list(range(40)) and coded[-1] == 255
+
+
 def test_minima_and_maxima_estimate_the_similarity_without_bias():
     words = prose(12).split()
     sets = [shingle_hashes(" ".join(part).encode(), 1) for part in (words[:9], words[3:])]
