@@ -27,7 +27,7 @@ from barflow.operators.responses import explode_records
 from barflow.plans.intraday import extract_bars, skipped_report
 from barflow.plans.store import BarStore, upsert_current, working_copy
 from barflow.schema import KEY, RESPONSE_ORDER, ddl
-from barflow.session import run_together, spread
+from barflow.session import run_together, spread_filtered
 from barflow.sources import tables
 from barflow.sources.datasets import read_dataset
 
@@ -36,6 +36,9 @@ log = logging.getLogger(__name__)
 RETRIES = 3
 RETRY_DELAY_SECONDS = 60.0
 
+# A body holds up to a day of bars, so a few thousand of them are seconds of parsing.
+_RESPONSES_PER_TASK = 4000
+
 _COUNTS = ["skipped", "staged", "inserted", "table_rows"]
 _ENTRY = {
     "run_date": "date",
@@ -158,15 +161,19 @@ def _stage(saved: DataFrame, store: BarStore, run: _Run, ledger: list[Row]) -> N
     def deliver(bars: DataFrame) -> None:
         dates = dates_of(bars) if later else set()
         if overlapping := {entry.run_date for entry in later if dates.intersection(entry.dates)}:
-            records = explode_records(saved.where(on_dates(overlapping, "run_date")))
+            records = explode_records(_responses_of(saved, overlapping))
             rivals = current_bars(clean_records(records), RESPONSE_ORDER)
             both = bars.unionByName(rivals.join(bars, KEY, "left_semi"))
             bars = current_bars(both, RESPONSE_ORDER)
         store.stage(bars, batch_id)
 
     if store.staged_batch() != batch_id:
-        day = saved.where(F.col("run_date") == run.run_date)
-        extract_bars(spread(day), store, deliver, [run.run_date])
+        extract_bars(_responses_of(saved, [run.run_date]), store, deliver, [run.run_date])
+
+
+def _responses_of(saved: DataFrame, run_dates: Dates) -> DataFrame:
+    """The responses of some dates, shared among all cores. As saved, a day's lie close together."""
+    return spread_filtered(saved.where(on_dates(run_dates, "run_date")), _RESPONSES_PER_TASK)
 
 
 def _batch_counts(

@@ -62,6 +62,8 @@ def extract_bars(
     needed = saved.select("response_id", "load_no", "run_date", "ticker", "status", "body")
     # Copies of a response are parsed like any other, and cancel out in each of the narrow results.
     with cached(cleaning.screen_records(responses.unpack_responses(needed))) as screened:
+        # Jobs that meet an empty cache each set out to fill it, and block or repeat each other.
+        screened.count()
         bars = cleaning.current_bars(cleaning.accepted(screened), RESPONSE_ORDER)
         rejected = cleaning.rejected(screened).select(*REJECTED_ELEMENT).distinct()
         failures = screened.where(F.isnotnull("skip")).select("*", "skip.*")

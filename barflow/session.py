@@ -1,5 +1,6 @@
 """Building a Spark session, and small helpers for running work in one."""
 
+import math
 import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -8,6 +9,7 @@ from functools import cache, wraps
 
 from pyspark import SparkContext, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -22,6 +24,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A split may hold this many times one core's share of the rows before a shuffle is worth its cost.
+_TOLERATED_SHARE = 1.25
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -80,6 +85,20 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 4 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def spread_filtered(rows: DataFrame, rows_per_task: int) -> DataFrame:
+    """Deal out the rows that a filter has left in a few of a scan's splits.
+
+    The number of splits says nothing here, so the rows in each are counted, which reads only the
+    filter's columns. Rows that would keep all cores busy as they lie are not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    per_split = rows.select(F.spark_partition_id().alias("split")).groupBy("split").count()
+    total, fullest = per_split.agg(F.sum("count"), F.max("count")).collect()[0]
+    if not total or fullest <= _TOLERATED_SHARE * total / cores:
+        return rows
+    return rows.repartition(cores * math.ceil(total / (cores * rows_per_task)))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, so that a small write never idles the cluster.
 

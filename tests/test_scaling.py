@@ -14,10 +14,10 @@ from barflow.operators import cleaning, merge
 from barflow.operators.bars import half_hour_volumes
 from barflow.operators.joins import hot_keys, lookup, salted_join
 from barflow.operators.responses import explode_records
-from barflow.plans import intraday, layout
+from barflow.plans import daily_runs, intraday, layout
 from barflow.queries import QUERIES
 from barflow.schema import KEY
-from barflow.session import estimated_bytes, setting, spread
+from barflow.session import estimated_bytes, run_together, setting, spread
 from barflow.sources import tables
 from barflow.sources.datasets import read_dataset
 from barflow.sources.dated_table import DatedTable
@@ -26,9 +26,11 @@ from tests.support import (
     NEXT_DAY,
     assert_same_table,
     bar,
+    element,
     final_plan,
     frame,
     plan_of,
+    response,
     stated_result,
 )
 
@@ -79,6 +81,41 @@ def test_only_an_input_with_few_splits_is_spread(spark):
     assert spread(wide.coalesce(1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
+def responses_per_task(spark, store, rows):
+    """How many responses each task parses when ``DAY`` is loaded from eight splits of the rows."""
+    schema = frame(spark, [], "api_responses").schema
+    saved = spark.createDataFrame(spark.sparkContext.parallelize(rows, 8), schema)
+    with mock.patch.object(daily_runs, "extract_bars", wraps=intraday.extract_bars) as extract:
+        daily_runs.load_day(saved, store, DAY)
+    return extract.call_args.args[0].rdd.glom().map(len).collect()
+
+
+def test_a_day_that_lies_in_one_of_many_splits_is_parsed_on_all_cores(spark, store):
+    day = [response(n, [element()], ticker=f"T{n}") for n in [*range(20), *[0] * 20]]
+    others = [response(n, [element()], run_date=NEXT_DAY) for n in range(40, 320)]
+    assert responses_per_task(spark, store, day + others) == [10] * 4
+    assert daily_runs.read_ledger(store).collect() == [(DAY, 20, 0, 20, 20, 0, 20)]
+
+
+def test_a_day_that_lies_evenly_in_all_splits_is_not_shuffled(spark, store):
+    rows = [response(n, [element()], run_date=NEXT_DAY if n % 2 else DAY) for n in range(80)]
+    assert responses_per_task(spark, store, rows) == [5] * 8
+
+
+def test_bodies_are_parsed_before_the_writes_that_share_them_start(spark, store):
+    reads, read_at_start = spark.sparkContext.accumulator(0), []
+    counted = F.udf(lambda body: reads.add(1) or body).asNondeterministic()
+    saved = frame(spark, [response(n, [element()]) for n in range(8)], "api_responses")
+
+    def start_writes(*arguments):
+        read_at_start.append(reads.value)
+        return run_together(*arguments)
+
+    with mock.patch.object(intraday, "run_together", start_writes):
+        intraday.extract_bars(saved.withColumn("body", counted("body")), store, store.stage)
+    assert (read_at_start, reads.value) == ([8], 8)
+
+
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third share one key."""
